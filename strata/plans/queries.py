@@ -279,3 +279,110 @@ def late_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header layouts of each entity's loaded files and the deliveries that used them."""
     return quality.schema_drift(read_table(spark, data_dir, "landing_files"), read_raw(spark, data_dir))
+
+
+# --- layer jobs -----------------------------------------------------------------------
+# These run the jobs against a fresh folder below the session's shared checkpoint folder
+# and report what they wrote.
+
+# Load-time cut-offs (UTC) used by silver_incremental_refresh: a first full build from
+# rows loaded before the first instant, then one increment per later interval.
+SILVER_INCREMENT_CUTOFFS = (
+    datetime(2026, 3, 10, tzinfo=timezone.utc),
+    datetime(2026, 3, 12, tzinfo=timezone.utc),
+    datetime(2026, 3, 16, tzinfo=timezone.utc),
+)
+# Delivery batches of the history increments; batches in no group form the last one.
+HISTORY_INCREMENT_BATCHES = (
+    ("day_1", "day_2", "day_3", "day_4"),
+    ("day_5", "day_6", "day_7", "day_8"),
+)
+
+
+def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count long")
+
+
+def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full silver refresh into a fresh table root; one row per table with its row count."""
+    from strata.plans.silver import refresh_silver
+    from strata.session import fresh_dir
+    from strata.sources.tables import Tables
+
+    tables = Tables(spark, fresh_dir(spark, "silver"))
+    return _counts_frame(spark, refresh_silver(read_raw(spark, data_dir), tables))
+
+
+def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver, then gold refresh into a fresh table root; one row per gold table."""
+    from strata.plans.gold import refresh_gold
+    from strata.plans.silver import refresh_silver
+    from strata.session import fresh_dir
+    from strata.sources.tables import Tables
+
+    tables = Tables(spark, fresh_dir(spark, "gold"))
+    refresh_silver(read_raw(spark, data_dir), tables)
+    return _counts_frame(spark, refresh_gold(tables))
+
+
+def _by_load_time(raw: dict[str, DataFrame], lo, hi) -> dict[str, DataFrame]:
+    out = {}
+    for name, df in raw.items():
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("ingestion_ts") >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (F.col("ingestion_ts") < F.lit(hi))
+        out[name] = df.where(cond)
+    return out
+
+
+def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver from early loads, fold in three later increments and replay the last.
+
+    The resulting tables equal a full refresh over all rows.
+    """
+    from strata.plans.silver import apply_silver_increment, refresh_silver
+    from strata.session import fresh_dir
+    from strata.sources.tables import Tables
+
+    raw = read_raw(spark, data_dir)
+    tables = Tables(spark, fresh_dir(spark, "silver-incremental"))
+    bounds = (None,) + SILVER_INCREMENT_CUTOFFS + (None,)
+    counts = refresh_silver(_by_load_time(raw, None, bounds[1]), tables)
+    steps = [(bounds[i], bounds[i + 1]) for i in range(1, len(bounds) - 1)]
+    for lo, hi in steps + [steps[-1]]:
+        counts = apply_silver_increment(_by_load_time(raw, lo, hi), tables)
+    return _counts_frame(spark, counts)
+
+
+def _incremental_history(spark: SparkSession, data_dir: str, spec: EntitySpec) -> DataFrame:
+    from strata.operators.incremental import public_history
+    from strata.plans.silver import fold_history
+    from strata.session import fresh_dir
+    from strata.sources.tables import Tables
+
+    tables = Tables(spark, fresh_dir(spark, f"{spec.name}-history"))
+    rows = _conformed(spark, data_dir, spec)
+    grouped = [b for group in HISTORY_INCREMENT_BATCHES for b in group]
+    increments = [rows.where(F.col("snapshot_batch").isin(list(g))) for g in HISTORY_INCREMENT_BATCHES]
+    increments.append(rows.where(~F.col("snapshot_batch").isin(grouped)))
+    # The second increment is applied again at the end: a replay must change nothing.
+    for inc in increments + [increments[1]]:
+        fold_history(tables, "history", spec, inc)
+    return public_history(tables.read("history"))
+
+
+def scd2_customers_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer history folded in delivery by delivery group, with a replay; equals a full build."""
+    return _incremental_history(spark, data_dir, CUSTOMERS)
+
+
+def scd2_products_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product history folded in delivery by delivery group, with a replay; equals a full build."""
+    return _incremental_history(spark, data_dir, PRODUCTS)
+
+
+def scd2_stores_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store history folded in by delivery group; the late correction file is placed by load time."""
+    return _incremental_history(spark, data_dir, STORES)

@@ -110,9 +110,15 @@ def plan_files(
     landing_root: str,
     tables: Tables,
     specs: Sequence[EntitySpec] = RETAIL_ENTITIES,
+    manifest: DataFrame | None = None,
 ) -> list[_File]:
-    """Every landing file with its entity, batch, load state and (for new files) header."""
-    manifest = list_landing(spark, landing_root)
+    """Every landing file with its entity, batch, load state and (for new files) header.
+
+    ``manifest`` (columns as :func:`list_landing` returns) replaces the listing, for
+    callers that already know which files arrived.
+    """
+    if manifest is None:
+        manifest = list_landing(spark, landing_root)
     routed = manifest.withColumn("entity", route(F.col("file_name"), specs)).withColumn(
         "snapshot_batch", snapshot_batch(F.col("file_path"))
     )
@@ -204,6 +210,7 @@ def ingest(
     on_commit: Callable[[str, list[str]], None] | None = None,
     files_per_append: int | None = None,
     csv_options: dict | None = None,
+    manifest: DataFrame | None = None,
 ) -> DataFrame:
     """Load new landing files into the raw tables; returns one report row per landing file.
 
@@ -212,7 +219,7 @@ def ingest(
     error.  ``files_per_append`` limits how many files one append may carry (``1`` loads
     file by file); ``on_commit(entity, paths)`` is called after each committed append.
     """
-    files = plan_files(spark, landing_root, tables, specs)
+    files = plan_files(spark, landing_root, tables, specs, manifest)
     todo = sorted((f for f in files if f.status is None), key=lambda f: (natural_batch_key(f.batch), f.file_path))
     start = _start_time(run_ts, _last_load(tables, specs) if todo else None)
     for rank, f in enumerate(todo):

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from urllib.parse import unquote, urlparse
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +29,15 @@ GLOB_CHARACTERS = "\\[]{}*?"
 _HEADER_PROBE_BYTES = 1 << 16
 
 
+_URI = re.compile(r"^([A-Za-z][A-Za-z0-9+.-]+:)(//[^/]*)?(/.*)$")
+
+
 def _split_uri(uri: str) -> tuple[str, str]:
-    """(scheme and authority prefix, decoded absolute path) of a Hadoop path string."""
-    parsed = urlparse(uri)
-    if not parsed.scheme or len(parsed.scheme) == 1:
+    """(scheme and authority prefix, absolute path) of a plain (not percent-encoded) path string."""
+    m = _URI.match(uri)
+    if not m:
         return "file:", uri
-    prefix = f"{parsed.scheme}://{parsed.netloc}" if parsed.netloc else f"{parsed.scheme}:"
-    return prefix, unquote(parsed.path)
+    return m.group(1) + (m.group(2) or ""), m.group(3)
 
 
 def _arrow_fs(prefix: str, path: str):

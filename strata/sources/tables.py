@@ -119,6 +119,14 @@ class Tables:
         else:
             df.write.mode("append").parquet(loc)
 
+    def put_marker(self, name: str, marker: str) -> None:
+        """Record that a step (for example a micro-batch) has been applied to a table."""
+        loc = f"{self.location(name)}/_markers/{marker}"
+        self._fs(loc).create(self._path(loc), True).close()
+
+    def has_marker(self, name: str, marker: str) -> bool:
+        return self._exists(f"{self.location(name)}/_markers/{marker}")
+
     def stage(self, df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
         """Materialize ``df`` under the root's staging folder; return it read back and its folder.
 

@@ -45,10 +45,17 @@ def duplicate_deliveries(conformed: DataFrame, key: str = "TransactionID",
 
     ``conflicting``: the copies differ in a compared column (null equals null).
     ``tied_latest``: several copies share the latest load time and differ.
-    First aggregate per (key, load time), which Spark pre-combines map-side, then per key.
+
+    Keys delivered more than once are found first with a count that Spark combines
+    map-side; only their rows go through the exact comparison, first per (key, load
+    time) and then per key.  The null key is matched null-safely, so it is one group.
     """
     values = F.struct(*compared)
-    per_load = conformed.groupBy(key, "ingestion_ts").agg(
+    repeated = conformed.groupBy(key).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
+    rows = conformed.join(
+        repeated.select(F.col(key).alias("_k")), conformed[key].eqNullSafe(F.col("_k")), "left_semi"
+    )
+    per_load = rows.groupBy(key, "ingestion_ts").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min(values).alias("_lo"),
         F.max(values).alias("_hi"),

@@ -86,6 +86,10 @@ class Tables:
         versions = self._versions(name)
         nxt = (versions[-1] + 1) if versions else 1
         loc = f"{self.location(name)}/v{nxt:08d}"
+        if partition_by:
+            # One task per partition value, so each bucket is written as few files
+            # rather than one file per task and bucket.
+            df = df.repartition(partition_by)
         writer = df.write.mode("error")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -105,7 +109,8 @@ class Tables:
             self.publish(df, name, partition_by)
             return
         (
-            df.write.mode("overwrite")
+            df.repartition(partition_by)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_by)
             .parquet(loc)

@@ -60,6 +60,20 @@ def scd2(rows: DataFrame, key: str, tracked: Sequence[str], sequence_by: str = "
     return versions_from_observations(observations(rows, key, sequence_by, tracked), key, sequence_by, tracked)
 
 
+def current_values(rows: DataFrame, key: str, tracked: Sequence[str], sequence_by: str = "ingestion_ts") -> DataFrame:
+    """Key and tracked values of each key's open version, without building the history.
+
+    The open version holds the values of the key's last counted row, so a top-1 per
+    key under the same tie rule as :func:`observations` gives the same values with one
+    shuffle and a map-side limit.  Validity columns are not produced.
+    """
+    from strata.operators.ranking import top_per_group
+
+    ranked = rows.select(key, sequence_by, F.struct(*tracked).alias(_VALUES))
+    top = top_per_group(ranked, [key], [F.col(sequence_by).desc_nulls_last(), F.col(_VALUES).desc()])
+    return top.select(key, *[F.col(f"{_VALUES}.{c}").alias(c) for c in tracked])
+
+
 def current(history: DataFrame) -> DataFrame:
     """Open versions only: one row per key."""
     return history.where(F.col(END_AT).isNull())

@@ -47,9 +47,15 @@ def _current(spark, data_dir, spec) -> DataFrame:
     return history_ops.current(_history(spark, data_dir, spec))
 
 
+def _current_values(spark, data_dir, spec) -> DataFrame:
+    return history_ops.current_values(_conformed(spark, data_dir, spec), spec.key, spec.attributes)
+
+
 def _sales(spark, data_dir) -> DataFrame:
     return sales.sales_fact(
-        _dedup_transactions(spark, data_dir), _current(spark, data_dir, PRODUCTS), _current(spark, data_dir, STORES)
+        _dedup_transactions(spark, data_dir),
+        _current_values(spark, data_dir, PRODUCTS),
+        _current_values(spark, data_dir, STORES),
     )
 
 
@@ -262,7 +268,9 @@ def history_changes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """De-duplicated transactions whose product or store has no current row."""
     return quality.orphan_transactions(
-        _dedup_transactions(spark, data_dir), _current(spark, data_dir, PRODUCTS), _current(spark, data_dir, STORES)
+        _dedup_transactions(spark, data_dir),
+        _current_values(spark, data_dir, PRODUCTS),
+        _current_values(spark, data_dir, STORES),
     )
 
 

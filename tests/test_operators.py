@@ -223,6 +223,6 @@ def test_current_values_equal_open_versions(spark):
     rows = [("S1", "n", "c", "A", ts(1)), ("S1", "n", "c", "B", ts(3)), ("S1", "n", "c", "C", ts(3)),
             ("S2", "n", "c", None, ts(2)), (None, "n", "c", "Z", ts(2))]
     df = spark.createDataFrame(rows, STORE_ROWS)
-    a = sorted(tuple(r) for r in current_values(df, "StoreID", STORES.attributes).collect())
-    b = sorted(tuple(r)[:4] for r in current(scd2(df, "StoreID", STORES.attributes)).collect())
-    assert sorted(map(repr, a)) == sorted(map(repr, b))
+    a = sorted(repr(tuple(r)) for r in current_values(df, "StoreID", STORES.attributes).collect())
+    b = sorted(repr(tuple(r)[:4]) for r in current(scd2(df, "StoreID", STORES.attributes)).collect())
+    assert a == b

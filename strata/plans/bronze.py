@@ -85,13 +85,16 @@ def _loaded_paths(tables: Tables, specs: Sequence[EntitySpec]) -> DataFrame | No
 
 
 def _last_load(tables: Tables, specs: Sequence[EntitySpec]) -> dt.datetime | None:
-    latest = None
-    for s in specs:
-        if tables.appended_exists(raw_name(s)):
-            v = tables.read_appended(raw_name(s)).agg(F.max("ingestion_ts")).first()[0]
-            if v is not None and (latest is None or v > latest):
-                latest = v
-    return latest
+    """Latest load time stored in any raw table (one job over all of them)."""
+    frames = [
+        tables.read_appended(raw_name(s)).select("ingestion_ts") for s in specs if tables.appended_exists(raw_name(s))
+    ]
+    if not frames:
+        return None
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.agg(F.max("ingestion_ts")).first()[0]
 
 
 def _start_time(run_ts: dt.datetime | None, last: dt.datetime | None) -> dt.datetime:
@@ -259,23 +262,26 @@ def _append_isolating_failures(spark, tables, spec, files, root_path, options, o
 
 
 def _count_loaded_rows(tables: Tables, specs, loaded: list[_File]) -> None:
-    """Rows per file written by this run, read back from the raw tables' new rows only."""
+    """Rows per file written by this run, read back from the raw tables' new rows only.
+
+    The load-time filter is pushed into the Parquet scan, so older files are skipped by
+    their statistics; all entities are counted in one job.
+    """
     if not loaded:
         return
     lo = min(f.ts for f in loaded)
     hi = max(f.ts for f in loaded)
-    counts: dict[tuple[str, str], int] = {}
-    for spec in specs:
-        if not any(f.entity == spec.name for f in loaded):
-            continue
-        raw = tables.read_appended(raw_name(spec))
-        for r in (
-            raw.where((F.col("ingestion_ts") >= F.lit(lo)) & (F.col("ingestion_ts") <= F.lit(hi)))
-            .groupBy("source_file_path")
-            .count()
-            .collect()
-        ):
-            counts[(spec.name, r[0])] = r[1]
+    frames = [
+        tables.read_appended(raw_name(spec))
+        .where((F.col("ingestion_ts") >= F.lit(lo)) & (F.col("ingestion_ts") <= F.lit(hi)))
+        .select(F.lit(spec.name).alias("entity"), "source_file_path")
+        for spec in specs
+        if any(f.entity == spec.name for f in loaded)
+    ]
+    rows = frames[0]
+    for f in frames[1:]:
+        rows = rows.unionByName(f)
+    counts = {(r[0], r[1]): r[2] for r in rows.groupBy("entity", "source_file_path").count().collect()}
     for f in loaded:
         f.rows = counts.get((f.entity, f.file_path), 0)
         if f.rows == 0:

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.shipping import ship
+
 MANIFEST_SCHEMA = "file_path string, file_name string, size_bytes long, modified_ts timestamp, uri string"
 HEADER_SCHEMA = MANIFEST_SCHEMA + ", header_line string, has_data boolean, header_error string"
 # Characters that Spark's path globbing would interpret; escaped so a listed file is read as itself.
@@ -69,31 +71,48 @@ def _file_row(full_path: str, size, mtime, root_path: str, prefix: str) -> tuple
     rel = full_path[len(root_path):] if full_path.startswith(root_path) else full_path
     if not rel.startswith("/"):
         rel = "/" + rel
-    ts = pd.Timestamp(mtime).tz_localize("UTC") if mtime is not None and pd.Timestamp(mtime).tzinfo is None else mtime
+    ts = None
+    if mtime is not None:
+        stamp = pd.Timestamp(mtime)
+        ts = (stamp.tz_localize("UTC") if stamp.tzinfo is None else stamp).to_pydatetime()
     return (rel, rel.rsplit("/", 1)[-1], int(size or 0), ts, prefix + full_path)
 
 
+# Folder levels the driver may descend to find enough folders to list in parallel.
+MAX_FRONTIER_DEPTH = 4
+
+
 def list_landing(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root`` at any depth, hidden and zero-byte files included.
 
     Columns: file_path (relative to root, leading ``/``), file_name, size_bytes,
-    modified_ts and uri (where to read it).  Directories give no rows.
+    modified_ts and uri (where to read it).  Directories give no rows.  The driver
+    descends a few folder levels until there are at least as many folders as cores (or
+    none left); each of those folders is then listed recursively by its own task.
     """
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(root)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     prefix, root_path = _split_uri(fs.makeQualified(hpath).toString())
     root_path = root_path.rstrip("/")
-    top_files, folders = [], []
-    for status in fs.listStatus(hpath):
-        p = status.getPath().toUri().getPath()
-        if status.isDirectory():
-            folders.append((p,))
-        else:
-            top_files.append(
-                _file_row(p, status.getLen(), pd.Timestamp(status.getModificationTime(), unit="ms"), root_path, prefix)
-            )
+    cores = spark.sparkContext.defaultParallelism
+    top_files, frontier = [], [hpath]
+    for _ in range(MAX_FRONTIER_DEPTH):
+        if not frontier or len(frontier) >= cores:
+            break
+        deeper = []
+        for folder in frontier:
+            for status in fs.listStatus(folder):
+                if status.isDirectory():
+                    deeper.append(status.getPath())
+                else:
+                    p = status.getPath().toUri().getPath()
+                    mtime = pd.Timestamp(status.getModificationTime(), unit="ms")
+                    top_files.append(_file_row(p, status.getLen(), mtime, root_path, prefix))
+        frontier = deeper
+    folders = [(f.toUri().getPath(),) for f in frontier]
     listed = spark.createDataFrame(top_files, MANIFEST_SCHEMA)
+    ship("strata")
     if folders:
         tree = spark.createDataFrame(folders, "folder string").repartition(len(folders)).mapInPandas(
             lambda it: _list_tree(it, root_path, prefix), MANIFEST_SCHEMA
@@ -146,6 +165,7 @@ def _fetch_headers(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def with_headers(manifest: DataFrame) -> DataFrame:
     """Adds each file's header line (null for an empty file) and any error reading it."""
+    ship("strata")
     return manifest.mapInPandas(_fetch_headers, HEADER_SCHEMA)
 
 

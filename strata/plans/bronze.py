@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.paths import DAY_BATCH, route, snapshot_batch
+from strata.session import shared_dir
 from strata.sources.landing import list_landing, read_csv_group, relative_path, root_path_of, with_headers
 from strata.sources.tables import Tables
 from strata.spec import RAW_LINEAGE, RETAIL_ENTITIES, EntitySpec
@@ -114,11 +115,12 @@ def plan_files(
     tables: Tables,
     specs: Sequence[EntitySpec] = RETAIL_ENTITIES,
     manifest: DataFrame | None = None,
-) -> list[_File]:
-    """Every landing file with its entity, batch, load state and (for new files) header.
+) -> tuple[list[_File], DataFrame]:
+    """Routed files this run must load (with headers) and the report rows of all others.
 
-    ``manifest`` (columns as :func:`list_landing` returns) replaces the listing, for
-    callers that already know which files arrived.
+    Only the new files reach the driver, since their paths are needed to issue the
+    reads.  ``manifest`` (columns as :func:`list_landing` returns) replaces the listing,
+    for callers that already know which files arrived.
     """
     if manifest is None:
         manifest = list_landing(spark, landing_root)
@@ -133,11 +135,7 @@ def plan_files(
         routed = routed.withColumn("_loaded", F.lit(None).cast("boolean"))
     new = with_headers(routed.where(F.col("entity").isNotNull() & F.col("_loaded").isNull()).drop("_loaded", "entity", "snapshot_batch"))
     new = new.join(routed.select("file_path", "entity", "snapshot_batch"), "file_path")
-    others = routed.where(F.col("entity").isNull() | F.col("_loaded").isNotNull())
     files: list[_File] = []
-    for r in others.select("file_path", "file_name", "uri", "entity", "snapshot_batch").collect():
-        status = UNMATCHED if r.entity is None else ALREADY_LOADED
-        files.append(_File(r.file_path, r.file_name, r.uri, r.entity, r.snapshot_batch, status=status))
     for r in new.select("file_path", "file_name", "uri", "entity", "snapshot_batch", "header_line", "has_data", "header_error").collect():
         f = _File(r.file_path, r.file_name, r.uri, r.entity, r.snapshot_batch, r.header_line, bool(r.has_data), r.header_error)
         if f.error is not None:
@@ -145,7 +143,28 @@ def plan_files(
         elif not f.has_data:
             f.status = EMPTY
         files.append(f)
-    return files
+    return files, _settled(routed)
+
+
+def _settled(routed: DataFrame) -> DataFrame:
+    """Report rows of files this run will not load (unmatched or already loaded).
+
+    They stay distributed: a landing zone keeps every old delivery, so this part of the
+    report grows with history and is never collected.  It is checkpointed, so it shows
+    the state before this run's appends.
+    """
+    status = F.when(F.col("entity").isNull(), F.lit(UNMATCHED)).otherwise(F.lit(ALREADY_LOADED))
+    rows = routed.where(F.col("entity").isNull() | F.col("_loaded").isNotNull()).select(
+        "file_path",
+        "entity",
+        "snapshot_batch",
+        status.alias("status"),
+        F.lit(0).cast("long").alias("row_count"),
+        F.lit(None).cast("timestamp").alias("ingestion_ts"),
+        F.lit(None).cast("string").alias("error"),
+    )
+    shared_dir(routed.sparkSession)
+    return rows.checkpoint(eager=True)
 
 
 def _read_files(spark: SparkSession, files: list[_File], root_path: str, options) -> DataFrame:
@@ -214,15 +233,21 @@ def ingest(
     files_per_append: int | None = None,
     csv_options: dict | None = None,
     manifest: DataFrame | None = None,
+    report_table: str | None = None,
 ) -> DataFrame:
     """Load new landing files into the raw tables; returns one report row per landing file.
 
+    The report's rows for new files are built on the driver (one per file this run
+    read); rows for unmatched and already loaded files stay distributed.
+
     Report columns: file_path, entity, snapshot_batch, status (loaded, already_loaded,
     unmatched, empty or failed), row_count (rows loaded by this run), ingestion_ts and
     error.  ``files_per_append`` limits how many files one append may carry (``1`` loads
     file by file); ``on_commit(entity, paths)`` is called after each committed append.
+    With ``report_table`` the report is also appended, stamped with the run's start, to
+    that appended table, which then holds the outcome of every file in every run.
     """
-    files = plan_files(spark, landing_root, tables, specs, manifest)
+    files, settled = plan_files(spark, landing_root, tables, specs, manifest)
     todo = sorted((f for f in files if f.status is None), key=lambda f: (natural_batch_key(f.batch), f.file_path))
     start = _start_time(run_ts, _last_load(tables, specs) if todo else None)
     for rank, f in enumerate(todo):
@@ -238,7 +263,10 @@ def ingest(
             _append_isolating_failures(spark, tables, spec, pending[i : i + step], root_path, csv_options, on_commit)
     _count_loaded_rows(tables, specs, [f for f in todo if f.status == LOADED])
     rows = [(f.file_path, f.entity, f.batch, f.status, f.rows, f.ts, f.error) for f in files]
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+    report = settled.unionByName(spark.createDataFrame(rows, REPORT_SCHEMA))
+    if report_table is not None:
+        tables.append(report.withColumn("run_started", F.lit(start)), report_table)
+    return report
 
 
 def _append_isolating_failures(spark, tables, spec, files, root_path, options, on_commit) -> None:

@@ -182,13 +182,13 @@ def stream_landing(
     specs: Sequence[EntitySpec] = RETAIL_ENTITIES,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
-    reports: list | None = None,
+    report_table: str = "bronze/load_report",
 ) -> StreamingQuery:
     """Ingest landing files as they arrive, each once, with the bronze rules.
 
     The stream lists new files; each micro-batch hands them to :func:`ingest`, which
     skips paths already in their raw table, so a replayed micro-batch loads nothing
-    twice.  Per-file reports are appended to ``reports`` when a list is given.
+    twice.  Per-file outcomes are appended to the appended table ``report_table``.
     """
     root_path = root_path_of(spark, landing_root)
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
@@ -206,9 +206,7 @@ def stream_landing(
             F.col("modificationTime").alias("modified_ts"),
             F.col("path").alias("uri"),
         )
-        report = ingest(spark, landing_root, tables, specs, manifest=manifest)
-        if reports is not None:
-            reports.extend(report.collect())
+        ingest(spark, landing_root, tables, specs, manifest=manifest, report_table=report_table)
 
     return _start(files, checkpoint, fold, trigger)
 

@@ -35,10 +35,22 @@ def parse_int(c: Column) -> Column:
 
 
 _PARSERS = {"date": parse_date, "double": parse_double, "int": parse_int}
+# Strict forms: Spark's own casts, which raise on malformed text when ANSI mode is on.
+_STRICT = {
+    "date": lambda c: F.to_date(c, DATE_FORMAT),
+    "double": lambda c: c.cast("double"),
+    "int": lambda c: c.cast("int"),
+}
 
 
-def parse_typed(c: Column, kind: str) -> Column:
-    """Parse a text column by the kind named in an entity spec; text is returned as is."""
+def parse_typed(c: Column, kind: str, on_error: str = "null") -> Column:
+    """Parse a text column by the kind named in an entity spec; text is returned as is.
+
+    ``on_error="null"`` (the default) turns malformed values into null; ``"raise"`` uses
+    Spark's strict casts, which fail the job on a malformed value under ANSI mode.
+    """
     if kind == "text":
         return c
+    if on_error == "raise":
+        return _STRICT[kind](c)
     return _PARSERS[kind](c)

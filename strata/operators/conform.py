@@ -12,15 +12,16 @@ from strata.functions.parse import parse_typed
 from strata.spec import CONFORMED_LINEAGE, EntitySpec
 
 
-def conform(raw: DataFrame, spec: EntitySpec) -> DataFrame:
+def conform(raw: DataFrame, spec: EntitySpec, on_error: str = "null") -> DataFrame:
     """Typed business columns followed by the four conformed lineage columns.
 
     Text is kept exactly as delivered (no trimming, case folding or normalization);
-    typed values that do not parse become null.  Other raw columns (``entity_name``,
-    columns added by later deliveries) are dropped.  A narrow projection, so the
-    Parquet scan reads only these columns.
+    typed values that do not parse become null (or fail the job with
+    ``on_error="raise"``).  Other raw columns (``entity_name``, columns added by later
+    deliveries) are dropped.  A narrow projection, so the Parquet scan reads only these
+    columns.
     """
-    cols = [parse_typed(F.col(c), kind).alias(c) for c, kind in spec.columns]
+    cols = [parse_typed(F.col(c), kind, on_error).alias(c) for c, kind in spec.columns]
     cols += [F.col(c) for c in CONFORMED_LINEAGE]
     return raw.select(*cols)
 

@@ -126,21 +126,33 @@ def sales_fact_as_of(
     )
 
 
-def daily_region_sales(sales: DataFrame) -> DataFrame:
+def _total(amount: str, scale: int | None) -> Column:
+    """Sum of a double column; with ``scale``, summed exactly as decimal(38, scale).
+
+    A double sum depends on the order rows are added, which differs between runs and
+    partitionings; the decimal sum does not.  NaN and infinity become null under the
+    decimal cast, so exact sums are an option rather than the default.
+    """
+    if scale is None:
+        return F.sum(amount)
+    return F.sum(F.col(amount).cast(f"decimal(38,{scale})")).cast("double")
+
+
+def daily_region_sales(sales: DataFrame, scale: int | None = None) -> DataFrame:
     """TotalSales = sum of net per (Date, Region); nulls are groups, null when all null."""
-    return sales.groupBy("Date", "Region").agg(F.sum("NetSalesAmount").alias("TotalSales"))
+    return sales.groupBy("Date", "Region").agg(_total("NetSalesAmount", scale).alias("TotalSales"))
 
 
-def region_highest_sales(sales: DataFrame) -> DataFrame:
+def region_highest_sales(sales: DataFrame, scale: int | None = None) -> DataFrame:
     """Per Date, the region with the greatest total; null totals last, then Region ascending."""
-    totals = daily_region_sales(sales)
+    totals = daily_region_sales(sales, scale)
     return top_per_group(totals, ["Date"], [F.col("TotalSales").desc_nulls_last(), F.col("Region").asc_nulls_first()])
 
 
-def daily_payment_totals(sales: DataFrame) -> DataFrame:
+def daily_payment_totals(sales: DataFrame, scale: int | None = None) -> DataFrame:
     """PaymentCount (all rows) and TotalSales per (Date, Region, PaymentMethod)."""
     return sales.groupBy("Date", "Region", "PaymentMethod").agg(
-        F.count(F.lit(1)).alias("PaymentCount"), F.sum("NetSalesAmount").alias("TotalSales")
+        F.count(F.lit(1)).alias("PaymentCount"), _total("NetSalesAmount", scale).alias("TotalSales")
     )
 
 
@@ -157,9 +169,9 @@ def preferred_payment(totals: DataFrame) -> DataFrame:
     ).select("Date", "Region", "PaymentMethod", "PaymentCount", "TotalSales")
 
 
-def payment_preference(sales: DataFrame) -> DataFrame:
+def payment_preference(sales: DataFrame, scale: int | None = None) -> DataFrame:
     """Per Date and Region, the preferred payment method."""
-    return preferred_payment(daily_payment_totals(sales))
+    return preferred_payment(daily_payment_totals(sales, scale))
 
 
 def restatement_by_day(current_sales: DataFrame, as_of_sales: DataFrame) -> DataFrame:

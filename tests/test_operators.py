@@ -226,3 +226,23 @@ def test_current_values_equal_open_versions(spark):
     a = sorted(repr(tuple(r)) for r in current_values(df, "StoreID", STORES.attributes).collect())
     b = sorted(repr(tuple(r)[:4]) for r in current(scd2(df, "StoreID", STORES.attributes)).collect())
     assert a == b
+
+
+def test_exact_sums_do_not_depend_on_order(spark):
+    from strata.operators.sales import daily_region_sales
+
+    amounts = [0.1] * 10 + [1e-3] * 7
+    s = spark.createDataFrame([(D15, "West", a, "Card") for a in amounts], SALES)
+    exact = daily_region_sales(s.repartition(5), scale=4).first().TotalSales
+    assert exact == 1.007
+
+
+def test_strict_parsing_raises(spark):
+    from pyspark.errors import PySparkException
+
+    from strata.functions.parse import parse_typed
+
+    df = spark.createDataFrame([("abc",)], "x string")
+    assert df.select(parse_typed(F.col("x"), "double")).first()[0] is None
+    with pytest.raises((PySparkException, Exception)):
+        df.select(parse_typed(F.col("x"), "double", on_error="raise")).collect()

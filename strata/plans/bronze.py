@@ -25,7 +25,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +68,6 @@ class _File:
     status: str | None = None
     rows: int = 0
     ts: dt.datetime | None = None
-    extra: dict = field(default_factory=dict)
 
 
 def _loaded_paths(tables: Tables, specs: Sequence[EntitySpec]) -> DataFrame | None:
@@ -133,6 +132,10 @@ def plan_files(
         routed = routed.join(marks, ["entity", "file_path"], "left")
     else:
         routed = routed.withColumn("_loaded", F.lit(None).cast("boolean"))
+    # One listing per run: both the files to load and the rest of the report come from
+    # this snapshot, taken before any append of the run.
+    shared_dir(spark)
+    routed = routed.checkpoint(eager=True)
     new = with_headers(routed.where(F.col("entity").isNotNull() & F.col("_loaded").isNull()).drop("_loaded", "entity", "snapshot_batch"))
     new = new.join(routed.select("file_path", "entity", "snapshot_batch"), "file_path")
     files: list[_File] = []
@@ -150,8 +153,8 @@ def _settled(routed: DataFrame) -> DataFrame:
     """Report rows of files this run will not load (unmatched or already loaded).
 
     They stay distributed: a landing zone keeps every old delivery, so this part of the
-    report grows with history and is never collected.  It is checkpointed, so it shows
-    the state before this run's appends.
+    report grows with history and is never collected.  It is derived from the run's
+    checkpointed listing, so it shows the state before this run's appends.
     """
     status = F.when(F.col("entity").isNull(), F.lit(UNMATCHED)).otherwise(F.lit(ALREADY_LOADED))
     rows = routed.where(F.col("entity").isNull() | F.col("_loaded").isNotNull()).select(
@@ -163,8 +166,7 @@ def _settled(routed: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("ingestion_ts"),
         F.lit(None).cast("string").alias("error"),
     )
-    shared_dir(routed.sparkSession)
-    return rows.checkpoint(eager=True)
+    return rows
 
 
 def _read_files(spark: SparkSession, files: list[_File], root_path: str, options) -> DataFrame:

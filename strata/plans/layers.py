@@ -15,7 +15,7 @@ from strata.operators.conform import conform, with_record_hash
 from strata.operators.history import current, scd2
 from strata.operators.ranking import latest
 from strata.operators.sales import payment_preference, region_highest_sales, sales_fact
-from strata.spec import CONFORMED_LINEAGE, CUSTOMERS, DIMENSIONS, PRODUCTS, STORES, TRANSACTIONS, EntitySpec
+from strata.spec import CONFORMED_LINEAGE, DIMENSIONS, PRODUCTS, STORES, TRANSACTIONS, EntitySpec
 
 SILVER_TABLES = (
     "customers_source",
@@ -97,7 +97,6 @@ def count_rows(tables: Mapping[str, DataFrame], names) -> DataFrame:
 
 
 __all__ = [
-    "CUSTOMERS",
     "GOLD_TABLES",
     "SILVER_TABLES",
     "count_rows",
@@ -107,4 +106,5 @@ __all__ = [
     "history",
     "sales_from_raw",
     "silver",
+    "without_lineage",
 ]

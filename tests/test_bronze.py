@@ -93,3 +93,13 @@ def test_customer_routing_wins_over_transactions(spark):
     assert [(r.entity, r.status) for r in report] == [("customers", "loaded")]
     assert tables.read_appended(raw_name(CUSTOMERS)).columns[:2] == ["CustomerID", "TxCount"]
     assert os.path.exists(root)
+
+
+def test_duplicate_and_blank_header_names_load_with_spark_names(spark):
+    root = Path(tempfile.mkdtemp(prefix="strata-landing-"))
+    _write(root, "/lake/landing/day_1/stores_dup.csv", 'StoreID,City,City,\nS1,"Oslo, East",Old,x\n')
+    tables = Tables(spark, fresh_dir(spark, "test-bronze"))
+    report = ingest(spark, str(root), tables).collect()
+    assert [r.status for r in report] == ["loaded"]
+    row = tables.read_appended(raw_name(STORES)).first()
+    assert (row.StoreID, row.City1, row.City2, row._c3) == ("S1", "Oslo, East", "Old", "x")

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.paths import DAY_BATCH, route, snapshot_batch
+from strata.plans.concurrent import run_all
 from strata.session import shared_dir
 from strata.sources.landing import list_landing, read_csv_group, relative_path, root_path_of, with_headers
 from strata.sources.tables import Tables
@@ -236,6 +237,7 @@ def ingest(
     csv_options: dict | None = None,
     manifest: DataFrame | None = None,
     report_table: str | None = None,
+    concurrent: bool = True,
 ) -> DataFrame:
     """Load new landing files into the raw tables; returns one report row per landing file.
 
@@ -248,6 +250,8 @@ def ingest(
     file by file); ``on_commit(entity, paths)`` is called after each committed append.
     With ``report_table`` the report is also appended, stamped with the run's start, to
     that appended table, which then holds the outcome of every file in every run.
+    Entities are appended concurrently (each to its own table) unless ``concurrent`` is
+    false, which appends them one after another in routing order.
     """
     files, settled = plan_files(spark, landing_root, tables, specs, manifest)
     todo = sorted((f for f in files if f.status is None), key=lambda f: (natural_batch_key(f.batch), f.file_path))
@@ -258,11 +262,21 @@ def ingest(
     by_entity: dict[str, list[_File]] = defaultdict(list)
     for f in todo:
         by_entity[f.entity].append(f)
-    for spec in specs:
-        pending = by_entity.get(spec.name, [])
-        step = files_per_append or max(len(pending), 1)
-        for i in range(0, len(pending), step):
-            _append_isolating_failures(spark, tables, spec, pending[i : i + step], root_path, csv_options, on_commit)
+    def load(spec: EntitySpec):
+        def run():
+            pending = by_entity.get(spec.name, [])
+            step = files_per_append or max(len(pending), 1)
+            for i in range(0, len(pending), step):
+                _append_isolating_failures(spark, tables, spec, pending[i : i + step], root_path, csv_options, on_commit)
+
+        return run
+
+    steps = {spec.name: load(spec) for spec in specs if by_entity.get(spec.name)}
+    if concurrent:
+        run_all(steps)
+    else:
+        for step in steps.values():
+            step()
     _count_loaded_rows(tables, specs, [f for f in todo if f.status == LOADED])
     rows = [(f.file_path, f.entity, f.batch, f.status, f.rows, f.ts, f.error) for f in files]
     report = settled.unionByName(spark.createDataFrame(rows, REPORT_SCHEMA))

@@ -174,3 +174,16 @@ def history_changes_by_day(history: DataFrame, key: str, entity: str) -> DataFra
         )
         .select(F.lit(entity).alias("entity"), "load_date", "new_keys", "changed_keys")
     )
+
+
+def rejects_by_file(rejected: DataFrame) -> DataFrame:
+    """Rejected values per delivered file and column: how many, and how many distinct keys.
+
+    Input is the output of :func:`strata.operators.conform.rejects`; one aggregate, combined
+    map-side, so a file with many bad values costs no more than its rows.
+    """
+    return rejected.groupBy("entity", "source_file_path", "column_name").agg(
+        F.count(F.lit(1)).alias("rejected_values"),
+        F.countDistinct("key_value").alias("distinct_keys"),
+        F.min("ingestion_ts").alias("first_loaded"),
+    )

@@ -130,6 +130,11 @@ def conform_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rejects_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected values per delivered file and column, to decide which deliveries to send back."""
+    return quality.rejects_by_file(conform_rejects(spark, data_dir))
+
+
 def customer_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed customers with a record hash of their six attributes."""
     return conform_ops.with_record_hash(_conformed(spark, data_dir, CUSTOMERS), CUSTOMERS)

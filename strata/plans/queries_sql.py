@@ -67,6 +67,12 @@ CONFORM_REJECTS_SQL = "\nUNION ALL\n".join(
 )
 
 
+REJECTS_BY_FILE_SQL = f"""
+SELECT entity, source_file_path, column_name, count(*) AS rejected_values,
+       count(DISTINCT key_value) AS distinct_keys, min(ingestion_ts) AS first_loaded
+FROM ({CONFORM_REJECTS_SQL}) GROUP BY ALL"""
+
+
 def _hash(cols: list[str]) -> str:
     parts = ", ".join(f"coalesce(CAST({c} AS VARCHAR), '')" for c in cols)
     return f"sha256(concat_ws('||', {parts}))"

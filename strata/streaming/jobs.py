@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +31,16 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, cont
 
 
 def _start(stream: DataFrame, checkpoint: str, fn, trigger: dict | None) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+    def fold(batch: DataFrame, epoch: int) -> None:
+        # A fold runs several actions over the micro-batch; keep it cached for their
+        # duration (a lost executor's share is recomputed from the source files).
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fn(batch, epoch)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 

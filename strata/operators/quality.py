@@ -89,23 +89,33 @@ def loaded_files(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(frames).distinct()
 
 
-def late_loaded_files(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
+def late_loaded_files(raw_tables: Mapping[str, DataFrame], salts: int = 64) -> DataFrame:
     """Loaded files overtaken by a file of the same entity from a later day_N delivery.
 
     ``overtaken_by`` counts the files of the same entity with a greater N and an earlier
-    load time.  The comparison runs against per-batch summaries (the sorted load times of
-    each batch's files), so its cost grows with files x batches, not files x files, and
-    only batches that started loading before the file are considered.
+    load time.  The comparison runs against per-batch summaries (the load times of each
+    batch's files), so its cost grows with files x batches, not files x files, and only
+    batches that started loading before the file are considered.  An entity's files are
+    spread over ``salts`` groups and the small batch summaries are copied to each group,
+    so one entity's files are compared by many tasks instead of one.
     """
-    files = loaded_files(raw_tables).where(F.col("snapshot_batch").rlike(DAY_BATCH)).withColumn(
-        "_n", F.regexp_extract("snapshot_batch", DAY_BATCH, 1).cast("decimal(38,0)")
+    files = (
+        loaded_files(raw_tables)
+        .where(F.col("snapshot_batch").rlike(DAY_BATCH))
+        .withColumn("_n", F.regexp_extract("snapshot_batch", DAY_BATCH, 1).cast("decimal(38,0)"))
+        .withColumn("_salt", F.pmod(F.xxhash64("file_path", "ingestion_ts"), F.lit(salts)))
     )
-    batches = files.groupBy(F.col("entity").alias("_e"), F.col("_n").alias("_bn")).agg(
-        F.min("ingestion_ts").alias("_first"), F.collect_list("ingestion_ts").alias("_loads")
+    batches = (
+        files.groupBy(F.col("entity").alias("_e"), F.col("_n").alias("_bn"))
+        .agg(F.min("ingestion_ts").alias("_first"), F.collect_list("ingestion_ts").alias("_loads"))
+        .withColumn("_bsalt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
     )
     pairs = files.join(
         batches,
-        (F.col("entity") == F.col("_e")) & (F.col("_bn") > F.col("_n")) & (F.col("_first") < F.col("ingestion_ts")),
+        (F.col("entity") == F.col("_e"))
+        & (F.col("_salt") == F.col("_bsalt"))
+        & (F.col("_bn") > F.col("_n"))
+        & (F.col("_first") < F.col("ingestion_ts")),
         "inner",
     )
     earlier = F.size(F.filter("_loads", lambda t: t < F.col("ingestion_ts")))

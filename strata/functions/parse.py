@@ -15,13 +15,18 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # A whole number: optional sign and digits, with white space allowed around it.
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-# The only accepted date layout (a real calendar date is checked by the parser).
+# The only accepted date layout, as a pattern and as a Spark format.
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DATE_FORMAT = "yyyy-MM-dd"
 
 
 def parse_date(c: Column) -> Column:
-    """``yyyy-mm-dd`` naming a real calendar date, else null."""
-    return F.try_to_date(c, DATE_FORMAT)
+    """``yyyy-mm-dd`` naming a real calendar date, else null.
+
+    The pattern admits only that layout; the cast then rejects dates that do not exist
+    (``2026-02-30``).  This matches a formatter-based parse and is cheaper.
+    """
+    return F.when(c.rlike(DATE_TEXT), c.try_cast("date"))
 
 
 def parse_double(c: Column) -> Column:

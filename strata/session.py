@@ -16,13 +16,9 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set to a fresh local one only if unset."""
-    conf = spark.sparkContext.getConf()
-    base = conf.get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not base:
         base = tempfile.mkdtemp(prefix="strata-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, base)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")

@@ -124,6 +124,28 @@ class Tables:
         else:
             df.write.mode("append").parquet(loc)
 
+    def replace_from_stage(self, staged: DataFrame, loc: str, name: str, partition_by: str) -> None:
+        """Replace partitions from a staged copy, recording the intent first.
+
+        A ``pending`` marker naming the staged folder is written before the replacement and
+        a ``done`` marker after it.  If the process stops in between, the next call to
+        :meth:`finish_pending` re-applies the staged copy, so no partition stays lost.
+        """
+        stage_id = loc.rstrip("/").rsplit("/", 1)[-1]
+        self.put_marker(name, f"pending-{stage_id}")
+        self.replace_partitions(staged, name, partition_by)
+        self.put_marker(name, f"done-{stage_id}")
+
+    def finish_pending(self, name: str, partition_by: str) -> None:
+        """Re-apply staged partition replacements of ``name`` that never completed."""
+        markers = set(self._list_names(f"{self.location(name)}/_markers"))
+        for m in sorted(markers):
+            if m.startswith("pending-") and f"done-{m[len('pending-'):]}" not in markers:
+                stage_id = m[len("pending-"):]
+                staged = self.spark.read.parquet(f"{self.root}/_staging/{stage_id}")
+                self.replace_partitions(staged, name, partition_by)
+                self.put_marker(name, f"done-{stage_id}")
+
     def put_marker(self, name: str, marker: str) -> None:
         """Record that a step (for example a micro-batch) has been applied to a table."""
         loc = f"{self.location(name)}/_markers/{marker}"

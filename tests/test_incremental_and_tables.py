@@ -90,3 +90,21 @@ def test_append_widens_schema(spark):
     tables.append(spark.createDataFrame([("b", "2", "x")], "v string, k string, n string"), "raw")
     got = sorted(tuple(r) for r in tables.read_appended("raw").select("k", "v", "n").collect())
     assert got == [("1", "a", None), ("2", "b", "x")]
+
+
+def test_interrupted_bucket_replacement_is_completed_by_the_next_fold(spark):
+    from strata.operators.incremental import BUCKET, merge_history, touched_buckets
+
+    tables = Tables(spark, fresh_dir(spark, "test-redo"))
+    first = spark.createDataFrame([("S1", "n", "c", "A", ts(1)), ("S2", "n", "c", "A", ts(1))], ROWS)
+    change = spark.createDataFrame([("S1", "n", "c", "B", ts(2))], ROWS)
+    fold_history(tables, "h", STORES, first, buckets=4)
+    # Stage a replacement and record the intent, then stop before replacing (a simulated crash).
+    hit = touched_buckets(change, "StoreID", 4)
+    stored = tables.read("h").where(F.col(BUCKET).isin(hit))
+    staged, loc = tables.stage(merge_history(stored, change, "StoreID", STORES.attributes, 4), "h")
+    tables.put_marker("h", "pending-" + loc.rsplit("/", 1)[-1])
+    later = spark.createDataFrame([("S2", "n", "c", "C", ts(3))], ROWS)
+    fold_history(tables, "h", STORES, later, buckets=4)
+    expected = _versions(scd2(first.unionByName(change).unionByName(later), "StoreID", STORES.attributes))
+    assert _versions(public_history(tables.read("h"))) == expected

@@ -95,7 +95,9 @@ class Words:
         factors = np.multiply.accumulate(np.full(int(spans.max()) + 1, _PLACE_FACTOR))
         codes = _BYTE_CODES[_UPPER_TO_LOWER] if fold_case else _BYTE_CODES
         codes = np.where(_SPACE, np.uint64(0), codes)
-        return mix(np.add.reduceat(codes[data] * factors[place], starts))
+        factors = factors[place]
+        factors *= codes[data]
+        return mix(np.add.reduceat(factors, starts))
 
 
 def words(texts: pa.Array) -> Words:

@@ -16,7 +16,9 @@ from strata.shipping import ship
 
 #: Text bytes whose windows meet in one bucket, on average.
 BUCKET_BYTES = 2 << 20
-_PACKED = "bucket long, size long, texts binary, ids binary, starts binary, counts binary"
+#: Text bytes whose runs are sent together; more of them compress better.
+SHIPPED_BYTES = 4 << 20
+_PACKED = "bucket long, runs long, size long, texts binary, ids binary, starts binary, counts binary"
 _SPANS = "id long, start long, stop long"
 
 
@@ -48,12 +50,27 @@ def _runs(first: np.ndarray, hashes: np.ndarray, window: int, anchor: int) -> tu
 def _pack(window: int, anchor: int, buckets: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 2 * (1 << 20)):
+            for part in slices(batch, "text", SHIPPED_BYTES):
                 yield from _pack_slice(part, window, anchor, buckets)
 
     return pack
 
 
+def _compress(data: bytes) -> bytes:
+    return pa.Codec("zstd", compression_level=3).compress(data, asbytes=True)
+
+
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Whole numbers as compressed steps from one to the next, byte planes apart."""
+    steps = np.diff(numbers.astype(np.int64), prepend=0)
+    return _compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _expand(packed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * count, codec="zstd", asbytes=True), np.uint8)
+    return np.cumsum(np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel())
+
+
 def _pack_slice(part: pa.RecordBatch, window: int, anchor: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """The slice's runs as one row per bucket, and runs that the slice itself settles."""
     part = part.take(pa.compute.sort_indices(part.column(0)))  # smaller ids first
@@ -77,18 +94,19 @@ def _pack_slice(part: pa.RecordBatch, window: int, anchor: int, buckets: int) ->
     for a, b in zip(cuts, np.append(cuts[1:], len(order)), strict=True):
         mine = order[a:b]
         text = b" ".join([texts[i] for i in mine.tolist()])
-        rows.append((int(bucket[mine[0]]), len(text), pa.compress(text, codec="zstd", asbytes=True), mine))
+        rows.append((int(bucket[mine[0]]), len(text), _compress(text), mine))
     done = np.flatnonzero(settled)
     if len(done):
         rows.append((int(ids[done[0]]) % buckets, 0, None, done))
     yield pa.RecordBatch.from_arrays(
         [
             pa.array([r[0] for r in rows], pa.int64()),
+            pa.array([len(r[3]) for r in rows], pa.int64()),
             pa.array([r[1] for r in rows], pa.int64()),
             pa.array([r[2] for r in rows], pa.binary()),
-            *(pa.array([a[r[3]].astype(np.int64 if a is ids else np.int32).tobytes() for r in rows], pa.binary()) for a in (ids, offset, windows)),
+            *(pa.array([_squeeze(a[r[3]]) for r in rows], pa.binary()) for a in (ids, offset, windows)),
         ],
-        names=["bucket", "size", "texts", "ids", "starts", "counts"],
+        names=["bucket", "runs", "size", "texts", "ids", "starts", "counts"],
     )
 
 
@@ -107,15 +125,18 @@ def _covered(window: int):
     """Spans of a bucket's windows that also start in a document with a smaller id."""
 
     def covered(bucket: pa.Table) -> pa.Table:
-        numbers = lambda name, kind, keep: np.concatenate([np.frombuffer(x, kind) for x, k in zip(bucket[name].to_pylist(), keep, strict=True) if k] or [np.zeros(0, kind)]).astype(np.int64)
-        sent = [s > 0 for s in bucket["size"].to_pylist()]
-        settled = [not s for s in sent]
-        ids, starts, stops = (numbers("ids", np.int64, settled), numbers("starts", np.int32, settled), numbers("counts", np.int32, settled))
-        spans = [(ids, starts, starts + stops + window - 1)]
-        ids, starts, counts = (numbers(n, k, sent) for n, k in (("ids", np.int64), ("starts", np.int32), ("counts", np.int32)))
+        sizes, runs = bucket["size"].to_pylist(), bucket["runs"].to_pylist()
+
+        def numbers(name: str, sent: bool) -> np.ndarray:
+            parts = [_expand(x, n) for x, n, s in zip(bucket[name].to_pylist(), runs, sizes, strict=True) if (s > 0) == sent]
+            return np.concatenate([np.zeros(0, np.int64), *parts])
+
+        ids, starts, counts = (numbers(n, False) for n in ("ids", "starts", "counts"))
+        spans = [(ids, starts, starts + counts + window - 1)]
+        ids, starts, counts = (numbers(n, True) for n in ("ids", "starts", "counts"))
         if len(ids):
             tokens: list[bytes] = []
-            for text, size in zip(bucket["texts"], bucket["size"].to_pylist(), strict=True):
+            for text, size in zip(bucket["texts"], sizes, strict=True):
                 if size:
                     tokens += pa.decompress(text.as_buffer(), size, codec="zstd", asbytes=True).split()
             codes = pa.array(tokens, pa.binary()).dictionary_encode().indices.to_numpy()

@@ -1,40 +1,24 @@
 """Incremental maintenance of keyed tables: fold new rows into stored state.
 
-The stored state is partitioned by a hash bucket of the key.  An increment reads only
-the buckets its keys fall in, recomputes those keys, and the caller replaces only
-those buckets.  Every step is idempotent: applying the same rows twice gives the same
-state, so a replayed increment or a rerun after a stop changes nothing.
+Only keys that the new rows hold are recomputed; all others are carried over as they are.
+Every step is idempotent: applying the same rows twice gives the same state, so a replayed
+increment or a rerun after a stop changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.history import _VALUES, observations
 from strata.operators.ranking import latest
 from strata.spec import END_AT, START_AT
 
-BUCKET = "__bucket"
 OBSERVED = "__OBSERVED"
 
 
-def bucket_of(key: Column, buckets: int) -> Column:
-    """Stable bucket number of a key (null keys share one bucket)."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, bucket_of(F.col(key), buckets))
-
-
-def touched_buckets(rows: DataFrame, key: str, buckets: int) -> list[int]:
-    """Bucket numbers of the keys in ``rows``: at most ``buckets`` small integers."""
-    return sorted(r[0] for r in rows.select(bucket_of(F.col(key), buckets)).distinct().collect())
-
-
 # --- type-2 history with observation points -------------------------------------------
 
 
@@ -65,10 +49,10 @@ def history_state(obs: DataFrame, key: str, sequence_by: str, tracked: Sequence[
 
 
 def build_history_state(
-    rows: DataFrame, key: str, tracked: Sequence[str], buckets: int, sequence_by: str = "ingestion_ts"
+    rows: DataFrame, key: str, tracked: Sequence[str], sequence_by: str = "ingestion_ts"
 ) -> DataFrame:
-    """Full history state of ``rows`` with a bucket column."""
-    return with_bucket(history_state(observations(rows, key, sequence_by, tracked), key, sequence_by, tracked), key, buckets)
+    """Full history state of ``rows``."""
+    return history_state(observations(rows, key, sequence_by, tracked), key, sequence_by, tracked)
 
 
 def merge_history(
@@ -76,14 +60,12 @@ def merge_history(
     rows: DataFrame,
     key: str,
     tracked: Sequence[str],
-    buckets: int,
     sequence_by: str = "ingestion_ts",
 ) -> DataFrame:
-    """New contents of the buckets touched by ``rows``.
+    """``state`` with ``rows`` folded in.
 
-    ``state`` should already be restricted to those buckets (a partition filter).  Keys
-    present in ``rows`` are rebuilt from their stored observation points and the new
-    rows; other keys of the touched buckets are carried over unchanged.
+    Keys present in ``rows`` are rebuilt from their stored observation points and the new
+    rows; other keys are carried over unchanged.
     """
     new_obs = observations(rows, key, sequence_by, tracked)
     keys = new_obs.select(F.col(key).alias("__k")).distinct()
@@ -94,13 +76,13 @@ def merge_history(
         key, F.explode(OBSERVED).alias(sequence_by), F.struct(*[F.col(c) for c in tracked]).alias(_VALUES)
     )
     merged = old_obs.unionByName(new_obs).groupBy(key, sequence_by).agg(F.max(_VALUES).alias(_VALUES))
-    rebuilt = with_bucket(history_state(merged, key, sequence_by, tracked), key, buckets)
+    rebuilt = history_state(merged, key, sequence_by, tracked)
     return kept.select(*rebuilt.columns).unionByName(rebuilt)
 
 
 def public_history(state: DataFrame) -> DataFrame:
-    """History columns only: drops the observation points and the bucket."""
-    return state.drop(OBSERVED, BUCKET)
+    """History columns only: drops the observation points."""
+    return state.drop(OBSERVED)
 
 
 # --- latest row per key ----------------------------------------------------------------
@@ -110,14 +92,12 @@ def merge_latest(
     state: DataFrame,
     rows: DataFrame,
     key: str,
-    buckets: int,
     sequence_by: str = "ingestion_ts",
     tie_break: Sequence[str] = (),
 ) -> DataFrame:
-    """New contents of the touched buckets of a latest-row-per-key table (an upsert).
+    """``state``, which has the latest row per key, with ``rows`` upserted.
 
     A stored row is replaced only by a row with a greater sequence value (or an equal
     one that wins the same tie-break as a full rebuild), so replays change nothing.
     """
-    incoming = with_bucket(rows, key, buckets).select(*state.columns)
-    return latest(state.unionByName(incoming), [key], sequence_by, tie_break)
+    return latest(state.unionByName(rows.select(*state.columns)), [key], sequence_by, tie_break)

@@ -73,9 +73,9 @@ class _File:
 
 def _loaded_paths(tables: Tables, specs: Sequence[EntitySpec]) -> DataFrame | None:
     frames = [
-        tables.read_appended(raw_name(s)).select(F.lit(s.name).alias("entity"), F.col("source_file_path").alias("file_path"))
+        tables.read(raw_name(s)).select(F.lit(s.name).alias("entity"), F.col("source_file_path").alias("file_path"))
         for s in specs
-        if tables.appended_exists(raw_name(s))
+        if tables.exists(raw_name(s))
     ]
     if not frames:
         return None
@@ -88,7 +88,7 @@ def _loaded_paths(tables: Tables, specs: Sequence[EntitySpec]) -> DataFrame | No
 def _last_load(tables: Tables, specs: Sequence[EntitySpec]) -> dt.datetime | None:
     """Latest load time stored in any raw table (one job over all of them)."""
     frames = [
-        tables.read_appended(raw_name(s)).select("ingestion_ts") for s in specs if tables.appended_exists(raw_name(s))
+        tables.read(raw_name(s)).select("ingestion_ts") for s in specs if tables.exists(raw_name(s))
     ]
     if not frames:
         return None
@@ -316,7 +316,7 @@ def _count_loaded_rows(tables: Tables, specs, loaded: list[_File]) -> None:
     lo = min(f.ts for f in loaded)
     hi = max(f.ts for f in loaded)
     frames = [
-        tables.read_appended(raw_name(spec))
+        tables.read(raw_name(spec))
         .where((F.col("ingestion_ts") >= F.lit(lo)) & (F.col("ingestion_ts") <= F.lit(hi)))
         .select(F.lit(spec.name).alias("entity"), "source_file_path")
         for spec in specs
@@ -344,9 +344,9 @@ def raw_table_sizes(tables: Tables, specs: Sequence[EntitySpec] = RETAIL_ENTITIE
     spark = tables.spark
     frames = []
     for s in specs:
-        if tables.appended_exists(raw_name(s)):
+        if tables.exists(raw_name(s)):
             frames.append(
-                tables.read_appended(raw_name(s)).agg(
+                tables.read(raw_name(s)).agg(
                     F.lit(s.name).alias("entity"),
                     F.count(F.lit(1)).alias("row_count"),
                     F.countDistinct("source_file_path").alias("file_count"),

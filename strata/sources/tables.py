@@ -1,169 +1,76 @@
 """Layer tables as Parquet folders under one root.
 
-Two kinds of table:
-
-* **Appended** (raw tables): one folder, each load appends files.  Reads merge the
-  file schemas, so a column added by a later delivery reads as null in older rows.
-* **Published** (silver and gold): every full write goes to a new version folder and
-  becomes visible only when a commit marker for it is created.  A plan may therefore
-  read a table and publish its replacement in the same run without losing data, and a
-  failed write leaves the previous version in place.  Published tables may be
-  partitioned by a bucket column; an incremental update then replaces only the bucket
-  folders it touched (Spark's dynamic partition overwrite) inside the current version.
-
-File-system calls go through Hadoop's FileSystem API, so any store Spark can read
-(HDFS, object stores, local disk) works.
+Every write, of whatever kind, goes to a new folder with a name of its own, and a folder
+counts only once Spark has marked it complete (``_SUCCESS``).  A write that stops midway
+therefore leaves the table as it was, and running it again needs no repair.
+
+A table is a series of versions.  Publishing starts a new version, which replaces rows and
+schema; appending adds a folder to the current one, and a column that a later folder adds
+reads as null in older rows.  A plan may read a table and publish its replacement.  One
+writer at a time is assumed per table.
+
+File-system calls go through Hadoop's FileSystem API, so any store Spark can read (HDFS,
+object stores, local disk) works.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-COMMITS = "_commits"
-
 
 class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # --- file system -------------------------------------------------------------------
-
-    def _path(self, location: str):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(location)
-
-    def _fs(self, location: str):
-        return self._path(location).getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def _exists(self, location: str) -> bool:
-        return bool(self._fs(location).exists(self._path(location)))
-
-    def _list_names(self, location: str) -> list[str]:
-        if not self._exists(location):
-            return []
-        return [s.getPath().getName() for s in self._fs(location).listStatus(self._path(location))]
-
     def location(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    # --- appended tables ---------------------------------------------------------------
-
-    def append(self, df: DataFrame, name: str) -> None:
-        """Append rows; new columns widen the table, which older files read as null."""
-        df.write.mode("append").parquet(self.location(name))
-
-    def appended_exists(self, name: str) -> bool:
-        loc = self.location(name)
-        return any(n.endswith(".parquet") for n in self._list_names(loc))
+    def _versions(self, name: str) -> dict[str, list[str]]:
+        """Complete folders of each version; version names sort by age."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.location(name)}/v*/*/_SUCCESS")
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        versions = defaultdict(list)
+        for status in found or []:
+            folder = status.getPath().getParent()
+            versions[folder.getParent().getName()].append(folder.getName())
+        return versions
 
-    def read_appended(self, name: str) -> DataFrame:
-        return self.spark.read.option("mergeSchema", "true").parquet(self.location(name))
+    def _write(self, df: DataFrame, name: str, version: str) -> None:
+        df.write.parquet(f"{self.location(name)}/{version}/{uuid.uuid4().hex}")
 
-    # --- published tables --------------------------------------------------------------
-
-    def _versions(self, name: str) -> list[int]:
-        return sorted(int(n) for n in self._list_names(f"{self.location(name)}/{COMMITS}") if n.isdigit())
+    def exists(self, name: str) -> bool:
+        return bool(self._versions(name))
 
-    def version_location(self, name: str) -> str | None:
+    def read(self, name: str) -> DataFrame:
+        """The complete rows of the current version."""
         versions = self._versions(name)
         if not versions:
-            return None
-        return f"{self.location(name)}/v{versions[-1]:08d}"
+            raise FileNotFoundError(f"table {name} has no complete version under {self.location(name)}")
+        current = max(versions)
+        folders = [f"{self.location(name)}/{current}/{folder}" for folder in sorted(versions[current])]
+        return self.spark.read.option("mergeSchema", str(len(folders) > 1).lower()).parquet(*folders)
 
-    def exists(self, name: str) -> bool:
-        return self.version_location(name) is not None
+    def append(self, df: DataFrame, name: str) -> None:
+        """Add rows, all or none; new columns widen the table."""
+        self._write(df, name, max(self._versions(name), default="v00000000"))
 
-    def read(self, name: str) -> DataFrame:
-        loc = self.version_location(name)
-        if loc is None:
-            raise FileNotFoundError(f"table {name} has no committed version under {self.location(name)}")
-        return self.spark.read.option("basePath", loc).parquet(loc)
+    def publish(self, df: DataFrame, name: str, tag: str | None = None) -> DataFrame:
+        """Replace the table's rows and schema by ``df``; returns the table read back.
 
-    def publish(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
-        """Write ``df`` as the table's new version (rows and schema replaced) and return it read back."""
-        versions = self._versions(name)
-        nxt = (versions[-1] + 1) if versions else 1
-        loc = f"{self.location(name)}/v{nxt:08d}"
-        if partition_by:
-            # One task per partition value, so each bucket is written as few files
-            # rather than one file per task and bucket.
-            df = df.repartition(partition_by)
-        writer = df.write.mode("error")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(loc)
-        marker = f"{self.location(name)}/{COMMITS}/{nxt:08d}"
-        out = self._fs(marker).create(self._path(marker), False)
-        out.close()
+        ``tag`` names what the version was made from, so that :meth:`has_tag` can tell whether
+        that has been applied: the two become visible together.
+        """
+        number = max((int(v[1:9]) for v in self._versions(name)), default=0) + 1
+        self._write(df, name, f"v{number:08d}-{tag or uuid.uuid4().hex}")
         return self.read(name)
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: str) -> None:
-        """Replace only the partitions present in ``df`` inside the current version.
+    def has_tag(self, name: str, tag: str) -> bool:
+        return any(v[10:] == tag for v in self._versions(name))
 
-        ``df`` must not read the partitions it replaces; callers stage it first.
-        """
-        loc = self.version_location(name)
-        if loc is None:
-            self.publish(df, name, partition_by)
-            return
-        (
-            df.repartition(partition_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_by)
-            .parquet(loc)
-        )
-
-    def append_to_current(self, df: DataFrame, name: str) -> None:
-        """Append rows to the current version of a published table (creating it if absent)."""
-        loc = self.version_location(name)
-        if loc is None:
-            self.publish(df, name)
-        else:
-            df.write.mode("append").parquet(loc)
-
-    def replace_from_stage(self, staged: DataFrame, loc: str, name: str, partition_by: str) -> None:
-        """Replace partitions from a staged copy, recording the intent first.
-
-        A ``pending`` marker naming the staged folder is written before the replacement and
-        a ``done`` marker after it.  If the process stops in between, the next call to
-        :meth:`finish_pending` re-applies the staged copy, so no partition stays lost.
-        """
-        stage_id = loc.rstrip("/").rsplit("/", 1)[-1]
-        self.put_marker(name, f"pending-{stage_id}")
-        self.replace_partitions(staged, name, partition_by)
-        self.put_marker(name, f"done-{stage_id}")
-
-    def finish_pending(self, name: str, partition_by: str) -> None:
-        """Re-apply staged partition replacements of ``name`` that never completed."""
-        markers = set(self._list_names(f"{self.location(name)}/_markers"))
-        for m in sorted(markers):
-            if m.startswith("pending-") and f"done-{m[len('pending-'):]}" not in markers:
-                stage_id = m[len("pending-"):]
-                staged = self.spark.read.parquet(f"{self.root}/_staging/{stage_id}")
-                self.replace_partitions(staged, name, partition_by)
-                self.put_marker(name, f"done-{stage_id}")
-
-    def put_marker(self, name: str, marker: str) -> None:
-        """Record that a step (for example a micro-batch) has been applied to a table."""
-        loc = f"{self.location(name)}/_markers/{marker}"
-        self._fs(loc).create(self._path(loc), True).close()
-
-    def has_marker(self, name: str, marker: str) -> bool:
-        return self._exists(f"{self.location(name)}/_markers/{marker}")
-
-    def stage(self, df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
-        """Materialize ``df`` under the root's staging folder; return it read back and its folder.
-
-        Cuts the lineage to the tables ``df`` was computed from, so they can be rewritten.
-        """
-        loc = f"{self.root}/_staging/{purpose}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(loc)
-        return self.spark.read.parquet(loc), loc
-
-    def discard_staged(self, loc: str) -> None:
-        """Remove a folder made by :meth:`stage` in this run, once its rows are committed."""
-        if f"{self.root}/_staging/" in loc:
-            self._fs(loc).delete(self._path(loc), True)
+    def view(self, name: str, view: str | None = None) -> None:
+        """Makes the current version available to ``spark.sql``, under the last part of its name."""
+        self.read(name).createOrReplaceTempView(view or name.rsplit("/", 1)[-1])

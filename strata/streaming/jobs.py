@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators.conform import conform
-from strata.operators.incremental import BUCKET, merge_latest, touched_buckets
+from strata.operators.incremental import merge_latest
 from strata.operators.ranking import latest
 from strata.operators.sales import preferred_payment, sales_fact
 from strata.plans.bronze import ingest
-from strata.plans.silver import DEFAULT_BUCKETS, fold_history, fold_transactions
+from strata.plans.silver import fold_history, fold_transactions
 from strata.sources.landing import MANIFEST_SCHEMA, root_path_of
 from strata.sources.tables import Tables
 from strata.spec import RETAIL_ENTITIES, TRANSACTIONS, EntitySpec
@@ -50,7 +50,6 @@ def stream_latest_transactions(
     tables: Tables,
     name: str,
     checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Upsert streamed raw transaction rows into a latest-row-per-ID table.
@@ -59,7 +58,7 @@ def stream_latest_transactions(
     """
 
     def fold(batch: DataFrame, epoch: int) -> None:
-        fold_transactions(tables, name, conform(batch, TRANSACTIONS), buckets)
+        fold_transactions(tables, name, conform(batch, TRANSACTIONS))
 
     return _start(rows, checkpoint, fold, trigger)
 
@@ -70,13 +69,12 @@ def stream_history(
     name: str,
     spec: EntitySpec,
     checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Fold streamed raw dimension rows into a stored type-2 history."""
 
     def fold(batch: DataFrame, epoch: int) -> None:
-        fold_history(tables, name, spec, conform(batch, spec), buckets)
+        fold_history(tables, name, spec, conform(batch, spec))
 
     return _start(rows, checkpoint, fold, trigger)
 
@@ -93,7 +91,6 @@ def stream_sales_totals(
     current_products: DataFrame,
     current_stores: DataFrame,
     checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep sales totals per ``group_by`` up to date as raw transaction rows stream in.
@@ -103,8 +100,8 @@ def stream_sales_totals(
     the new one's added, so a re-sent transaction replaces its earlier contribution and
     a late sale updates its own day.  The totals table keeps row count, sum and count
     of non-null amounts per group, so a group whose amounts are all null reads as null.
-    Totals are published before the latest-row table is updated, and each applied
-    micro-batch leaves a marker, so a micro-batch replayed after a failure is counted once.
+    Totals are published before the latest-row table is updated, in a version that names the
+    stream and micro-batch it was made from, so one replayed after a failure is counted once.
     """
     key = TRANSACTIONS.key
     state_name = f"{name}__latest"
@@ -112,18 +109,19 @@ def stream_sales_totals(
 
     def fold(batch: DataFrame, epoch: int) -> None:
         incoming = latest(conform(batch, TRANSACTIONS), [key], "ingestion_ts", TRANSACTIONS.attributes + ("source_file_path",))
-        if not tables.has_marker(name, f"epoch-{epoch}"):
-            _apply_deltas(incoming, epoch)
-        fold_transactions(tables, state_name, incoming, buckets)
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        applied = f"{query}-{epoch}"
+        if not tables.has_tag(name, applied):
+            _apply_deltas(incoming, applied)
+        fold_transactions(tables, state_name, incoming)
 
-    def _apply_deltas(incoming: DataFrame, epoch: int) -> None:
+    def _apply_deltas(incoming: DataFrame, applied: str) -> None:
         if tables.exists(state_name):
-            hit = touched_buckets(incoming, key, buckets)
-            stored = tables.read(state_name).where(F.col(BUCKET).isin(hit))
+            stored = tables.read(state_name)
             keys = incoming.select(F.col(key).alias("__k")).distinct()
             old = stored.join(keys, stored[key].eqNullSafe(F.col("__k")), "left_semi")
-            new = merge_latest(old, incoming, key, buckets, tie_break=TRANSACTIONS.attributes + ("source_file_path",))
-            old_rows, new_rows = old.drop(BUCKET), new.drop(BUCKET)
+            new = merge_latest(old, incoming, key, tie_break=TRANSACTIONS.attributes + ("source_file_path",))
+            old_rows, new_rows = old, new
         else:
             old_rows, new_rows = None, incoming
         plus = new_rows if old_rows is None else new_rows.exceptAll(old_rows)
@@ -156,8 +154,7 @@ def stream_sales_totals(
                 F.coalesce(F.col("__d_sum"), F.lit(0.0)).alias(SUM),
                 F.col("__d_nonnull").alias(NONNULL),
             )
-        tables.publish(merged.where(F.col(ROWS) != 0), name)
-        tables.put_marker(name, f"epoch-{epoch}")
+        tables.publish(merged.where(F.col(ROWS) != 0), name, tag=applied)
 
     def _contribution(txn: DataFrame, sign: int) -> DataFrame:
         return sales_fact(txn, current_products, current_stores).select(

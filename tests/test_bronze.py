@@ -57,7 +57,7 @@ def test_ingest_binds_by_header_and_reports_every_file(spark, landing):
     assert status["stores_header_only.csv"] == "empty" and status["_SUCCESS"] == "unmatched"
     assert status["employee_master.csv"] == "unmatched" and status["stores_broken.csv.gz"] == "failed"
     assert status["stores_%25.csv.gz"] == "loaded" and status["stores1.csv"] == "loaded"
-    raw = tables.read_appended(raw_name(STORES))
+    raw = tables.read(raw_name(STORES))
     got = {r.StoreID: (r.Region, r.Manager, r.snapshot_batch, r.source_file_name) for r in raw.collect()}
     assert got["S3"] == ("East", "Three" and "Ann", "day_2", "Stores[1].csv")
     assert got["S2"][0] is None and got["S1"][1] is None
@@ -72,10 +72,10 @@ def test_ingest_binds_by_header_and_reports_every_file(spark, landing):
 def test_rerun_loads_nothing_and_rewritten_file_is_not_reloaded(spark, landing):
     tables = Tables(spark, fresh_dir(spark, "test-bronze"))
     ingest(spark, landing, tables)
-    before = tables.read_appended(raw_name(STORES)).count()
+    before = tables.read(raw_name(STORES)).count()
     _write(Path(landing), "/lake/landing/day_1/stores_a.csv", "StoreID,StoreName,City,Region\nS9,Nine,Lima,West\n")
     second = ingest(spark, landing, tables).collect()
-    assert tables.read_appended(raw_name(STORES)).count() == before
+    assert tables.read(raw_name(STORES)).count() == before
     assert {r.status for r in second} <= {"already_loaded", "unmatched", "empty", "failed"}
 
 
@@ -91,7 +91,7 @@ def test_customer_routing_wins_over_transactions(spark):
     tables = Tables(spark, fresh_dir(spark, "test-bronze"))
     report = ingest(spark, str(root), tables).collect()
     assert [(r.entity, r.status) for r in report] == [("customers", "loaded")]
-    assert tables.read_appended(raw_name(CUSTOMERS)).columns[:2] == ["CustomerID", "TxCount"]
+    assert tables.read(raw_name(CUSTOMERS)).columns[:2] == ["CustomerID", "TxCount"]
     assert os.path.exists(root)
 
 
@@ -101,5 +101,5 @@ def test_duplicate_and_blank_header_names_load_with_spark_names(spark):
     tables = Tables(spark, fresh_dir(spark, "test-bronze"))
     report = ingest(spark, str(root), tables).collect()
     assert [r.status for r in report] == ["loaded"]
-    row = tables.read_appended(raw_name(STORES)).first()
+    row = tables.read(raw_name(STORES)).first()
     assert (row.StoreID, row.City1, row.City2, row._c3) == ("S1", "Oslo, East", "Old", "x")

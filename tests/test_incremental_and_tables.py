@@ -28,37 +28,16 @@ def test_late_row_splits_a_collapsed_version_and_replay_changes_nothing(spark):
     tables = Tables(spark, fresh_dir(spark, "test-history"))
     first = spark.createDataFrame([("S1", "n", "c", "A", ts(1)), ("S1", "n", "c", "A", ts(3))], ROWS)
     late = spark.createDataFrame([("S1", "n", "c", "B", ts(2)), (None, "n", "c", "Z", ts(2))], ROWS)
-    fold_history(tables, "h", STORES, first, buckets=4)
+    fold_history(tables, "h", STORES, first)
     assert _versions(public_history(tables.read("h"))) == [("S1", "A", 1, 0)]
-    fold_history(tables, "h", STORES, late, buckets=4)
-    fold_history(tables, "h", STORES, late, buckets=4)
-    fold_history(tables, "h", STORES, first, buckets=4)
+    fold_history(tables, "h", STORES, late)
+    fold_history(tables, "h", STORES, late)
+    fold_history(tables, "h", STORES, first)
     expected = _versions(scd2(first.unionByName(late), "StoreID", STORES.attributes))
     assert _versions(public_history(tables.read("h"))) == expected
     assert ("S1", "B", 2, 3) in expected and ("S1", "A", 3, 0) in expected
 
 
-def test_untouched_buckets_are_not_rewritten(spark):
-    tables = Tables(spark, fresh_dir(spark, "test-buckets"))
-    rows = spark.createDataFrame([(f"S{i}", "n", "c", "A", ts(1)) for i in range(40)], ROWS)
-    fold_history(tables, "h", STORES, rows, buckets=8)
-    loc = tables.version_location("h")
-    before = _bucket_files(tables, loc)
-    change = spark.createDataFrame([("S1", "n", "c", "B", ts(2))], ROWS)
-    fold_history(tables, "h", STORES, change, buckets=8)
-    after = _bucket_files(tables, loc)
-    assert len([b for b in before if before[b] != after.get(b)]) == 1
-
-
-def _bucket_files(tables, loc):
-    out = {}
-    for folder in tables._fs(loc).listStatus(tables._path(loc)):
-        if folder.isDirectory():
-            path = folder.getPath()
-            out[path.getName()] = {s.getPath().getName() for s in tables._fs(loc).listStatus(path)}
-    return out
-
-
 TX = (
     "TransactionID string, Date date, CustomerID string, ProductID string, StoreID string, Quantity int, "
     "Discount double, PaymentMethod string, snapshot_batch string, ingestion_ts timestamp, "
@@ -70,9 +49,9 @@ def test_upsert_keeps_latest_load_whatever_the_order(spark):
     tables = Tables(spark, fresh_dir(spark, "test-upsert"))
     new = spark.createDataFrame([("T1", None, None, None, None, 2, None, None, "day_2", ts(3), "/b", "b")], TX)
     old = spark.createDataFrame([("T1", None, None, None, None, 1, None, None, "day_1", ts(2), "/a", "a")], TX)
-    fold_transactions(tables, "t", new, buckets=4)
-    fold_transactions(tables, "t", old, buckets=4)
-    fold_transactions(tables, "t", new, buckets=4)
+    fold_transactions(tables, "t", new)
+    fold_transactions(tables, "t", old)
+    fold_transactions(tables, "t", new)
     assert [r.Quantity for r in tables.read("t").collect()] == [2]
 
 
@@ -88,23 +67,41 @@ def test_append_widens_schema(spark):
     tables = Tables(spark, fresh_dir(spark, "test-append"))
     tables.append(spark.createDataFrame([("1", "a")], "k string, v string"), "raw")
     tables.append(spark.createDataFrame([("b", "2", "x")], "v string, k string, n string"), "raw")
-    got = sorted(tuple(r) for r in tables.read_appended("raw").select("k", "v", "n").collect())
+    got = sorted(tuple(r) for r in tables.read("raw").select("k", "v", "n").collect())
     assert got == [("1", "a", None), ("2", "b", "x")]
 
 
-def test_interrupted_bucket_replacement_is_completed_by_the_next_fold(spark):
-    from strata.operators.incremental import BUCKET, merge_history, touched_buckets
+def _stopped_write(tables, name, version, rows):
+    """What a write leaves when it stops before its commit: files, but no mark of completeness."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tables.location(name)}/{version}/stopped")
+
 
-    tables = Tables(spark, fresh_dir(spark, "test-redo"))
+def test_stopped_writes_do_not_count_and_can_be_repeated(spark):
+    tables = Tables(spark, fresh_dir(spark, "test-stopped"))
     first = spark.createDataFrame([("S1", "n", "c", "A", ts(1)), ("S2", "n", "c", "A", ts(1))], ROWS)
     change = spark.createDataFrame([("S1", "n", "c", "B", ts(2))], ROWS)
-    fold_history(tables, "h", STORES, first, buckets=4)
-    # Stage a replacement and record the intent, then stop before replacing (a simulated crash).
-    hit = touched_buckets(change, "StoreID", 4)
-    stored = tables.read("h").where(F.col(BUCKET).isin(hit))
-    staged, loc = tables.stage(merge_history(stored, change, "StoreID", STORES.attributes, 4), "h")
-    tables.put_marker("h", "pending-" + loc.rsplit("/", 1)[-1])
-    later = spark.createDataFrame([("S2", "n", "c", "C", ts(3))], ROWS)
-    fold_history(tables, "h", STORES, later, buckets=4)
-    expected = _versions(scd2(first.unionByName(change).unionByName(later), "StoreID", STORES.attributes))
+    _stopped_write(tables, "raw", "v00000000", first)
+    assert not tables.exists("raw")
+    tables.append(first, "raw")
+    _stopped_write(tables, "raw", "v00000000-again", change)
+    tables.append(change, "raw")
+    assert tables.read("raw").count() == 3
+
+    fold_history(tables, "h", STORES, first)
+    _stopped_write(tables, "h", "v00000002-stopped", change)
+    assert _versions(public_history(tables.read("h"))) == [("S1", "A", 1, 0), ("S2", "A", 1, 0)]
+    fold_history(tables, "h", STORES, change)
+    expected = _versions(scd2(first.unionByName(change), "StoreID", STORES.attributes))
     assert _versions(public_history(tables.read("h"))) == expected
+
+
+def test_tagged_version_is_known_once_complete(spark):
+    tables = Tables(spark, fresh_dir(spark, "test-tags"))
+    rows = spark.range(3)
+    _stopped_write(tables, "t", "v00000001-batch-1", rows)
+    assert not tables.has_tag("t", "batch-1")
+    tables.publish(rows, "t", tag="batch-1")
+    tables.publish(rows, "t")
+    assert tables.has_tag("t", "batch-1") and not tables.has_tag("t", "batch-2")
+    tables.view("t", "three_rows")
+    assert spark.sql("SELECT count(*) FROM three_rows").first()[0] == 3

@@ -64,5 +64,5 @@ def test_incremental_history_equals_full_build_for_random_splits(spark):
         parts = [shuffled[i:j] for i, j in zip([0] + cuts, cuts + [len(rows)])]
         tables = Tables(spark, fresh_dir(spark, f"test-prop-{trial}"))
         for part in parts + [parts[0]]:
-            fold_history(tables, "h", STORES, spark.createDataFrame(part, ROWS), buckets=3)
+            fold_history(tables, "h", STORES, spark.createDataFrame(part, ROWS))
         assert _versions(public_history(tables.read("h"))) == full

@@ -45,3 +45,16 @@ def test_resent_transaction_moves_its_contribution(spark):
     assert counts == {"2026-03-02": 1, "2026-03-01": 1}
     latest = tables.read("totals__latest").where(F.col("TransactionID") == "T1").first()
     assert latest.Quantity == 3
+
+
+def test_a_second_stream_adds_to_the_same_totals(spark):
+    tables = Tables(spark, fresh_dir(spark, "test-two-streams"))
+    products = spark.createDataFrame([("P1", 10.0)], "ProductID string, UnitPrice double")
+    stores = spark.createDataFrame([("S1", "West")], "StoreID string, Region string")
+    for day in (2, 3):
+        folder = fresh_dir(spark, "test-two-streams-src")
+        _load(spark, folder, [(f"T{day}", "2026-03-01", "C", "P1", "S1", "1", None, "Card")], day)
+        source = spark.readStream.schema(spark.read.parquet(folder).schema).parquet(folder)
+        checkpoint = fresh_dir(spark, "test-two-streams-ck")
+        jobs.stream_sales_totals(source, tables, "totals", ["Date"], products, stores, checkpoint).awaitTermination()
+    assert tables.read("totals").first()["__sum"] == 20.0

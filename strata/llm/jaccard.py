@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.batches import binary, map_batches, mix, slices, words
+from strata.llm.batches import map_batches, mix, slices, words
 from strata.llm.components import connected_components
 from strata.llm.storage import materialise
 from strata.shipping import ship

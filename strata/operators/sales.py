@@ -17,25 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.history import as_of
 from strata.operators.ranking import top_per_group
 from strata.spec import END_AT, START_AT
 
-SALES_COLUMNS = (
-    "TransactionID",
-    "Date",
-    "CustomerID",
-    "ProductID",
-    "StoreID",
-    "Region",
-    "Quantity",
-    "UnitPrice",
-    "Discount",
-    "PaymentMethod",
-    "GrossSalesAmount",
-    "NetSalesAmount",
-)
-
 
 def _amounts(quantity: Column, price: Column, discount: Column) -> tuple[Column, Column]:
     gross = quantity * price

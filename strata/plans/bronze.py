@@ -194,9 +194,7 @@ def _entity_frame(spark: SparkSession, files: list[_File], root_path: str, optio
         "source_file_path string, source_file_name string, snapshot_batch string, ingestion_ts timestamp, entity_name string",
     )
     business = [c for c in data.columns if c != "_rel"]
-    # The lineage table has one row per file of this run: it is as large as the file
-    # list the driver already holds to issue the reads, so broadcasting it is bounded.
-    joined = data.join(F.broadcast(lineage), data["_rel"] == lineage["source_file_path"], "inner")
+    joined = data.join(lineage, data["_rel"] == lineage["source_file_path"], "inner")
     return joined.select(*[data[f"`{c}`"] for c in business], *[lineage[c] for c in RAW_LINEAGE])
 
 
@@ -293,7 +291,7 @@ def _append_isolating_failures(spark, tables, spec, files, root_path, options, o
     except Exception as exc:
         if len(files) == 1:
             files[0].status = FAILED
-            files[0].error = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"[:500]
+            files[0].error = f"{type(exc).__name__}: {exc}"
             return
         mid = len(files) // 2
         _append_isolating_failures(spark, tables, spec, files[:mid], root_path, options, on_commit)

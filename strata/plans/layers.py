@@ -6,16 +6,12 @@ These functions only describe plans; the jobs in :mod:`strata.plans.silver` and
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from strata.operators.conform import conform, with_record_hash
-from strata.operators.history import current, scd2
+from strata.operators.conform import with_record_hash
+from strata.operators.history import scd2
 from strata.operators.ranking import latest
-from strata.operators.sales import payment_preference, region_highest_sales, sales_fact
-from strata.spec import CONFORMED_LINEAGE, DIMENSIONS, PRODUCTS, STORES, TRANSACTIONS, EntitySpec
+from strata.spec import TRANSACTIONS, EntitySpec
 
 SILVER_TABLES = (
     "customers_source",
@@ -53,58 +49,10 @@ def history(conformed: DataFrame, spec: EntitySpec) -> DataFrame:
     return scd2(conformed, spec.key, spec.attributes, "ingestion_ts")
 
 
-def silver(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The seven silver tables from the four raw tables (keyed by entity name)."""
-    out: dict[str, DataFrame] = {}
-    for spec in DIMENSIONS:
-        out[f"{spec.name}_source"] = conform(raw[spec.name], spec)
-    out["transactions"] = dedup_latest(conform(raw[TRANSACTIONS.name], TRANSACTIONS))
-    for spec in DIMENSIONS:
-        out[f"{spec.name}_scd2"] = history(out[f"{spec.name}_source"], spec)
-    return out
-
-
-def gold(silver_tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The six gold tables from silver tables (keyed by table name)."""
-    out: dict[str, DataFrame] = {}
-    for spec in DIMENSIONS:
-        out[f"{spec.name}_current"] = current(silver_tables[f"{spec.name}_scd2"])
-    out["sales"] = sales_fact(silver_tables["transactions"], out["products_current"], out["stores_current"])
-    out["region_highest_sales"] = region_highest_sales(out["sales"])
-    out["payment_preference"] = payment_preference(out["sales"])
-    return out
-
-
-def sales_from_raw(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Sales fact straight from raw tables, without materializing silver."""
-    transactions = dedup_latest(conform(raw["transactions"], TRANSACTIONS))
-    products = current(history(conform(raw["products"], PRODUCTS), PRODUCTS))
-    stores = current(history(conform(raw["stores"], STORES), STORES))
-    return sales_fact(transactions, products, stores)
-
-
-def without_lineage(df: DataFrame) -> DataFrame:
-    return df.drop(*CONFORMED_LINEAGE)
-
-
-def count_rows(tables: Mapping[str, DataFrame], names) -> DataFrame:
-    """(table_name, row_count) for the named tables, as one DataFrame."""
-    frames = [tables[n].select(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for n in names]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 __all__ = [
     "GOLD_TABLES",
     "SILVER_TABLES",
-    "count_rows",
     "dedup_key_hash",
     "dedup_latest",
-    "gold",
     "history",
-    "sales_from_raw",
-    "silver",
-    "without_lineage",
 ]

@@ -17,6 +17,8 @@ from strata.operators import conform as conform_ops
 from strata.operators import history as history_ops
 from strata.operators import quality, sales
 from strata.plans import layers
+from strata.session import shared_dir
+from strata.sources.tables import Tables
 from strata.spec import CUSTOMERS, DIMENSIONS, PRODUCTS, RETAIL_ENTITIES, STORES, TRANSACTIONS, EntitySpec
 
 # Instant at which customers_as_of reads the customer history.
@@ -31,6 +33,12 @@ def read_raw(spark: SparkSession, data_dir: str, specs=RETAIL_ENTITIES) -> dict[
     return {s.name: read_table(spark, data_dir, s.raw_table) for s in specs}
 
 
+def _published(df: DataFrame, name: str) -> DataFrame:
+    """``df`` published as the table ``name`` below the session's shared folder, and read back."""
+    spark = df.sparkSession
+    return Tables(spark, f"{shared_dir(spark)}/strata-reports").publish(df, name)
+
+
 def _conformed(spark, data_dir, spec: EntitySpec) -> DataFrame:
     return conform_ops.conform(read_table(spark, data_dir, spec.raw_table), spec)
 
@@ -95,7 +103,7 @@ def unloaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
             )
             for s in RETAIL_ENTITIES
         ]
-    )
+    ).distinct()
     return routed.join(loaded, ["entity", "file_path"], "left_anti").select("file_path", "entity")
 
 
@@ -125,9 +133,10 @@ def conform_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every present raw value that fails its column's type, with key, file and load time."""
     specs = (CUSTOMERS, PRODUCTS, TRANSACTIONS)
-    return conform_ops.union_all(
+    rejected = conform_ops.union_all(
         [conform_ops.rejects(read_table(spark, data_dir, s.raw_table), s) for s in specs]
     )
+    return _published(rejected, "conform_rejects")
 
 
 def rejects_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,22 +199,22 @@ def scd2_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open customer versions: the current customer dimension."""
-    return _current(spark, data_dir, CUSTOMERS)
+    return _published(_current(spark, data_dir, CUSTOMERS), "current_customers")
 
 
 def current_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open product versions: the current product dimension."""
-    return _current(spark, data_dir, PRODUCTS)
+    return _published(_current(spark, data_dir, PRODUCTS), "current_products")
 
 
 def current_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open store versions: the current store dimension."""
-    return _current(spark, data_dir, STORES)
+    return _published(_current(spark, data_dir, STORES), "current_stores")
 
 
 def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """De-duplicated transactions priced and placed with current dimensions."""
-    return _sales(spark, data_dir)
+    return _published(_sales(spark, data_dir), "sales_fact")
 
 
 def daily_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +224,7 @@ def daily_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_highest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-selling region of each day."""
-    return sales.region_highest_sales(_sales(spark, data_dir))
+    return _published(sales.region_highest_sales(_sales(spark, data_dir)), "region_highest_sales")
 
 
 def daily_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +234,7 @@ def daily_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_preference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preferred payment method per day and region."""
-    return sales.payment_preference(_sales(spark, data_dir))
+    return _published(sales.payment_preference(_sales(spark, data_dir)), "payment_preference")
 
 
 def sales_fact_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,7 +156,7 @@ def _fetch_headers(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 try:
                     header, data = _first_lines(uri)
                 except Exception as exc:
-                    error = f"{type(exc).__name__}: {exc}"[:500]
+                    error = f"{type(exc).__name__}: {exc}"
             headers.append(header)
             has_data.append(data)
             errors.append(error)

@@ -111,10 +111,3 @@ TRANSACTIONS = EntitySpec(
 # Routing order matters: a file goes to the first entity whose pattern its name contains.
 RETAIL_ENTITIES = (CUSTOMERS, PRODUCTS, STORES, TRANSACTIONS)
 DIMENSIONS = (CUSTOMERS, PRODUCTS, STORES)
-
-
-def entity(name: str) -> EntitySpec:
-    for spec in RETAIL_ENTITIES:
-        if spec.name == name:
-            return spec
-    raise KeyError(name)

@@ -50,3 +50,33 @@ def test_silver_incremental_equals_full_refresh(spark, odd_dir):
         a = read_silver(inc, table)
         b = read_silver(full, table).select(*a.columns)
         assert_same_rows(spark_rows(a), spark_rows(b))
+
+
+def test_increment_takes_every_load_that_silver_lacks(spark, odd_dir):
+    from strata.plans.silver import QUARANTINE_TABLE, apply_silver_increment, refresh_silver, silver_name, unfolded
+    from strata.session import fresh_dir
+    from strata.sources.tables import Tables
+
+    raw = q.read_raw(spark, odd_dir)
+    cut = q.SILVER_INCREMENT_CUTOFFS
+    tables = Tables(spark, fresh_dir(spark, "catch-up"))
+    refresh_silver(q._by_load_time(raw, None, cut[0]), tables)
+    # Loads up to the second cut reached the raw tables in a run that stopped before silver.
+    assert unfolded(q._by_load_time(raw, None, cut[1]), tables)["transactions"].count() > 0
+    apply_silver_increment(unfolded(raw, tables), tables)
+    assert all(rows.isEmpty() for rows in unfolded(raw, tables).values())
+    full = Tables(spark, fresh_dir(spark, "catch-up-full"))
+    refresh_silver(raw, full)
+    for table in ("transactions", "products_scd2", "stores_scd2"):
+        again = read_silver(full, table)
+        assert_same_rows(spark_rows(read_silver(tables, table).select(*again.columns)), spark_rows(again))
+    assert tables.read(silver_name(QUARANTINE_TABLE)).count() == full.read(silver_name(QUARANTINE_TABLE)).count()
+
+
+def test_reports_are_published_and_replaced(spark, odd_dir):
+    from strata.session import shared_dir
+    from strata.sources.tables import Tables
+
+    tables = Tables(spark, f"{shared_dir(spark)}/strata-reports")
+    rows = [q.region_highest_sales(spark, odd_dir).count() for _ in range(2)]
+    assert rows[0] == rows[1] == tables.read("region_highest_sales").count()

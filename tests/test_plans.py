@@ -30,7 +30,7 @@ def test_history_window_shares_one_exchange_per_stage(spark, sf_dir):
 
 
 def test_sales_scan_prunes_columns(spark, sf_dir):
-    text = q.sales_fact(spark, sf_dir)._jdf.queryExecution().explainString(
+    text = q._sales(spark, sf_dir)._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple")
     )
     tx_scan = [line for line in text.splitlines() if "transactions_raw" in line]

@@ -48,30 +48,25 @@ def duplicate_deliveries(conformed: DataFrame, key: str = "TransactionID",
 
     Keys delivered more than once are found first with a count that Spark combines
     map-side; only their rows go through the exact comparison, first per (key, load
-    time) and then per key.  The null key is matched null-safely, so it is one group.
+    time, file) and then per key, as counts and extremes of fixed size.  The null key is
+    matched null-safely, so it is one group.
     """
     values = F.struct(*compared)
     repeated = conformed.groupBy(key).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
     rows = conformed.join(
         repeated.select(F.col(key).alias("_k")), conformed[key].eqNullSafe(F.col("_k")), "left_semi"
     )
-    per_load = rows.groupBy(key, "ingestion_ts").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(values).alias("_lo"),
-        F.max(values).alias("_hi"),
-        F.collect_set("source_file_path").alias("_files"),
+    per_file = rows.groupBy(key, "ingestion_ts", "source_file_path").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(values).alias("_lo"), F.max(values).alias("_hi")
     )
-    tied = (F.col("_n") > 1) & (F.col("_lo") != F.col("_hi"))
-    return (
-        per_load.groupBy(key)
-        .agg(
-            F.sum("_n").alias("row_count"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("_files")))).cast("long").alias("file_count"),
-            F.count(F.lit(1)).alias("load_count"),
-            (F.min("_lo") != F.max("_hi")).alias("conflicting"),
-            F.max_by(tied, "ingestion_ts").alias("tied_latest"),
-        )
-        .where(F.col("row_count") > 1)
+    before_all = F.min(F.struct((-F.unix_micros("ingestion_ts")).alias("t"), F.col("_lo").alias("v")))
+    after_all = F.max(F.struct(F.col("ingestion_ts").alias("t"), F.col("_hi").alias("v")))
+    return per_file.groupBy(key).agg(
+        F.sum("_n").alias("row_count"),
+        F.countDistinct("source_file_path").alias("file_count"),
+        F.countDistinct("ingestion_ts").alias("load_count"),
+        (F.min("_lo") != F.max("_hi")).alias("conflicting"),
+        (before_all["v"] != after_all["v"]).alias("tied_latest"),
     )
 
 
@@ -89,41 +84,30 @@ def loaded_files(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(frames).distinct()
 
 
-def late_loaded_files(raw_tables: Mapping[str, DataFrame], salts: int = 64) -> DataFrame:
+def late_loaded_files(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Loaded files overtaken by a file of the same entity from a later day_N delivery.
 
     ``overtaken_by`` counts the files of the same entity with a greater N and an earlier
-    load time.  The comparison runs against per-batch summaries (the load times of each
-    batch's files), so its cost grows with files x batches, not files x files, and only
-    batches that started loading before the file are considered.  An entity's files are
-    spread over ``salts`` groups and the small batch summaries are copied to each group,
-    so one entity's files are compared by many tasks instead of one.
+    load time.  A file is matched with the later deliveries that had begun to load before
+    it, which only late files have, and each match reads off a running count of that
+    delivery's loads, so no two files are compared with each other.
     """
-    files = (
-        loaded_files(raw_tables)
-        .where(F.col("snapshot_batch").rlike(DAY_BATCH))
-        .withColumn("_n", F.regexp_extract("snapshot_batch", DAY_BATCH, 1).cast("decimal(38,0)"))
-        .withColumn("_salt", F.pmod(F.xxhash64("file_path", "ingestion_ts"), F.lit(salts)))
+    late = ("file_path", "snapshot_batch", "ingestion_ts")
+    files = loaded_files(raw_tables).where(F.col("snapshot_batch").rlike(DAY_BATCH)).select(
+        "entity",
+        F.regexp_extract("snapshot_batch", DAY_BATCH, 1).cast("decimal(38,0)").alias("_n"),
+        F.unix_micros("ingestion_ts").alias("_at"),
+        *late,
     )
-    batches = (
-        files.groupBy(F.col("entity").alias("_e"), F.col("_n").alias("_bn"))
-        .agg(F.min("ingestion_ts").alias("_first"), F.collect_list("ingestion_ts").alias("_loads"))
-        .withColumn("_bsalt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
-    )
-    pairs = files.join(
-        batches,
-        (F.col("entity") == F.col("_e"))
-        & (F.col("_salt") == F.col("_bsalt"))
-        & (F.col("_bn") > F.col("_n"))
-        & (F.col("_first") < F.col("ingestion_ts")),
-        "inner",
-    )
-    earlier = F.size(F.filter("_loads", lambda t: t < F.col("ingestion_ts")))
-    return (
-        pairs.groupBy("entity", "file_path", "snapshot_batch", "ingestion_ts")
-        .agg(F.sum(earlier).cast("long").alias("overtaken_by"))
-        .where(F.col("overtaken_by") > 0)
+    begun = files.groupBy(F.col("entity").alias("_e"), F.col("_n").alias("_later")).agg(F.min("_at").alias("_first"))
+    matched = files.join(
+        begun, (F.col("entity") == F.col("_e")) & (F.col("_later") > F.col("_n")) & (F.col("_first") < F.col("_at"))
     )
+    loads = files.select("entity", "_n", "_at", F.lit(1).alias("_load"), *(F.lit(None).cast(files.schema[c].dataType).alias(c) for c in late))
+    asked = matched.select("entity", F.col("_later").alias("_n"), "_at", F.lit(0).alias("_load"), *late)
+    before = Window.partitionBy("entity", "_n").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    counted = loads.unionByName(asked).withColumn("_before", F.sum("_load").over(before)).where("_load = 0")
+    return counted.groupBy("entity", *late).agg(F.sum("_before").alias("overtaken_by"))
 
 
 def schema_drift(landing: DataFrame, raw_tables: Mapping[str, DataFrame]) -> DataFrame:

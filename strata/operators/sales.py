@@ -21,93 +21,57 @@ from strata.operators.ranking import top_per_group
 from strata.spec import END_AT, START_AT
 
 
-def _amounts(quantity: Column, price: Column, discount: Column) -> tuple[Column, Column]:
-    gross = quantity * price
-    net = gross - F.coalesce(discount, F.lit(0.0))
-    return gross, net
+SALES_COLUMNS = (
+    "TransactionID", "Date", "CustomerID", "ProductID", "StoreID", "Region",
+    "Quantity", "UnitPrice", "Discount", "PaymentMethod", "GrossSalesAmount", "NetSalesAmount",
+)
 
 
-def _fact(transactions: DataFrame, prices: DataFrame, regions: DataFrame) -> DataFrame:
-    t = transactions.alias("t")
-    p = prices.alias("p")
-    s = regions.alias("s")
-    gross, net = _amounts(F.col("t.Quantity"), F.col("p.UnitPrice"), F.col("t.Discount"))
-    return (
-        t.join(p, F.col("t.ProductID") == F.col("p.ProductID"), "left")
-        .join(s, F.col("t.StoreID") == F.col("s.StoreID"), "left")
-        .select(
-            "t.TransactionID",
-            "t.Date",
-            "t.CustomerID",
-            "t.ProductID",
-            "t.StoreID",
-            "s.Region",
-            "t.Quantity",
-            "p.UnitPrice",
-            "t.Discount",
-            "t.PaymentMethod",
-            gross.alias("GrossSalesAmount"),
-            net.alias("NetSalesAmount"),
-        )
-    )
+def _with_amounts(looked_up: DataFrame) -> DataFrame:
+    gross = F.col("Quantity") * F.col("UnitPrice")
+    net = gross - F.coalesce(F.col("Discount"), F.lit(0.0))
+    return looked_up.withColumns({"GrossSalesAmount": gross, "NetSalesAmount": net})
 
 
-def sales_fact(transactions: DataFrame, current_products: DataFrame, current_stores: DataFrame) -> DataFrame:
-    """De-duplicated transactions priced and placed with the current dimension rows.
+def priced(transactions: DataFrame, current_products: DataFrame, current_stores: DataFrame) -> DataFrame:
+    """``transactions`` with the current price and region and the amounts that follow.
 
     Each dimension must hold one row per key (a current view does); only the key and
     the looked-up column are read from it.
     """
-    prices = current_products.select("ProductID", "UnitPrice")
-    regions = current_stores.select("StoreID", "Region")
-    return _fact(transactions, prices, regions)
+    prices = current_products.select(F.col("ProductID").alias("_pid"), "UnitPrice")
+    regions = current_stores.select(F.col("StoreID").alias("_sid"), "Region")
+    found = transactions.join(prices, F.col("ProductID") == F.col("_pid"), "left")
+    return _with_amounts(found.join(regions, F.col("StoreID") == F.col("_sid"), "left").drop("_pid", "_sid"))
 
 
-def sales_fact_as_of(
-    transactions: DataFrame,
-    product_history: DataFrame,
-    store_history: DataFrame,
-    sequence_by: str = "ingestion_ts",
+def priced_as_of(
+    transactions: DataFrame, product_history: DataFrame, store_history: DataFrame, sequence_by: str = "ingestion_ts"
 ) -> DataFrame:
-    """Like :func:`sales_fact`, with the dimension version valid when the transaction loaded.
+    """Like :func:`priced`, with the dimension version valid when the transaction loaded.
 
     A version matches when ``__START_AT <= ts < __END_AT`` (open end allowed).  The join
     is an equi-join on the key with the interval as an extra condition, so it shuffles
     on the key like the current-dimension join; a key has few versions, so the
     candidate pairs per transaction stay small.
     """
-    t = transactions.alias("t")
-    ph = product_history.select(
-        F.col("ProductID").alias("_pid"), "UnitPrice", F.col(START_AT).alias("_ps"), F.col(END_AT).alias("_pe")
-    )
-    sh = store_history.select(
-        F.col("StoreID").alias("_sid"), "Region", F.col(START_AT).alias("_ss"), F.col(END_AT).alias("_se")
-    )
-    ts = F.col(f"t.{sequence_by}")
-    joined = t.join(
-        ph,
-        (F.col("t.ProductID") == F.col("_pid")) & (F.col("_ps") <= ts) & (F.col("_pe").isNull() | (ts < F.col("_pe"))),
-        "left",
-    ).join(
-        sh,
-        (F.col("t.StoreID") == F.col("_sid")) & (F.col("_ss") <= ts) & (F.col("_se").isNull() | (ts < F.col("_se"))),
-        "left",
-    )
-    gross, net = _amounts(F.col("t.Quantity"), F.col("UnitPrice"), F.col("t.Discount"))
-    return joined.select(
-        "t.TransactionID",
-        "t.Date",
-        "t.CustomerID",
-        "t.ProductID",
-        "t.StoreID",
-        "Region",
-        "t.Quantity",
-        "UnitPrice",
-        "t.Discount",
-        "t.PaymentMethod",
-        gross.alias("GrossSalesAmount"),
-        net.alias("NetSalesAmount"),
-    )
+    ts = F.col(sequence_by)
+    valid = (F.col("_from") <= ts) & (F.col("_to").isNull() | (ts < F.col("_to")))
+    found = transactions
+    for history, key, value in ((product_history, "ProductID", "UnitPrice"), (store_history, "StoreID", "Region")):
+        versions = history.select(F.col(key).alias("_key"), value, F.col(START_AT).alias("_from"), F.col(END_AT).alias("_to"))
+        found = found.join(versions, (F.col(key) == F.col("_key")) & valid, "left").drop("_key", "_from", "_to")
+    return _with_amounts(found)
+
+
+def sales_fact(transactions: DataFrame, current_products: DataFrame, current_stores: DataFrame) -> DataFrame:
+    """De-duplicated transactions priced and placed with the current dimension rows."""
+    return priced(transactions, current_products, current_stores).select(*SALES_COLUMNS)
+
+
+def sales_fact_as_of(transactions: DataFrame, product_history: DataFrame, store_history: DataFrame) -> DataFrame:
+    """De-duplicated transactions priced and placed as the dimensions were when each loaded."""
+    return priced_as_of(transactions, product_history, store_history).select(*SALES_COLUMNS)
 
 
 def _total(amount: str, scale: int | None) -> Column:
@@ -158,29 +122,27 @@ def payment_preference(sales: DataFrame, scale: int | None = None) -> DataFrame:
     return preferred_payment(daily_payment_totals(sales, scale))
 
 
-def restatement_by_day(current_sales: DataFrame, as_of_sales: DataFrame) -> DataFrame:
-    """Daily regional totals under current and as-of-load pricing, and their difference.
+def restatement_by_day(
+    transactions: DataFrame, current_products: DataFrame, current_stores: DataFrame, product_history: DataFrame, store_history: DataFrame
+) -> DataFrame:
+    """Daily regional totals under current and as-of-load dimensions, and their difference.
 
-    Both sides are aggregated before the join, so the full outer join is over
-    (Date, Region) groups, not sales rows.
+    The transactions are read once: each gets both prices and both regions, and counts in the
+    group of either region, so one aggregate, combined map-side, gives both totals.
     """
-    cur = daily_region_sales(current_sales).select(
-        F.col("Date").alias("_cd"), F.col("Region").alias("_cr"), F.col("TotalSales").alias("current_total")
-    )
-    old = daily_region_sales(as_of_sales).select(
-        F.col("Date").alias("_od"), F.col("Region").alias("_or"), F.col("TotalSales").alias("as_of_total")
+    now = priced(transactions, current_products, current_stores).select(
+        "Date", "ProductID", "StoreID", "Quantity", "Discount", "ingestion_ts",
+        F.col("Region").alias("_region"), F.col("NetSalesAmount").alias("_net"),
     )
-    # Matched groups have null-safe equal keys, so coalescing each key picks the present side.
-    cond = F.col("_cd").eqNullSafe(F.col("_od")) & F.col("_cr").eqNullSafe(F.col("_or"))
-    return cur.join(old, cond, "full").select(
-        F.coalesce("_cd", "_od").alias("Date"),
-        F.coalesce("_cr", "_or").alias("Region"),
-        "current_total",
-        "as_of_total",
-        (F.coalesce(F.col("current_total"), F.lit(0.0)) - F.coalesce(F.col("as_of_total"), F.lit(0.0))).alias(
-            "difference"
-        ),
+    none = F.lit(None).cast("double")
+    sides = F.array(
+        F.struct(F.col("_region").alias("Region"), F.col("_net").alias("now"), none.alias("then")),
+        F.struct(F.col("Region").alias("Region"), none.alias("now"), F.col("NetSalesAmount").alias("then")),
     )
+    each = priced_as_of(now, product_history, store_history).select("Date", F.inline(sides))
+    totals = each.groupBy("Date", "Region").agg(F.sum("now").alias("current_total"), F.sum("then").alias("as_of_total"))
+    difference = F.coalesce("current_total", F.lit(0.0)) - F.coalesce("as_of_total", F.lit(0.0))
+    return totals.withColumn("difference", difference)
 
 
 def customer_reach(sales: DataFrame, relative_sd: float = 0.01) -> DataFrame:

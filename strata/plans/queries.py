@@ -249,7 +249,13 @@ def customers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_restatement_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily regional totals under current vs. as-of-load dimensions, and the difference."""
-    return sales.restatement_by_day(_sales(spark, data_dir), _sales_as_of(spark, data_dir))
+    return sales.restatement_by_day(
+        _dedup_transactions(spark, data_dir),
+        _current_values(spark, data_dir, PRODUCTS),
+        _current_values(spark, data_dir, STORES),
+        _history(spark, data_dir, PRODUCTS),
+        _history(spark, data_dir, STORES),
+    )
 
 
 def approx_distinct_customers_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set to a fresh local one only if unset."""
     base = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="strata-checkpoints-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)

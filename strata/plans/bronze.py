@@ -2,9 +2,10 @@
 
 A run is a handful of Spark jobs, however many files arrived:
 
-1. list the landing root and fetch every file's header line (executors);
-2. route files to entities by name, drop files whose path is already in the entity's
-   raw table (an anti-join), and label each with its delivery batch;
+1. list the landing root, route files to entities by name and label each with its delivery
+   batch;
+2. set files aside that have a load record, one small row per loaded file, so that the cost of
+   a run does not grow with the rows loaded before it, and fetch the header line of the others;
 3. per entity, read each header layout's files in one CSV read, match columns by name,
    attach lineage (path, file name, batch, load time, entity) and append once.
 
@@ -31,9 +32,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.paths import DAY_BATCH, route, snapshot_batch
+from strata.operators.conform import union_all
 from strata.plans.concurrent import run_all
 from strata.session import shared_dir
-from strata.sources.landing import list_landing, read_csv_group, relative_path, root_path_of, with_headers
+from strata.sources.landing import list_landing, path_of, probe_headers, read_csv_group, readable_uri
 from strata.sources.tables import Tables
 from strata.spec import RAW_LINEAGE, RETAIL_ENTITIES, EntitySpec
 
@@ -41,6 +43,10 @@ REPORT_SCHEMA = (
     "file_path string, entity string, snapshot_batch string, status string, row_count long, "
     "ingestion_ts timestamp, error string"
 )
+#: One row per file in a raw table, with the folder of the append that brought it.
+LOAD_RECORDS = "bronze/loaded_files"
+#: Appends to the load records after which they are rewritten as one.
+RECORD_FOLDERS = 64
 LOADED, ALREADY_LOADED, UNMATCHED, EMPTY, FAILED = "loaded", "already_loaded", "unmatched", "empty", "failed"
 
 
@@ -71,31 +77,26 @@ class _File:
     ts: dt.datetime | None = None
 
 
-def _loaded_paths(tables: Tables, specs: Sequence[EntitySpec]) -> DataFrame | None:
-    frames = [
-        tables.read(raw_name(s)).select(F.lit(s.name).alias("entity"), F.col("source_file_path").alias("file_path"))
-        for s in specs
-        if tables.exists(raw_name(s))
-    ]
-    if not frames:
-        return None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.distinct()
+def load_records(tables: Tables, specs: Sequence[EntitySpec]) -> DataFrame | None:
+    """``entity``, ``folder``, ``file_path``, ``ingestion_ts`` and ``row_count`` of every loaded file.
 
-
-def _last_load(tables: Tables, specs: Sequence[EntitySpec]) -> dt.datetime | None:
-    """Latest load time stored in any raw table (one job over all of them)."""
-    frames = [
-        tables.read(raw_name(s)).select("ingestion_ts") for s in specs if tables.exists(raw_name(s))
-    ]
-    if not frames:
-        return None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.agg(F.max("ingestion_ts")).first()[0]
+    The raw tables decide what is loaded; records only save reading them again.  Appends
+    without records, such as those of a run that stopped, are counted and recorded first.
+    """
+    known = set()
+    if tables.exists(LOAD_RECORDS):
+        known = {r.folder for r in tables.read(LOAD_RECORDS).select("folder").distinct().collect()}
+    counted = []
+    for spec in specs:
+        if new := [folder for folder in tables.folders(raw_name(spec)) if folder not in known]:
+            folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+            rows = tables.read(raw_name(spec), new).select(folder.alias("folder"), F.col("source_file_path").alias("file_path"), "ingestion_ts")
+            counted.append(rows.groupBy(F.lit(spec.name).alias("entity"), "folder", "file_path", "ingestion_ts").agg(F.count(F.lit(1)).alias("row_count")))
+    if counted:
+        tables.append(union_all(counted).coalesce(1), LOAD_RECORDS)
+        if len(tables.folders(LOAD_RECORDS)) > RECORD_FOLDERS:
+            tables.publish(tables.read(LOAD_RECORDS).coalesce(1), LOAD_RECORDS)
+    return tables.read(LOAD_RECORDS) if tables.exists(LOAD_RECORDS) else None
 
 
 def _start_time(run_ts: dt.datetime | None, last: dt.datetime | None) -> dt.datetime:
@@ -103,9 +104,8 @@ def _start_time(run_ts: dt.datetime | None, last: dt.datetime | None) -> dt.date
     if start.tzinfo is None:
         start = start.replace(tzinfo=dt.timezone.utc)
     if last is not None:
-        if last.tzinfo is None:
-            last = last.replace(tzinfo=dt.timezone.utc)
-        start = max(start, last + dt.timedelta(microseconds=1))
+        # Spark hands out timestamps without a zone, in the local one.
+        start = max(start, last.astimezone(dt.timezone.utc) + dt.timedelta(microseconds=1))
     return start
 
 
@@ -115,21 +115,22 @@ def plan_files(
     tables: Tables,
     specs: Sequence[EntitySpec] = RETAIL_ENTITIES,
     manifest: DataFrame | None = None,
+    records: DataFrame | None = None,
 ) -> tuple[list[_File], DataFrame]:
     """Routed files this run must load (with headers) and the report rows of all others.
 
     Only the new files reach the driver, since their paths are needed to issue the
     reads.  ``manifest`` (columns as :func:`list_landing` returns) replaces the listing,
-    for callers that already know which files arrived.
+    for callers that already know which files arrived; ``records`` are those of
+    :func:`load_records`, where there are any.
     """
     if manifest is None:
         manifest = list_landing(spark, landing_root)
     routed = manifest.withColumn("entity", route(F.col("file_name"), specs)).withColumn(
         "snapshot_batch", snapshot_batch(F.col("file_path"))
     )
-    loaded = _loaded_paths(tables, specs)
-    if loaded is not None:
-        marks = loaded.select("entity", "file_path", F.lit(True).alias("_loaded"))
+    if records is not None:
+        marks = records.select("entity", "file_path", F.lit(True).alias("_loaded")).distinct()
         routed = routed.join(marks, ["entity", "file_path"], "left")
     else:
         routed = routed.withColumn("_loaded", F.lit(None).cast("boolean"))
@@ -137,19 +138,20 @@ def plan_files(
     # this snapshot, taken before any append of the run.
     shared_dir(spark)
     routed = routed.checkpoint(eager=True)
-    new = with_headers(routed.where(F.col("entity").isNotNull() & F.col("_loaded").isNull()).drop("_loaded", "entity", "snapshot_batch"))
-    new = new.join(routed.select("file_path", "entity", "snapshot_batch"), "file_path")
-    files: list[_File] = []
-    for r in new.select("file_path", "file_name", "uri", "entity", "snapshot_batch", "header_line", "has_data", "header_error").collect():
-        f = _File(r.file_path, r.file_name, r.uri, r.entity, r.snapshot_batch, r.header_line, bool(r.has_data), r.header_error)
+    files = _with_headers(spark, routed.where(F.col("entity").isNotNull() & F.col("_loaded").isNull()))
+    for f in files:
         if f.error is not None:
             f.status = FAILED
         elif not f.has_data:
             f.status = EMPTY
-        files.append(f)
     return files, _settled(routed)
 
 
+def _with_headers(spark: SparkSession, routed: DataFrame) -> list[_File]:
+    rows = routed.select("file_path", "file_name", "uri", "entity", "snapshot_batch").collect()
+    return [_File(*row, *header) for row, header in zip(rows, probe_headers(spark, [r.uri for r in rows]))]
+
+
 def _settled(routed: DataFrame) -> DataFrame:
     """Report rows of files this run will not load (unmatched or already loaded).
 
@@ -170,31 +172,28 @@ def _settled(routed: DataFrame) -> DataFrame:
     return rows
 
 
-def _read_files(spark: SparkSession, files: list[_File], root_path: str, options) -> DataFrame:
-    """One DataFrame for files of one entity: one CSV read per header layout, matched by name.
+def _entity_frame(spark: SparkSession, files: list[_File], options) -> DataFrame:
+    """An entity's new files as raw rows: business columns, then the five lineage columns.
 
-    Layouts are taken in the natural order of their first delivery, so the earliest
-    layout's column order leads.  Adds ``_rel``, each row's root-relative file path.
+    There is one CSV read per header layout, and columns are matched by name.  Layouts are taken in
+    the natural order of their first delivery, so the earliest layout's column order leads.
     """
-    by_header: dict[str, list[_File]] = defaultdict(list)
+    by_header: dict[str, list[str]] = defaultdict(list)
+    sources = []
     for f in sorted(files, key=lambda f: (natural_batch_key(f.batch), f.file_path)):
-        by_header[f.header].append(f)
-    frames = [read_csv_group(spark, [f.uri for f in group], header, options) for header, group in by_header.items()]
+        uri = readable_uri(spark, f.uri)
+        by_header[f.header].append(uri)
+        sources.append((path_of(uri), f.file_path, f.file_name, f.batch, f.ts, f.entity))
+    frames = [read_csv_group(spark, uris, header, options) for header, uris in by_header.items()]
     data = frames[0]
     for f in frames[1:]:
         data = data.unionByName(f, allowMissingColumns=True)
-    return data.withColumn("_rel", relative_path(F.col("_source_uri"), root_path)).drop("_source_uri")
-
-
-def _entity_frame(spark: SparkSession, files: list[_File], root_path: str, options) -> DataFrame:
-    """An entity's new files as raw rows: business columns, then the five lineage columns."""
-    data = _read_files(spark, files, root_path, options)
     lineage = spark.createDataFrame(
-        [(f.file_path, f.file_name, f.batch, f.ts, f.entity) for f in files],
-        "source_file_path string, source_file_name string, snapshot_batch string, ingestion_ts timestamp, entity_name string",
+        sources,
+        "_source string, source_file_path string, source_file_name string, snapshot_batch string, ingestion_ts timestamp, entity_name string",
     )
-    business = [c for c in data.columns if c != "_rel"]
-    joined = data.join(lineage, data["_rel"] == lineage["source_file_path"], "inner")
+    business = [c for c in data.columns if c != "_path"]
+    joined = data.join(lineage, data["_path"] == lineage["_source"], "inner")
     return joined.select(*[data[f"`{c}`"] for c in business], *[lineage[c] for c in RAW_LINEAGE])
 
 
@@ -207,21 +206,14 @@ def read_landing(
     Columns: the union of the header names of files with data lines (all strings, null
     where a file lacks the column) and ``source_file_path``.  Header-only files give no rows.
     """
-    manifest = list_landing(spark, landing_root)
-    routed = manifest.withColumn("entity", route(F.col("file_name"), specs)).where(F.col("entity") == spec.name)
-    routed = routed.withColumn("snapshot_batch", snapshot_batch(F.col("file_path")))
-    files = [
-        _File(r.file_path, r.file_name, r.uri, spec.name, r.snapshot_batch, r.header_line, bool(r.has_data), r.header_error)
-        for r in with_headers(routed.drop("entity", "snapshot_batch")).join(
-            routed.select("file_path", "snapshot_batch"), "file_path"
-        ).collect()
-    ]
+    routed = list_landing(spark, landing_root).withColumns(
+        {"entity": route(F.col("file_name"), specs), "snapshot_batch": snapshot_batch(F.col("file_path"))}
+    )
+    files = _with_headers(spark, routed.where(F.col("entity") == spec.name))
     readable = [f for f in files if f.error is None and f.has_data]
     if not readable:
         return spark.createDataFrame([], "source_file_path string")
-    return _read_files(spark, readable, root_path_of(spark, landing_root), csv_options).withColumnRenamed(
-        "_rel", "source_file_path"
-    )
+    return _entity_frame(spark, readable, csv_options).drop(*(c for c in RAW_LINEAGE if c != "source_file_path"))
 
 
 def ingest(
@@ -251,12 +243,12 @@ def ingest(
     Entities are appended concurrently (each to its own table) unless ``concurrent`` is
     false, which appends them one after another in routing order.
     """
-    files, settled = plan_files(spark, landing_root, tables, specs, manifest)
+    records = load_records(tables, specs)
+    files, settled = plan_files(spark, landing_root, tables, specs, manifest, records)
     todo = sorted((f for f in files if f.status is None), key=lambda f: (natural_batch_key(f.batch), f.file_path))
-    start = _start_time(run_ts, _last_load(tables, specs) if todo else None)
+    start = _start_time(run_ts, records.agg(F.max("ingestion_ts")).first()[0] if todo and records is not None else None)
     for rank, f in enumerate(todo):
         f.ts = start + dt.timedelta(microseconds=rank)
-    root_path = root_path_of(spark, landing_root)
     by_entity: dict[str, list[_File]] = defaultdict(list)
     for f in todo:
         by_entity[f.entity].append(f)
@@ -265,7 +257,7 @@ def ingest(
             pending = by_entity.get(spec.name, [])
             step = files_per_append or max(len(pending), 1)
             for i in range(0, len(pending), step):
-                _append_isolating_failures(spark, tables, spec, pending[i : i + step], root_path, csv_options, on_commit)
+                _append_isolating_failures(spark, tables, spec, pending[i : i + step], csv_options, on_commit)
 
         return run
 
@@ -283,19 +275,19 @@ def ingest(
     return report
 
 
-def _append_isolating_failures(spark, tables, spec, files, root_path, options, on_commit) -> None:
+def _append_isolating_failures(spark, tables, spec, files, options, on_commit) -> None:
     if not files:
         return
     try:
-        tables.append(_entity_frame(spark, files, root_path, options), raw_name(spec))
+        tables.append(_entity_frame(spark, files, options), raw_name(spec))
     except Exception as exc:
         if len(files) == 1:
             files[0].status = FAILED
             files[0].error = f"{type(exc).__name__}: {exc}"
             return
         mid = len(files) // 2
-        _append_isolating_failures(spark, tables, spec, files[:mid], root_path, options, on_commit)
-        _append_isolating_failures(spark, tables, spec, files[mid:], root_path, options, on_commit)
+        _append_isolating_failures(spark, tables, spec, files[:mid], options, on_commit)
+        _append_isolating_failures(spark, tables, spec, files[mid:], options, on_commit)
         return
     for f in files:
         f.status = LOADED
@@ -304,26 +296,14 @@ def _append_isolating_failures(spark, tables, spec, files, root_path, options, o
 
 
 def _count_loaded_rows(tables: Tables, specs, loaded: list[_File]) -> None:
-    """Rows per file written by this run, read back from the raw tables' new rows only.
-
-    The load-time filter is pushed into the Parquet scan, so older files are skipped by
-    their statistics; all entities are counted in one job.
-    """
+    """Rows per file written by this run, from the load records of its appends."""
     if not loaded:
         return
-    lo = min(f.ts for f in loaded)
-    hi = max(f.ts for f in loaded)
-    frames = [
-        tables.read(raw_name(spec))
-        .where((F.col("ingestion_ts") >= F.lit(lo)) & (F.col("ingestion_ts") <= F.lit(hi)))
-        .select(F.lit(spec.name).alias("entity"), "source_file_path")
-        for spec in specs
-        if any(f.entity == spec.name for f in loaded)
-    ]
-    rows = frames[0]
-    for f in frames[1:]:
-        rows = rows.unionByName(f)
-    counts = {(r[0], r[1]): r[2] for r in rows.groupBy("entity", "source_file_path").count().collect()}
+    first = min(f.ts for f in loaded)
+    records = load_records(tables, specs)
+    counts = {} if records is None else {
+        (r.entity, r.file_path): r.row_count for r in records.where(F.col("ingestion_ts") >= F.lit(first)).collect()
+    }
     for f in loaded:
         f.rows = counts.get((f.entity, f.file_path), 0)
         if f.rows == 0:

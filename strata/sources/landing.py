@@ -1,9 +1,9 @@
 """The landing zone: listing delivered files, fetching their headers, reading CSV by header.
 
-Listing and header fetches run on the executors: the driver lists only the top level
-of the landing root, each folder below it is listed by one task, and each file's first
-line is read by the task that holds it.  Paths are reported relative to the root, with
-a leading ``/``, exactly as written (not URL-encoded).
+Everything goes through Hadoop's FileSystem API, so any store that Spark can read works the
+same: local disk, HDFS or object stores.  Listing and header probes are small requests, sent
+side by side from the driver; file contents are read by the executors only.  Paths are
+reported relative to the root, with a leading ``/``, exactly as written (not URL-encoded).
 
 CSV files are read with Spark's CSV source and its default dialect (``header`` on,
 every value a string): empty fields become null, short rows are padded with nulls,
@@ -15,158 +15,126 @@ once; columns are then matched by name across groups.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.shipping import ship
+from strata.session import fresh_dir
 
 MANIFEST_SCHEMA = "file_path string, file_name string, size_bytes long, modified_ts timestamp, uri string"
-HEADER_SCHEMA = MANIFEST_SCHEMA + ", header_line string, has_data boolean, header_error string"
 # Characters that Spark's path globbing would interpret; escaped so a listed file is read as itself.
 GLOB_CHARACTERS = "\\[]{}*?"
+#: Names that Spark's file sources pass over.
+HIDDEN = r"^\.|^_[^=]*$|\._COPYING_$"
+#: Requests to the file system at the same time.
+REQUESTS = 32
 _HEADER_PROBE_BYTES = 1 << 16
+_URI = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?(/.*)$"
 
 
-_URI = re.compile(r"^([A-Za-z][A-Za-z0-9+.-]+:)(//[^/]*)?(/.*)$")
+def path_of(uri: str) -> str:
+    """The path of a plain (not percent-encoded) URI, without scheme, bucket, container or host."""
+    found = re.match(_URI, uri, re.DOTALL)
+    return found[1] if found else uri
 
 
-def _split_uri(uri: str) -> tuple[str, str]:
-    """(scheme and authority prefix, absolute path) of a plain (not percent-encoded) path string."""
-    m = _URI.match(uri)
-    if not m:
-        return "file:", uri
-    return m.group(1) + (m.group(2) or ""), m.group(3)
+def decoded_path(uri: Column) -> Column:
+    """``path_of`` for a percent-encoded URI column such as ``_metadata.file_path``."""
+    return F.url_decode(F.replace(F.regexp_extract(uri, "(?s)" + _URI, 1), F.lit("+"), F.lit("%2B")))
 
 
-def _arrow_fs(prefix: str, path: str):
-    import pyarrow.fs as pafs
+def _open(spark: SparkSession, uri: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
-    if prefix == "file:":
-        return pafs.LocalFileSystem(), path
-    fs, _ = pafs.FileSystem.from_uri(prefix + "/")
-    return fs, path.lstrip("/") if prefix.startswith(("s3", "gs", "abfs")) else path
 
-
-def _list_tree(rows: Iterator[pd.DataFrame], root_path: str, prefix: str) -> Iterator[pd.DataFrame]:
-    """Executor side: list every file below each given folder."""
-    import pyarrow.fs as pafs
-
-    for batch in rows:
-        out = []
-        for folder in batch["folder"]:
-            fs, p = _arrow_fs(prefix, folder)
-            for info in fs.get_file_info(pafs.FileSelector(p, recursive=True, allow_not_found=True)):
-                if info.type != pafs.FileType.File:
-                    continue
-                full = info.path if info.path.startswith("/") else "/" + info.path
-                out.append(_file_row(full, info.size, info.mtime, root_path, prefix))
-        yield pd.DataFrame(out, columns=["file_path", "file_name", "size_bytes", "modified_ts", "uri"])
-
-
-def _file_row(full_path: str, size, mtime, root_path: str, prefix: str) -> tuple:
-    rel = full_path[len(root_path):] if full_path.startswith(root_path) else full_path
-    if not rel.startswith("/"):
-        rel = "/" + rel
-    ts = None
-    if mtime is not None:
-        stamp = pd.Timestamp(mtime)
-        ts = (stamp.tz_localize("UTC") if stamp.tzinfo is None else stamp).to_pydatetime()
-    return (rel, rel.rsplit("/", 1)[-1], int(size or 0), ts, prefix + full_path)
-
-
-# Folder levels the driver may descend to find enough folders to list in parallel.
-MAX_FRONTIER_DEPTH = 4
+def root_uri(spark: SparkSession, root: str) -> str:
+    """``root`` in full, with scheme and authority and without a slash at the end."""
+    fs, path = _open(spark, root)
+    return fs.makeQualified(path).toString().rstrip("/")
 
 
 def list_landing(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root`` at any depth, hidden and zero-byte files included.
 
     Columns: file_path (relative to root, leading ``/``), file_name, size_bytes,
-    modified_ts and uri (where to read it).  Directories give no rows.  The driver
-    descends a few folder levels until there are at least as many folders as cores (or
-    none left); each of those folders is then listed recursively by its own task.
+    modified_ts and uri (where to read it).  Directories give no rows.
     """
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    prefix, root_path = _split_uri(fs.makeQualified(hpath).toString())
-    root_path = root_path.rstrip("/")
-    cores = spark.sparkContext.defaultParallelism
-    top_files, frontier = [], [hpath]
-    for _ in range(MAX_FRONTIER_DEPTH):
-        if not frontier or len(frontier) >= cores:
-            break
-        deeper = []
-        for folder in frontier:
-            for status in fs.listStatus(folder):
-                if status.isDirectory():
-                    deeper.append(status.getPath())
-                else:
-                    p = status.getPath().toUri().getPath()
-                    mtime = pd.Timestamp(status.getModificationTime(), unit="ms")
-                    top_files.append(_file_row(p, status.getLen(), mtime, root_path, prefix))
-        frontier = deeper
-    folders = [(f.toUri().getPath(),) for f in frontier]
-    listed = spark.createDataFrame(top_files, MANIFEST_SCHEMA)
-    ship("strata")
-    if folders:
-        tree = spark.createDataFrame(folders, "folder string").repartition(len(folders)).mapInPandas(
-            lambda it: _list_tree(it, root_path, prefix), MANIFEST_SCHEMA
-        )
-        listed = listed.unionByName(tree)
-    return listed
-
-
-def _first_lines(uri: str) -> tuple[str | None, bool]:
+    fs, _ = _open(spark, root)
+    base = root_uri(spark, root)
+
+    def entries(folder: str) -> tuple[list[tuple], list[str]]:
+        files, folders = [], []
+        for status in fs.listStatus(spark._jvm.org.apache.hadoop.fs.Path(folder)):
+            uri = status.getPath().toString()
+            if status.isDirectory():
+                folders.append(uri)
+            else:
+                changed = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
+                files.append((uri[len(base) :], uri.rsplit("/", 1)[-1], status.getLen(), changed, uri))
+        return files, folders
+
+    rows, level = [], [base or root]
+    with ThreadPoolExecutor(REQUESTS) as pool:
+        while level:
+            found = list(pool.map(entries, level))
+            rows += [row for files, _ in found for row in files]
+            level = [folder for _, folders in found for folder in folders]
+    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
+
+
+def first_lines(spark: SparkSession, uri: str) -> tuple[str | None, bool]:
     """Header line and whether a data line follows, as Spark's CSV reader sees the file.
 
     Blank lines are skipped, a byte-order mark is dropped and ``.gz`` is decompressed.
     Reads only as far as the second non-blank line.
     """
-    prefix, path = _split_uri(uri)
-    fs, p = _arrow_fs(prefix, path)
-    compression = "gzip" if path.lower().endswith(".gz") else None
-    with fs.open_input_stream(p, compression=compression) as f:
+    fs, path = _open(spark, uri)
+    stream = fs.open(path)
+    try:
+        if uri.lower().endswith(".gz") and fs.getFileStatus(path).getLen():
+            stream = spark._jvm.java.util.zip.GZIPInputStream(stream)
         data = b""
         while True:
-            chunk = f.read(_HEADER_PROBE_BYTES)
+            chunk = bytes(stream.readNBytes(_HEADER_PROBE_BYTES))
             data += chunk
-            text = data.decode("utf-8", errors="replace")
-            if text.startswith("\ufeff"):
-                text = text[1:]
-            lines = re.split(r"\r\n|\n|\r", text)
-            complete = lines if not chunk else lines[:-1]
-            found = [line for line in complete if line.strip()]
+            lines = re.split(r"\r\n|\n|\r", data.decode("utf-8", errors="replace").removeprefix("\ufeff"))
+            found = [line for line in (lines[:-1] if chunk else lines) if line.strip()]
             if len(found) >= 2:
                 return found[0], True
             if not chunk:
                 return (found[0] if found else None), False
+    finally:
+        stream.close()
 
 
-def _fetch_headers(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in rows:
-        headers, has_data, errors = [], [], []
-        for uri, size in zip(batch["uri"], batch["size_bytes"]):
-            header, data, error = None, False, None
-            if size:
-                try:
-                    header, data = _first_lines(uri)
-                except Exception as exc:
-                    error = f"{type(exc).__name__}: {exc}"
-            headers.append(header)
-            has_data.append(data)
-            errors.append(error)
-        yield batch.assign(header_line=headers, has_data=has_data, header_error=errors)
+def probe_headers(spark: SparkSession, uris: Iterable[str]) -> list[tuple[str | None, bool, str | None]]:
+    """``first_lines`` of every file, and the error's text for one that cannot be read."""
 
+    def probe(uri: str) -> tuple[str | None, bool, str | None]:
+        try:
+            return (*first_lines(spark, uri), None)
+        except Exception as exc:
+            return None, False, f"{type(exc).__name__}: {exc}"
 
-def with_headers(manifest: DataFrame) -> DataFrame:
-    """Adds each file's header line (null for an empty file) and any error reading it."""
-    ship("strata")
-    return manifest.mapInPandas(_fetch_headers, HEADER_SCHEMA)
+    with ThreadPoolExecutor(REQUESTS) as pool:
+        return list(pool.map(probe, uris))
+
+
+def readable_uri(spark: SparkSession, uri: str) -> str:
+    """``uri``, or that of a copy with another name if Spark would pass over the file."""
+    name = uri.rsplit("/", 1)[-1]
+    if not re.search(HIDDEN, name):
+        return uri
+    fs, path = _open(spark, uri)
+    copy = f"{root_uri(spark, fresh_dir(spark, 'hidden-file'))}/file-{name.removesuffix('._COPYING_')}"
+    target_fs, target = _open(spark, copy)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, path, target_fs, target, False, spark._jsc.hadoopConfiguration())
+    return copy
 
 
 def escape_glob(uri: str) -> str:
@@ -180,7 +148,7 @@ def header_names_are_plain(header: str) -> bool:
 
 
 def read_csv_group(spark: SparkSession, uris: list[str], header: str | None = None, options=None) -> DataFrame:
-    """Read files that share one header line as all-string columns, plus ``_source_uri``.
+    """Read files that share one header line as all-string columns, plus ``_path`` (see ``path_of``).
 
     ``enforceSchema`` is switched off for plain headers, so a file whose header differs
     from the group's raises instead of having its values silently bound by position.
@@ -191,17 +159,4 @@ def read_csv_group(spark: SparkSession, uris: list[str], header: str | None = No
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     df = reader.csv([escape_glob(u) for u in uris])
-    return df.select("*", F.col("_metadata.file_path").alias("_source_uri"))
-
-
-def relative_path(uri_col, root_path: str):
-    """Root-relative, decoded path of a URI column such as ``_metadata.file_path``."""
-    path = F.regexp_extract(uri_col, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(/.*)$", 2)
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.substring(decoded, len(root_path) + 1, 1 << 30)
-
-
-def root_path_of(spark: SparkSession, root: str) -> str:
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return _split_uri(fs.makeQualified(hpath).toString())[1].rstrip("/")
+    return df.select("*", decoded_path(F.col("_metadata.file_path")).alias("_path"))

@@ -45,14 +45,19 @@ class Tables:
     def exists(self, name: str) -> bool:
         return bool(self._versions(name))
 
-    def read(self, name: str) -> DataFrame:
-        """The complete rows of the current version."""
+    def folders(self, name: str) -> list[str]:
+        """Names of the complete folders that make up the current version."""
+        versions = self._versions(name)
+        return sorted(versions[max(versions)]) if versions else []
+
+    def read(self, name: str, folders: list[str] | None = None) -> DataFrame:
+        """The complete rows of the current version, or those of some of its ``folders``."""
         versions = self._versions(name)
         if not versions:
             raise FileNotFoundError(f"table {name} has no complete version under {self.location(name)}")
         current = max(versions)
-        folders = [f"{self.location(name)}/{current}/{folder}" for folder in sorted(versions[current])]
-        return self.spark.read.option("mergeSchema", str(len(folders) > 1).lower()).parquet(*folders)
+        paths = [f"{self.location(name)}/{current}/{folder}" for folder in folders or sorted(versions[current])]
+        return self.spark.read.option("mergeSchema", str(len(paths) > 1).lower()).parquet(*paths)
 
     def append(self, df: DataFrame, name: str) -> None:
         """Add rows, all or none; new columns widen the table."""

@@ -18,10 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.operators.conform import conform
 from strata.operators.incremental import merge_latest
 from strata.operators.ranking import latest
-from strata.operators.sales import preferred_payment, sales_fact
-from strata.plans.bronze import ingest
+from strata.operators.sales import preferred_payment, priced
+from strata.plans.bronze import EMPTY, FAILED, ingest
 from strata.plans.silver import fold_history, fold_transactions
-from strata.sources.landing import MANIFEST_SCHEMA, root_path_of
+from strata.sources.landing import HIDDEN, list_landing, path_of, root_uri
 from strata.sources.tables import Tables
 from strata.spec import RETAIL_ENTITIES, TRANSACTIONS, EntitySpec
 
@@ -95,32 +95,37 @@ def stream_sales_totals(
 ) -> StreamingQuery:
     """Keep sales totals per ``group_by`` up to date as raw transaction rows stream in.
 
-    Each micro-batch finds, for the IDs it carries, the stored latest row and the new
-    latest row.  Where the winner changes, the old row's contribution is subtracted and
-    the new one's added, so a re-sent transaction replaces its earlier contribution and
-    a late sale updates its own day.  The totals table keeps row count, sum and count
-    of non-null amounts per group, so a group whose amounts are all null reads as null.
+    A row is priced and placed when it arrives, and the latest row of each ID is kept with its
+    amount and region.  Where a micro-batch changes the latest row of an ID, what the old row had
+    added is subtracted and the new one's amount added, so a re-sent transaction replaces its
+    earlier contribution, also after a price or region has changed, and a late sale updates its
+    own day.  The totals table keeps row count, sum and count of non-null amounts per group, so a
+    group whose amounts are all null reads as null.
     Totals are published before the latest-row table is updated, in a version that names the
     stream and micro-batch it was made from, so one replayed after a failure is counted once.
     """
     key = TRANSACTIONS.key
     state_name = f"{name}__latest"
     group_by = list(group_by)
+    tie_break = TRANSACTIONS.attributes + ("source_file_path",)
 
     def fold(batch: DataFrame, epoch: int) -> None:
-        incoming = latest(conform(batch, TRANSACTIONS), [key], "ingestion_ts", TRANSACTIONS.attributes + ("source_file_path",))
+        incoming = latest(conform(batch, TRANSACTIONS), [key], "ingestion_ts", tie_break)
+        incoming = priced(incoming, current_products, current_stores)
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         applied = f"{query}-{epoch}"
         if not tables.has_tag(name, applied):
             _apply_deltas(incoming, applied)
-        fold_transactions(tables, state_name, incoming)
+        if tables.exists(state_name):
+            incoming = merge_latest(tables.read(state_name), incoming, key, tie_break=tie_break)
+        tables.publish(incoming, state_name)
 
     def _apply_deltas(incoming: DataFrame, applied: str) -> None:
         if tables.exists(state_name):
             stored = tables.read(state_name)
             keys = incoming.select(F.col(key).alias("__k")).distinct()
             old = stored.join(keys, stored[key].eqNullSafe(F.col("__k")), "left_semi")
-            new = merge_latest(old, incoming, key, tie_break=TRANSACTIONS.attributes + ("source_file_path",))
+            new = merge_latest(old, incoming, key, tie_break=tie_break)
             old_rows, new_rows = old, new
         else:
             old_rows, new_rows = None, incoming
@@ -156,10 +161,8 @@ def stream_sales_totals(
             )
         tables.publish(merged.where(F.col(ROWS) != 0), name, tag=applied)
 
-    def _contribution(txn: DataFrame, sign: int) -> DataFrame:
-        return sales_fact(txn, current_products, current_stores).select(
-            *group_by, "NetSalesAmount", F.lit(sign).alias("__sign")
-        )
+    def _contribution(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(*group_by, "NetSalesAmount", F.lit(sign).alias("__sign"))
 
     return _start(rows, checkpoint, fold, trigger)
 
@@ -194,32 +197,46 @@ def stream_landing(
     """Ingest landing files as they arrive, each once, with the bronze rules.
 
     The stream lists new files; each micro-batch hands them to :func:`ingest`, which
-    skips paths already in their raw table, so a replayed micro-batch loads nothing
-    twice.  Per-file outcomes are appended to the appended table ``report_table``.
+    skips files that are loaded already, so a replayed micro-batch loads nothing
+    twice.  Per-file outcomes are appended to the appended table ``report_table``.  A stream
+    names a file only once, and never one that Spark hides (``_`` or ``.`` first), so such
+    files, and those that failed or were empty before, are tried again whenever this is called.
     """
-    root_path = root_path_of(spark, landing_root)
+    _ingest_leftovers(spark, landing_root, tables, specs, report_table)
+    base = root_uri(spark, landing_root)
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(landing_root).select("path", "length", "modificationTime")
 
     def fold(batch: DataFrame, epoch: int) -> None:
-        path = F.regexp_extract("path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(/.*)$", 2)
-        rel = F.substring(path, len(root_path) + 1, 1 << 30)
+        path = F.regexp_extract("path", r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?(/.*)$", 1)
+        rel = F.substring(path, len(path_of(base)) + 1, 1 << 30)
         manifest = batch.select(
             rel.alias("file_path"),
             F.substring_index(rel, "/", -1).alias("file_name"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("modified_ts"),
-            F.col("path").alias("uri"),
+            F.concat(F.lit(base), rel).alias("uri"),
         )
         ingest(spark, landing_root, tables, specs, manifest=manifest, report_table=report_table)
 
     return _start(files, checkpoint, fold, trigger)
 
 
+def _ingest_leftovers(spark: SparkSession, landing_root: str, tables: Tables, specs: Sequence[EntitySpec], report_table: str) -> None:
+    listed = list_landing(spark, landing_root)
+    again = F.col("file_name").rlike(HIDDEN)
+    if tables.exists(report_table):
+        missed = tables.read(report_table).where(F.col("status").isin(FAILED, EMPTY)).select("file_path", F.lit(True).alias("_missed"))
+        listed = listed.join(missed.distinct(), "file_path", "left")
+        again = again | F.coalesce("_missed", F.lit(False))
+    leftovers = listed.where(again).drop("_missed")
+    if not leftovers.isEmpty():
+        ingest(spark, landing_root, tables, specs, manifest=leftovers, report_table=report_table)
+
+
 __all__ = [
-    "MANIFEST_SCHEMA",
     "stream_history",
     "stream_landing",
     "stream_latest_transactions",

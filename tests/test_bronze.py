@@ -9,9 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans.bronze import ingest, raw_name, read_landing
+from strata.plans.bronze import LOAD_RECORDS, ingest, load_records, raw_name, read_landing
 from strata.session import fresh_dir
-from strata.sources.landing import list_landing
+from strata.sources.landing import list_landing, path_of
 from strata.sources.tables import Tables
 from strata.spec import CUSTOMERS, STORES
 
@@ -40,6 +40,7 @@ def landing():
     _write(root, "/lake/landing/day_2/.manifest.json", "{}\n")
     _write(root, "/lake/landing/day_2/employee_master.csv", "EmployeeID\nE1\n")
     _write(root, "/lake/landing/day_3/stores_broken.csv.gz", b"not gzip at all")
+    _write(root, "/lake/landing/day_3/_stores_late.csv", "StoreID,StoreName,City,Region\nS6,Six,Cork,South\n")
     _write(root, "/lake/landing/store_fix.csv", "StoreID,StoreName,City,Region\nS1,One,Oslo,West \n")
     return str(root)
 
@@ -56,12 +57,13 @@ def test_ingest_binds_by_header_and_reports_every_file(spark, landing):
     assert status["stores_a.csv"] == "loaded" and status["Stores[1].csv"] == "loaded"
     assert status["stores_header_only.csv"] == "empty" and status["_SUCCESS"] == "unmatched"
     assert status["employee_master.csv"] == "unmatched" and status["stores_broken.csv.gz"] == "failed"
+    assert status["_stores_late.csv"] == "loaded" and report["/lake/landing/day_3/_stores_late.csv"].row_count == 1
     assert status["stores_%25.csv.gz"] == "loaded" and status["stores1.csv"] == "loaded"
     raw = tables.read(raw_name(STORES))
     got = {r.StoreID: (r.Region, r.Manager, r.snapshot_batch, r.source_file_name) for r in raw.collect()}
     assert got["S3"] == ("East", "Three" and "Ann", "day_2", "Stores[1].csv")
     assert got["S2"][0] is None and got["S1"][1] is None
-    assert got["S5"][2] == "day_10"
+    assert got["S5"][2] == "day_10" and got["S6"][2:] == ("day_3", "_stores_late.csv")
     loads = {r.source_file_path: r.ingestion_ts for r in raw.select("source_file_path", "ingestion_ts").distinct().collect()}
     day2 = [t for p, t in loads.items() if "/day_2/" in p]
     day10 = [t for p, t in loads.items() if "/day_10/" in p]
@@ -103,3 +105,23 @@ def test_duplicate_and_blank_header_names_load_with_spark_names(spark):
     assert [r.status for r in report] == ["loaded"]
     row = tables.read(raw_name(STORES)).first()
     assert (row.StoreID, row.City1, row.City2, row._c3) == ("S1", "Oslo, East", "Old", "x")
+
+
+def test_paths_leave_out_buckets_and_containers():
+    assert path_of("s3a://bucket/lake/a b.csv") == "/lake/a b.csv"
+    assert path_of("abfss://box@account.dfs.core.windows.net/lake/x.csv") == "/lake/x.csv"
+    assert path_of("file:/lake/x.csv") == path_of("file:///lake/x.csv") == path_of("/lake/x.csv") == "/lake/x.csv"
+
+
+def test_an_append_without_records_is_recorded_by_the_next_run(spark, landing):
+    tables = Tables(spark, fresh_dir(spark, "test-bronze"))
+
+    def stop(entity, paths):
+        raise InterruptedError(entity)
+
+    with pytest.raises(InterruptedError):
+        ingest(spark, landing, tables, on_commit=stop)
+    assert not tables.exists(LOAD_RECORDS)
+    assert "loaded" not in {r.status for r in ingest(spark, landing, tables).collect()}
+    records = load_records(tables, [STORES]).collect()
+    assert sum(r.row_count for r in records) == tables.read(raw_name(STORES)).count() == 7

@@ -1,6 +1,9 @@
 """Streaming jobs on made-up transaction rows, staged as Parquet files per load."""
 
 import datetime as dt
+import gzip
+import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -58,3 +61,30 @@ def test_a_second_stream_adds_to_the_same_totals(spark):
         checkpoint = fresh_dir(spark, "test-two-streams-ck")
         jobs.stream_sales_totals(source, tables, "totals", ["Date"], products, stores, checkpoint).awaitTermination()
     assert tables.read("totals").first()["__sum"] == 20.0
+
+
+def test_a_changed_price_does_not_distort_totals(spark):
+    tables = Tables(spark, fresh_dir(spark, "test-price"))
+    folder, checkpoint = fresh_dir(spark, "test-price-src"), fresh_dir(spark, "test-price-ck")
+    stores = spark.createDataFrame([("S1", "West")], "StoreID string, Region string")
+    for day, price, quantity in ((2, 10.0, "1"), (3, 15.0, "2")):
+        _load(spark, folder, [("T1", "2026-03-01", "C", "P1", "S1", quantity, None, "Card")], day)
+        source = spark.readStream.schema(spark.read.parquet(folder).schema).parquet(folder)
+        products = spark.createDataFrame([("P1", price)], "ProductID string, UnitPrice double")
+        jobs.stream_sales_totals(source, tables, "totals", ["Date"], products, stores, checkpoint).awaitTermination()
+    assert tables.read("totals").first()["__sum"] == 30.0
+
+
+def test_a_repaired_file_is_loaded_by_the_restarted_stream(spark):
+    root = Path(tempfile.mkdtemp(prefix="strata-landing-"))
+    folder = root / "lake/landing/day_1"
+    folder.mkdir(parents=True)
+    (folder / "stores_a.csv.gz").write_bytes(b"made up: not gzip at all")
+    (folder / "_stores_b.csv").write_text("StoreID,Region\nS2,West\n")
+    tables = Tables(spark, fresh_dir(spark, "test-landing-stream"))
+    checkpoint = fresh_dir(spark, "test-landing-stream-ck")
+    jobs.stream_landing(spark, str(root), tables, checkpoint).awaitTermination()
+    assert [r.StoreID for r in tables.read("bronze/stores_raw").collect()] == ["S2"]
+    (folder / "stores_a.csv.gz").write_bytes(gzip.compress(b"StoreID,Region\nS1,East\n"))
+    jobs.stream_landing(spark, str(root), tables, checkpoint).awaitTermination()
+    assert sorted(r.StoreID for r in tables.read("bronze/stores_raw").collect()) == ["S1", "S2"]

@@ -199,20 +199,23 @@ def _entity_frame(spark: SparkSession, files: list[_File], options) -> DataFrame
 
 def read_landing(
     spark: SparkSession, landing_root: str, spec: EntitySpec, specs: Sequence[EntitySpec] = RETAIL_ENTITIES,
-    csv_options: dict | None = None,
+    csv_options: dict | None = None, manifest: DataFrame | None = None, skip_unreadable: bool = True,
 ) -> DataFrame:
     """All landing files routed to ``spec`` in one DataFrame, columns bound by each file's header.
 
     Columns: the union of the header names of files with data lines (all strings, null
     where a file lacks the column) and ``source_file_path``.  Header-only files give no rows.
+    ``manifest`` replaces the listing, as in :func:`plan_files`.  A file that cannot be read is left
+    out, or raises an error unless ``skip_unreadable``.
     """
-    routed = list_landing(spark, landing_root).withColumns(
-        {"entity": route(F.col("file_name"), specs), "snapshot_batch": snapshot_batch(F.col("file_path"))}
-    )
+    listed = list_landing(spark, landing_root) if manifest is None else manifest
+    routed = listed.withColumns({"entity": route(F.col("file_name"), specs), "snapshot_batch": snapshot_batch(F.col("file_path"))})
     files = _with_headers(spark, routed.where(F.col("entity") == spec.name))
+    if not skip_unreadable and (failed := [f"{f.file_path}: {f.error}" for f in files if f.error is not None]):
+        raise OSError("cannot read " + "; ".join(failed))
     readable = [f for f in files if f.error is None and f.has_data]
     if not readable:
-        return spark.createDataFrame([], "source_file_path string")
+        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in (*spec.column_names, "source_file_path")))
     return _entity_frame(spark, readable, csv_options).drop(*(c for c in RAW_LINEAGE if c != "source_file_path"))
 
 

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.functions.paths import file_name, snapshot_batch
 from strata.operators.conform import conform
 from strata.operators.incremental import merge_latest
 from strata.operators.ranking import latest
 from strata.operators.sales import preferred_payment, priced
-from strata.plans.bronze import EMPTY, FAILED, ingest
+from strata.plans.bronze import EMPTY, FAILED, ingest, read_landing
 from strata.plans.silver import fold_history, fold_transactions
 from strata.sources.landing import HIDDEN, list_landing, path_of, root_uri
 from strata.sources.tables import Tables
@@ -184,6 +185,54 @@ def totals_as_payment_preference(totals: DataFrame) -> DataFrame:
     return preferred_payment(per_method)
 
 
+def _arriving_files(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Landing files as a stream, with the columns that :func:`list_landing` gives them."""
+    base = root_uri(spark, landing_root)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    path = F.regexp_extract("path", r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?(/.*)$", 1)
+    rel = F.substring(path, len(path_of(base)) + 1, 1 << 30)
+    return reader.load(landing_root).select(
+        rel.alias("file_path"),
+        file_name(rel).alias("file_name"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_ts"),
+        F.concat(F.lit(base), rel).alias("uri"),
+    )
+
+
+def stream_file_history(
+    spark: SparkSession,
+    landing_root: str,
+    tables: Tables,
+    name: str,
+    spec: EntitySpec,
+    checkpoint: str,
+    load_times: DataFrame | None = None,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Fold an entity's landing files into a stored type-2 history as they arrive.
+
+    Columns are bound by each file's own header, so their order may change and columns may be
+    added while the stream runs.  Rows count as loaded when their file was last modified, or at the
+    ``ingestion_ts`` that ``load_times`` gives for its ``file_path``.  A file that cannot be read
+    stops the stream, which tries it again when restarted, so no file is passed over.
+    """
+
+    def fold(batch: DataFrame, epoch: int) -> None:
+        times = batch.select("file_path", F.col("modified_ts").alias("ingestion_ts")) if load_times is None else load_times
+        rows = read_landing(spark, landing_root, spec, manifest=batch, skip_unreadable=False)
+        rows = rows.join(times.select(F.col("file_path").alias("source_file_path"), "ingestion_ts"), "source_file_path")
+        path = F.col("source_file_path")
+        lineage = {"source_file_name": file_name(path), "snapshot_batch": snapshot_batch(path), "entity_name": F.lit(spec.name)}
+        missing = {c: F.lit(None).cast("string") for c in spec.column_names if c not in rows.columns}
+        fold_history(tables, name, spec, conform(rows.withColumns(lineage | missing), spec))
+
+    return _start(_arriving_files(spark, landing_root, max_files_per_trigger), checkpoint, fold, trigger)
+
+
 def stream_landing(
     spark: SparkSession,
     landing_root: str,
@@ -203,25 +252,11 @@ def stream_landing(
     files, and those that failed or were empty before, are tried again whenever this is called.
     """
     _ingest_leftovers(spark, landing_root, tables, specs, report_table)
-    base = root_uri(spark, landing_root)
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(landing_root).select("path", "length", "modificationTime")
 
     def fold(batch: DataFrame, epoch: int) -> None:
-        path = F.regexp_extract("path", r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?(/.*)$", 1)
-        rel = F.substring(path, len(path_of(base)) + 1, 1 << 30)
-        manifest = batch.select(
-            rel.alias("file_path"),
-            F.substring_index(rel, "/", -1).alias("file_name"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_ts"),
-            F.concat(F.lit(base), rel).alias("uri"),
-        )
-        ingest(spark, landing_root, tables, specs, manifest=manifest, report_table=report_table)
+        ingest(spark, landing_root, tables, specs, manifest=batch, report_table=report_table)
 
-    return _start(files, checkpoint, fold, trigger)
+    return _start(_arriving_files(spark, landing_root, max_files_per_trigger), checkpoint, fold, trigger)
 
 
 def _ingest_leftovers(spark: SparkSession, landing_root: str, tables: Tables, specs: Sequence[EntitySpec], report_table: str) -> None:
@@ -237,6 +272,7 @@ def _ingest_leftovers(spark: SparkSession, landing_root: str, tables: Tables, sp
 
 
 __all__ = [
+    "stream_file_history",
     "stream_history",
     "stream_landing",
     "stream_latest_transactions",

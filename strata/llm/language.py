@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +14,6 @@ from strata.llm.batches import add_columns, binary
 
 #: Lower-cases A-Z; every other ASCII character that is no letter separates words.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
-_LETTER = re.compile(r"[^\W\d_]")
 _SIZES = (3, 4)
 UNKNOWN = "und"
 
@@ -115,7 +113,8 @@ def train(texts: list[bytes], labels: list[str], buckets: int = 1 << 15, dimensi
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", per_language: int = 600, longest: int = 20_000) -> LanguageModel:
     """A model of at most about ``per_language`` texts of each language, none over ``longest`` characters.
 
-    The sample is picked by a hash of the text, so it is the same in every run.  Rows with a null
+    The sample is picked by a hash of the text, so it is the same in every run, and copies of a text
+    count once in it, so that a text repeated many times does not crowd out others.  Rows with a null
     text or language are left out.  Without any labelled text, the model calls every text ``und`` and
     accepts it if it has letters.
     """
@@ -125,7 +124,7 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", per_lan
         return LanguageModel([UNKNOWN], np.zeros((1, 1), np.float32), np.zeros(1))
     limit = F.element_at(F.create_map(*(F.lit(x) for pair in share.items() for x in pair)), F.col("language"))
     place = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
-    picked = rows.where(place < limit).limit(2 * per_language * len(share)).collect()
+    picked = rows.where(place < limit).distinct().limit(2 * per_language * len(share)).collect()
     picked.sort(key=lambda r: (r.text, r.language))
     order = np.random.default_rng(0).permutation(len(picked)).tolist()
     return train([picked[i].text.encode() for i in order], [picked[i].language for i in order])
@@ -141,7 +140,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 
     def compute(part: pa.RecordBatch) -> list[pa.Array]:
         certain = model.probabilities(_means(binary(part[text]).to_pylist(), model.scores))
-        lettered = np.array([t is not None and _LETTER.search(t) is not None for t in part[text].to_pylist()])
+        lettered = np.array([any(map(str.isalpha, t or "")) for t in part[text].to_pylist()])
         best = certain.max(axis=1) * lettered
         names = np.where(lettered, np.array(model.languages, object)[certain.argmax(axis=1)], UNKNOWN)
         return [pa.array(names.tolist(), pa.string()), pa.array(best), pa.array(lettered & (best >= model.floor))]

@@ -35,7 +35,8 @@ COMMON_WORDS = (
 #: Rows of a common keyboard, for runs of neighbouring keys.
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 _KEY = {key: (x, y) for y, row in enumerate(KEY_ROWS) for x, key in enumerate(row)}
-_LEET = str.maketrans("@430157$", "aaeoistS".lower())
+#: Digits and signs that stand for letters in passwords.
+_LEET = str.maketrans("@430157$", "aaeoists")
 
 
 def _classes(value: str) -> float:

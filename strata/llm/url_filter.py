@@ -64,8 +64,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url: str =
     """
     added = ("host", "path", "rule", "verdict")
     node = lambda c: F.unhex(F.md5(F.col(c)))
-    places = pages.select(url).unionAll(links.select("source")).unionAll(links.select("target")).where(F.col(url).isNotNull())
-    decided = ruled(pages.select(url).unionAll(places), rules, url)
+    places = pages.select(url).unionAll(links.select("source")).unionAll(links.select("target"))
+    decided = ruled(places, rules, url)
     groups = connected_components(links.select(node("source").alias("a"), node("target").alias("b")), "a", "b")
     ends = links.select(F.explode(F.array("source", "target")).alias("address")).distinct()
     ends = ends.select(node("address").alias("node"), host(F.col("address")).alias("host"), path(F.col("address")).alias("path"))

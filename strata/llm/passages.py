@@ -18,6 +18,8 @@ from strata.shipping import ship
 BUCKET_BYTES = 2 << 20
 #: Text bytes whose runs are sent together; more of them compress better.
 SHIPPED_BYTES = 4 << 20
+#: Repeated runs that a task remembers from one slice to the next.
+REMEMBERED = 200_000
 _PACKED = "bucket long, runs long, size long, texts binary, ids binary, starts binary, counts binary"
 _SPANS = "id long, start long, stop long"
 
@@ -49,9 +51,10 @@ def _runs(first: np.ndarray, hashes: np.ndarray, window: int, anchor: int) -> tu
 
 def _pack(window: int, anchor: int, buckets: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, int] = {}
         for batch in batches:
             for part in slices(batch, "text", SHIPPED_BYTES):
-                yield from _pack_slice(part, window, anchor, buckets)
+                yield from _pack_slice(part, window, anchor, buckets, known)
 
     return pack
 
@@ -71,8 +74,11 @@ def _expand(packed: bytes, count: int) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel())
 
 
-def _pack_slice(part: pa.RecordBatch, window: int, anchor: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The slice's runs as one row per bucket, and runs that the slice itself settles."""
+def _pack_slice(part: pa.RecordBatch, window: int, anchor: int, buckets: int, known: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    """The slice's runs as one row per bucket, and runs that the task itself settles.
+
+    ``known`` holds the smallest id so far of runs that earlier slices of the task repeated.
+    """
     part = part.take(pa.compute.sort_indices(part.column(0)))  # smaller ids first
     found = words(part.column(1))
     if len(found.starts) < window:
@@ -84,8 +90,12 @@ def _pack_slice(part: pa.RecordBatch, window: int, anchor: int, buckets: int) ->
     lows, highs = found.starts[start].tolist(), found.ends[start + windows + window - 2].tolist() if len(start) else []
     texts = [data[a:b] for a, b in zip(lows, highs, strict=True)]
     seen: dict[bytes, int] = {}
-    # A run that an earlier document of the slice has as well is settled here and not sent.
-    settled = np.fromiter((seen.setdefault(t, i) < i for t, i in zip(texts, ids.tolist(), strict=True)), bool, len(texts))
+    # A run that a document with a smaller id has as well is settled here and not sent.
+    settled = np.fromiter((min(seen.setdefault(t, i), known.get(t, i)) < i for t, i in zip(texts, ids.tolist(), strict=True)), bool, len(texts))
+    if len(known) > REMEMBERED:
+        known.clear()  # costs a few more runs sent, no result
+    for i in np.flatnonzero(settled).tolist():
+        known[texts[i]] = min(seen[texts[i]], known.get(texts[i], seen[texts[i]]))
     bucket = (mix(value + np.uint64(1)) % np.uint64(buckets)).astype(np.int64)
     order = np.lexsort((bucket, settled))
     order = order[: len(order) - int(settled.sum())]
@@ -168,9 +178,9 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Windows of ``window`` consecutive words are grouped in runs that share a minimiser (the
     smallest hash of ``anchor`` consecutive words), so that a run travels as one string to the
     bucket of its minimiser and equal windows always meet there.  In a bucket, windows are
-    numbered exactly by their words and sorted with their documents.  Copies within a slice of
-    the input are settled before the shuffle, so a passage that most documents share reaches
-    its bucket once per slice.
+    numbered exactly by their words and sorted with their documents.  Copies within a task are
+    settled before the shuffle, so a passage that most documents share reaches its bucket a few
+    times per task.
     """
     ship(__name__.partition(".")[0])
     source = docs.where(F.col(text).isNotNull()).select(F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63))).alias("id"), F.col(text).alias("text"))

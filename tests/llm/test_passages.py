@@ -2,6 +2,9 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
+from strata.llm import passages as module
 from strata.llm.passages import remove_repeated_passages
 
 
@@ -18,7 +21,11 @@ def brute(rows, k):
     return sorted(out)
 
 
-def test_equals_brute_force(documents):
+@pytest.mark.parametrize("sizes", [None, (300, 1000), (300, 5)])
+def test_equals_brute_force(documents, monkeypatch, sizes):
+    if sizes:  # several slices in each task
+        monkeypatch.setattr(module, "SHIPPED_BYTES", sizes[0])
+        monkeypatch.setattr(module, "REMEMBERED", sizes[1])
     rng = random.Random(3)
     vocabulary = [*"abcdefg", "the", "é ö", " x", "longword" * 9]
     passages = [[rng.choice(vocabulary) for _ in range(rng.randint(3, 40))] for _ in range(12)]

@@ -18,6 +18,8 @@ from strata.shipping import ship
 BUCKET_BYTES = 2 << 20
 #: Text bytes whose runs are sent together; more of them compress better.
 SHIPPED_BYTES = 4 << 20
+#: Minimisers that may count as frequent, and runs among which a task looks for them.
+MOST_FREQUENT, LOT = 1_000_000, 4_000_000
 #: Repeated runs that a task remembers from one slice to the next.
 REMEMBERED = 200_000
 _PACKED = "bucket long, runs long, size long, texts binary, ids binary, starts binary, counts binary"
@@ -33,12 +35,30 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - have)], values[width - have :]) if have < width else values
 
 
-def _runs(first: np.ndarray, hashes: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, number of windows and minimiser of each run of windows that share one."""
+def _minimisers(hashes: np.ndarray, window: int, anchor: int) -> np.ndarray:
+    """The smallest hash of ``anchor`` consecutive words in each window."""
     grams = hashes[: len(hashes) - anchor + 1].copy()
     for i in range(1, anchor):
         grams = mix(grams * np.uint64(3) + hashes[i : len(hashes) - anchor + 1 + i])
-    lowest = sliding_min(grams, window - anchor + 1)
+    return sliding_min(grams, window - anchor + 1)
+
+
+def _longer(window: int, anchor: int) -> int:
+    """The anchor for windows whose minimiser is frequent."""
+    return min(window, 2 * anchor + 1)
+
+
+def _runs(first: np.ndarray, hashes: np.ndarray, window: int, anchor: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, number of windows and minimiser of each run of windows that share one.
+
+    A window whose minimiser is ``frequent`` goes by that of a longer anchor, and if this is frequent
+    too, by all its words.  Either depends on the window's words alone, so equal windows still meet.
+    """
+    lowest = _minimisers(hashes, window, anchor)
+    for longer in (_longer(window, anchor), window):
+        common = np.isin(lowest, frequent)
+        if common.any():
+            lowest = np.where(common, _minimisers(hashes, window, longer), lowest)
     left = np.repeat(first[1:], np.diff(first)) - np.arange(len(hashes))
     at = np.flatnonzero(left >= window)
     if not len(at):
@@ -49,12 +69,54 @@ def _runs(first: np.ndarray, hashes: np.ndarray, window: int, anchor: int) -> tu
     return at[new], np.diff(np.append(new, len(at))), value[new]
 
 
-def _pack(window: int, anchor: int, buckets: int):
+def _count(window: int, anchor: int, share: float):
+    """Minimisers that hold ``share`` or more of a lot's runs, and how many text bytes that stands for."""
+
+    def tell(lot: list[np.ndarray], size: int) -> pa.RecordBatch:
+        values, counts = np.unique(np.concatenate(lot), return_counts=True)
+        part = counts / max(1, counts.sum())
+        return pa.RecordBatch.from_arrays([pa.array(values[part >= share].view(np.int64)), pa.array(part[part >= share] * size)], names=["value", "size"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lots: dict[int, list[np.ndarray]] = {anchor: [], _longer(window, anchor): []}
+        runs = size = 0
+        for batch in batches:
+            for part in slices(batch, "text", SHIPPED_BYTES):
+                found = words(part.column(0))
+                if len(found.starts) < window:
+                    continue
+                hashes = found.hashes()
+                for length, lot in lots.items():
+                    lot.append(_runs(found.first, hashes, window, length, np.zeros(0, np.uint64))[2])
+                    runs = max(runs, sum(map(len, lot)))
+                size += len(found.data)
+                if runs >= LOT:
+                    yield from [tell(lot, size) for lot in lots.values()]
+                    lots, runs, size = {length: [] for length in lots}, 0, 0
+        if size:
+            yield from [tell(lot, size) for lot in lots.values()]
+
+    return count
+
+
+def frequent_minimisers(texts: DataFrame, window: int, anchor: int, total: int, buckets: int) -> np.ndarray:
+    """Minimisers whose windows would overfill a bucket, for both anchors, sorted.
+
+    All texts are counted.  A minimiser with twice a bucket's share of the runs is always found, since
+    it has at least one share in lots that tell of it; at most ``MOST_FREQUENT`` of an anchor can be.
+    """
+    share = max(1 / buckets, 1 / MOST_FREQUENT)
+    found = map_batches(texts, _count(window, anchor, share), "value long, size double")
+    rows = found.groupBy("value").agg(F.sum("size").alias("size")).where(F.col("size") >= share * total).select("value").toPandas()
+    return np.sort(rows["value"].to_numpy(np.int64).view(np.uint64))
+
+
+def _pack(window: int, anchor: int, buckets: int, frequent: np.ndarray):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
         for batch in batches:
             for part in slices(batch, "text", SHIPPED_BYTES):
-                yield from _pack_slice(part, window, anchor, buckets, known)
+                yield from _pack_slice(part, window, anchor, buckets, frequent, known)
 
     return pack
 
@@ -74,7 +136,9 @@ def _expand(packed: bytes, count: int) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel())
 
 
-def _pack_slice(part: pa.RecordBatch, window: int, anchor: int, buckets: int, known: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+def _pack_slice(
+    part: pa.RecordBatch, window: int, anchor: int, buckets: int, frequent: np.ndarray, known: dict[bytes, int]
+) -> Iterator[pa.RecordBatch]:
     """The slice's runs as one row per bucket, and runs that the task itself settles.
 
     ``known`` holds the smallest id so far of runs that earlier slices of the task repeated.
@@ -83,7 +147,7 @@ def _pack_slice(part: pa.RecordBatch, window: int, anchor: int, buckets: int, kn
     found = words(part.column(1))
     if len(found.starts) < window:
         return
-    start, windows, value = _runs(found.first, found.hashes(), window, anchor)
+    start, windows, value = _runs(found.first, found.hashes(), window, anchor, frequent)
     doc = np.searchsorted(found.first, start, side="right") - 1
     ids, offset = part.column(0).to_numpy()[doc], start - found.first[doc]
     data = found.data.tobytes()
@@ -180,13 +244,15 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     bucket of its minimiser and equal windows always meet there.  In a bucket, windows are
     numbered exactly by their words and sorted with their documents.  Copies within a task are
     settled before the shuffle, so a passage that most documents share reaches its bucket a few
-    times per task.
+    times per task.  Everyday phrases would gather a share of the whole corpus in one bucket, so
+    windows with a frequent minimiser are spread by a longer one, or by all their words.
     """
     ship(__name__.partition(".")[0])
     source = docs.where(F.col(text).isNotNull()).select(F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63))).alias("id"), F.col(text).alias("text"))
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(64, total // BUCKET_BYTES)
-    packed = map_batches(source, _pack(window, anchor, buckets), _PACKED)
+    frequent = frequent_minimisers(source.select("text"), window, anchor, total, buckets)
+    packed = map_batches(source, _pack(window, anchor, buckets, frequent), _PACKED)
     return packed.groupBy("bucket").applyInArrow(_covered(window), _SPANS)
 
 

@@ -1,10 +1,13 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from strata.llm import passages as module
+from strata.llm.batches import words
 from strata.llm.passages import remove_repeated_passages
 
 
@@ -41,6 +44,28 @@ def test_equals_brute_force(documents, monkeypatch, sizes):
         assert sorted((r.doc_id, r.n_words, r.n_removed, r.text or "") for r in got.collect()) == brute(rows, window)
 
 
+@pytest.mark.parametrize("shared", [3, 8, 12])
+def test_everyday_phrase_is_spread_over_buckets(documents, shared):
+    """Texts that have fewer words than a window in common do not all meet in one group."""
+    rng = random.Random(5)
+    other = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(12))
+    phrases = [" ".join(f"p{i}{j}" for i in range(shared)) for j in range(2)]
+    texts = [f"{other()} {phrases[i % 2]} {other()}" for i in range(1600)]
+    rows = list(enumerate(texts + texts[::40]))
+
+    def largest(frequent):
+        """The share of all runs that the largest group holds."""
+        found = words(pa.array(texts))
+        runs = module._runs(found.first, found.hashes(), 13, 3, frequent)[2]
+        return Counter(runs.tolist()).most_common(1)[0][1] / len(runs)
+
+    frequent = module.frequent_minimisers(documents(rows).select("text"), 13, 3, sum(map(len, texts)), 64)
+    assert largest(np.zeros(0, np.uint64)) > 2 / 64
+    assert largest(frequent) <= 2 / 64
+    got = remove_repeated_passages(documents(rows))
+    assert sorted((r.doc_id, r.n_words, r.n_removed, r.text or "") for r in got.collect()) == brute(rows, 13)
+
+
 def test_odd_rows(documents, spark):
     assert remove_repeated_passages(documents([])).count() == 0
     copies = spark.createDataFrame([(None, "w " * 20, 5), (3, "w " * 20, 6), (3, "w " * 20, 6), (4, None, 7)], "doc_id long, text string, n_words int")

@@ -21,7 +21,7 @@ from strata.operators.incremental import merge_latest
 from strata.operators.ranking import latest
 from strata.operators.sales import preferred_payment, priced
 from strata.plans.bronze import EMPTY, FAILED, ingest, read_landing
-from strata.plans.silver import fold_history, fold_transactions
+from strata.plans.silver import TIE_BREAK, fold_history, fold_transactions, read_latest, upsert_latest
 from strata.sources.landing import HIDDEN, list_landing, path_of, root_uri
 from strata.sources.tables import Tables
 from strata.spec import RETAIL_ENTITIES, TRANSACTIONS, EntitySpec
@@ -55,7 +55,8 @@ def stream_latest_transactions(
 ) -> StreamingQuery:
     """Upsert streamed raw transaction rows into a latest-row-per-ID table.
 
-    A stored row is replaced only by a later-loaded one; replays change nothing.
+    A stored row is replaced only by a later-loaded one; replays change nothing.  Each micro-batch
+    is appended; :func:`strata.plans.silver.read_latest` reads the table.
     """
 
     def fold(batch: DataFrame, epoch: int) -> None:
@@ -108,22 +109,21 @@ def stream_sales_totals(
     key = TRANSACTIONS.key
     state_name = f"{name}__latest"
     group_by = list(group_by)
-    tie_break = TRANSACTIONS.attributes + ("source_file_path",)
+    # Rows that arrive again after a price or region has changed differ in these only.
+    tie_break = TIE_BREAK + ("NetSalesAmount", "Region")
 
     def fold(batch: DataFrame, epoch: int) -> None:
-        incoming = latest(conform(batch, TRANSACTIONS), [key], "ingestion_ts", tie_break)
+        incoming = latest(conform(batch, TRANSACTIONS), [key], "ingestion_ts", TIE_BREAK)
         incoming = priced(incoming, current_products, current_stores)
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         applied = f"{query}-{epoch}"
         if not tables.has_tag(name, applied):
             _apply_deltas(incoming, applied)
-        if tables.exists(state_name):
-            incoming = merge_latest(tables.read(state_name), incoming, key, tie_break=tie_break)
-        tables.publish(incoming, state_name)
+        upsert_latest(tables, state_name, incoming, tie_break)
 
     def _apply_deltas(incoming: DataFrame, applied: str) -> None:
         if tables.exists(state_name):
-            stored = tables.read(state_name)
+            stored = read_latest(tables, state_name, tie_break)
             keys = incoming.select(F.col(key).alias("__k")).distinct()
             old = stored.join(keys, stored[key].eqNullSafe(F.col("__k")), "left_semi")
             new = merge_latest(old, incoming, key, tie_break=tie_break)

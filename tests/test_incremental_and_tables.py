@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.history import scd2
 from strata.operators.incremental import public_history
-from strata.plans.silver import fold_history, fold_transactions
+from strata.plans.silver import MOST_FOLDERS, fold_history, fold_transactions, read_latest
 from strata.session import fresh_dir
 from strata.sources.tables import Tables
 from strata.spec import STORES
@@ -52,7 +52,22 @@ def test_upsert_keeps_latest_load_whatever_the_order(spark):
     fold_transactions(tables, "t", new)
     fold_transactions(tables, "t", old)
     fold_transactions(tables, "t", new)
-    assert [r.Quantity for r in tables.read("t").collect()] == [2]
+    assert [r.Quantity for r in read_latest(tables, "t").collect()] == [2]
+
+
+def test_upserts_append_until_the_table_is_written_anew(spark):
+    tables = Tables(spark, fresh_dir(spark, "test-upserts"))
+    row = lambda i, n: (i, None, None, None, None, n, None, None, "day_2", ts(1 + n), "/b", "b")
+    fold_transactions(tables, "t", spark.createDataFrame([row("T0", 0), row("T1", 0), row(None, 0)], TX))
+    first = tables.folders("t")
+    for n in range(1, MOST_FOLDERS):
+        fold_transactions(tables, "t", spark.createDataFrame([row("T1", n), row(None, n)], TX))
+        assert set(first) < set(tables.folders("t")) and len(tables.folders("t")) == n + 1
+    found = lambda: sorted((r.TransactionID or "", r.Quantity) for r in read_latest(tables, "t").collect())
+    assert found() == [("", n), ("T0", 0), ("T1", n)]
+    fold_transactions(tables, "t", spark.createDataFrame([row("T1", n + 1)], TX))
+    assert len(tables.folders("t")) == 1 and tables.read("t").count() == 3
+    assert found() == [("", n), ("T0", 0), ("T1", n + 1)]
 
 
 def test_publish_replaces_rows_and_schema_and_may_read_itself(spark):

@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from strata.plans.silver import read_latest
 from strata.session import fresh_dir
 from strata.sources.tables import Tables
 from strata.streaming import jobs
@@ -46,7 +47,7 @@ def test_resent_transaction_moves_its_contribution(spark):
     assert got == {"2026-03-02": 25.0, "2026-03-01": None}
     counts = {str(r.Date): r["__rows"] for r in tables.read("totals").collect()}
     assert counts == {"2026-03-02": 1, "2026-03-01": 1}
-    latest = tables.read("totals__latest").where(F.col("TransactionID") == "T1").first()
+    latest = read_latest(tables, "totals__latest").where(F.col("TransactionID") == "T1").first()
     assert latest.Quantity == 3
 
 

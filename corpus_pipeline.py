@@ -37,7 +37,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with their shard and their place in it; copies of a text share a shard."""
-    sized = docs.withColumns({"__bytes": F.coalesce(F.octet_length("text"), F.lit(0)) + 8, "__text": F.xxhash64("text")})
+    sized = docs.withColumns({"__bytes": F.coalesce(F.octet_length("text"), F.lit(0)) + 8, "__text": F.xxhash64(F.coalesce("text", F.lit("")))})
     total = sized.agg(F.sum("__bytes")).first()[0] or 0
     return packing.pack_shards(sized, max(1, -(-total // SHARD_BYTES)), "__bytes", "__text", "doc_id").drop("__bytes", "__text")
 

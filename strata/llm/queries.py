@@ -59,12 +59,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into 24 shards of near equal size; equal texts stay together."""
+    """All documents packed into 24 shards of near equal size; equal texts stay together, null and empty ones too."""
     docs = _table(spark, folder, "documents").select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.xxhash64("text").alias("same_text"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("same_text"),
     )
     packed = packing.pack_shards(docs, 24, size="size", group="same_text", order="doc_id")
     return packed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.llm.storage import materialise
 
@@ -43,44 +44,78 @@ def mix_sources(sized: DataFrame, goals: DataFrame, doc_id: str, source: str, si
     ``goals`` has ``source``, ``size`` and ``target``; a source without a goal is not taken.  Every
     document gets the whole part of target / size copies.  One more copy goes to a sample in Pareto
     order: documents are ranked by random odds divided by the odds of inclusion (the fraction left),
-    and the first of them whose sizes fit the rest of the target are taken.  Two more
-    documents, each the largest that still fits, then close most of the gap.  Random numbers are
-    hashes of ``doc_id``, so reruns agree; rows that repeat an id are ranked by size.  A null source is a
-    source; a null size counts as 0.  A source's ranking is summed in slices first, so no
-    task sorts a whole source.
+    which are the same throughout a source.  Those larger than the rest of the target are passed
+    over, and the first of the others whose sizes fit are taken.  This is repeated with what remains,
+    or, if the largest document that still fits is over half of it, that one is taken, until no
+    document fits.  What remains at least halves each time, so there are few repeats.
+
+    Random numbers are hashes of ``doc_id``, so reruns agree; rows that repeat an id are ranked by
+    size.  A null source is a source; a null size counts as 0.  A source's ranking is summed in slices
+    first, so no task sorts a whole source.
     """
     key = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit(""))
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("size")).otherwise(F.lit(0.0))
-    goals = goals.select(key("source").alias("__source"), F.floor(rate).alias("__whole"), (rate - F.floor(rate)).alias("__odds"), (F.col("target") - F.floor(rate) * F.col("size")).alias("__rest"))
+    place_type = T.StructType([T.StructField("chance", T.DoubleType()), T.StructField("id", sized.schema[doc_id].dataType), T.StructField("size", T.LongType())])
+    # A step takes the documents from one place of the ranking to another that are no larger than its room.
+    steps_type = T.ArrayType(T.StructType([T.StructField("from", place_type), T.StructField("upto", place_type), T.StructField("room", T.DoubleType())]))
+    state = goals.select(
+        key("source").alias("__source"), F.floor(rate).alias("__whole"), (rate > F.floor(rate)).alias("__open"),
+        (F.col("target") - F.floor(rate) * F.col("size")).cast("double").alias("__rest"), F.array().cast(steps_type).alias("__steps"),
+    )
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 12) + 0.5) / F.lit(float(1 << 52))
-    docs = sized.withColumns({"__source": key(source), "__size": F.coalesce(F.col(size).cast("long"), F.lit(0)), "__chance": chance})
-    docs = docs.join(goals, "__source", "left")
-    rank = (F.col("__chance") / (1 - F.col("__chance"))) / (F.col("__odds") / (1 - F.col("__odds")))
-    docs = docs.withColumns({"__rank": F.when(F.col("__odds") > 0, rank), "__slice": F.floor(F.col("__chance") * SLICES)})
-    # Within a source the odds of inclusion are the same, so slices of the chance are slices of the rank.
-    sums = docs.where("__rank IS NOT NULL").groupBy("__source", "__slice").agg(F.sum("__size").alias("__sum"), F.first("__rest").alias("__rest"))
-    before = F.sum("__sum").over(Window.partitionBy("__source").orderBy("__slice")) - F.col("__sum")
-    edge = sums.withColumn("__before", before).where("__before <= __rest AND __before + __sum > __rest")
-    edge = edge.select("__source", F.col("__slice").alias("__edge"), "__before")
-    docs = docs.join(edge, "__source", "left")
-    at_edge = docs.where("__slice = __edge")
-    upto = F.sum("__size").over(Window.partitionBy("__source").orderBy("__rank", doc_id, "__size").rowsBetween(Window.unboundedPreceding, 0))
-    fits = at_edge.withColumn("__upto", F.col("__before") + upto).where("__upto <= __rest")
-    last = fits.groupBy("__source").agg(F.max(F.struct("__rank", F.col(doc_id).alias("id"), "__size")).alias("__last"), F.max("__upto").alias("__taken"))
-    docs = docs.join(last, "__source", "left")
-    place = F.struct("__rank", F.col(doc_id).alias("id"), "__size")
-    taken = F.col("__rank").isNotNull() & (F.col("__edge").isNull() | (F.col("__slice") < F.col("__edge")) | F.coalesce((F.col("__slice") == F.col("__edge")) & (place <= F.col("__last")), F.lit(False)))
-    docs = docs.withColumns({"__extra": taken.cast("int"), "__gap": F.col("__rest") - F.coalesce("__taken", "__before")})
-    for _ in range(2):
-        fit = docs.where("__extra = 0 AND __size > 0 AND __size <= __gap")
-        pick = fit.groupBy("__source").agg(F.max(F.struct("__size", F.col(doc_id).alias("id"))).alias("__pick"))
-        docs = docs.drop("__pick").join(pick, "__source", "left")
-        chosen = F.coalesce(F.struct("__size", F.col(doc_id).alias("id")) == F.col("__pick"), F.lit(False)) & (F.col("__extra") == 0)
-        docs = docs.withColumns({"__extra": F.when(chosen, 1).otherwise(F.col("__extra")), "__gap": F.col("__gap") - F.coalesce(F.col("__pick")["__size"], F.lit(0))})
-    copies = F.coalesce(F.col("__whole") + F.col("__extra"), F.lit(0)).cast("int")
+    docs = sized.withColumns({"__source": key(source), "__size": F.coalesce(F.col(size).cast("long"), F.lit(0))})
+    docs = docs.withColumn("__place", F.struct(chance.alias("chance"), F.col(doc_id).alias("id"), F.col("__size").alias("size")))
+    taken = F.exists("__steps", lambda s: (F.col("__place") >= s["from"]) & (F.col("__place") <= s["upto"]) & (F.col("__size") <= s["room"]))
+    first = True
+    while True:
+        state = materialise(state, "mix-steps")
+        fitting = docs.select("__source", "__size", "__place").join(state.where("__open"), "__source").where((F.col("__size") <= F.col("__rest")) & ~taken)
+        move = materialise(_next_moves(fitting, first), "mix-moves")
+        if move.isEmpty():
+            break
+        state, first = _moved(state, fitting, move, place_type), False
+    docs = docs.join(state, "__source", "left")
+    copies = F.coalesce(F.col("__whole") + (F.col("__open") & taken).cast("int"), F.lit(0)).cast("int")
     return docs.withColumn("copies", copies).select(*(c for c in sized.columns if c != "copies"), "copies")
 
 
+def _next_moves(fitting: DataFrame, first: bool) -> DataFrame:
+    """For each source with a document that fits: the one to ``__pick``, or the slice (``__edge``) in
+    which the ranking exceeds the rest, with the sizes ``__before`` it; neither if all ``__sum`` fits."""
+    sums = fitting.groupBy("__source", F.floor(F.col("__place.chance") * SLICES).alias("__slice")).agg(
+        F.sum("__size").alias("__sum"), F.max(F.struct("__size", "__place")).alias("__largest"), F.first("__rest").alias("__rest")
+    )
+    sums = sums.withColumn("__before", F.sum("__sum").over(Window.partitionBy("__source").orderBy("__slice")) - F.col("__sum"))
+    at_edge = F.expr("__before <= __rest AND __before + __sum > __rest")
+    moves = sums.groupBy("__source").agg(
+        F.max("__largest").alias("__largest"), F.sum("__sum").alias("__sum"), F.first("__rest").alias("__rest"),
+        F.max(F.when(at_edge, F.col("__slice"))).alias("__edge"), F.max(F.when(at_edge, F.col("__before"))).alias("__before"),
+    ).where("__largest.__size > 0")
+    pick = F.col("__edge").isNotNull() & (2 * F.col("__largest.__size") > F.col("__rest")) & F.lit(not first)
+    return moves.select(
+        "__source", "__sum", F.when(pick, F.col("__largest.__place")).alias("__pick"), F.when(~pick, F.col("__edge")).alias("__edge"), "__before"
+    )
+
+
+def _moved(state: DataFrame, fitting: DataFrame, moves: DataFrame, place_type: T.StructType) -> DataFrame:
+    """``state`` after ``moves``: one more step for each of their sources, and what then remains."""
+    at_edge = fitting.join(moves.select("__source", "__edge", "__before"), "__source").where(F.floor(F.col("__place.chance") * SLICES) == F.col("__edge"))
+    upto = F.sum("__size").over(Window.partitionBy("__source").orderBy("__place").rowsBetween(Window.unboundedPreceding, 0))
+    fits = at_edge.withColumn("__upto", F.col("__before") + upto).where("__upto <= __rest")
+    last = fits.groupBy("__source").agg(F.max("__place").alias("__last"), F.max("__upto").alias("__taken"))
+    bound = lambda chance: F.struct(chance.cast("double").alias("chance"), F.lit(None).alias("id"), F.lit(None).alias("size")).cast(place_type)
+    start = F.coalesce("__pick", bound(F.lit(0)))
+    end = F.coalesce("__pick", "__last", bound(F.coalesce(F.col("__edge") / SLICES, F.lit(1))))
+    used = F.when(F.col("__pick").isNotNull(), F.col("__pick.size")).when(F.col("__edge").isNull(), F.col("__sum")).otherwise(F.coalesce("__taken", "__before"))
+    step = F.array(F.struct(start.alias("from"), end.alias("upto"), F.col("__rest").alias("room")))
+    after = state.join(moves, "__source", "left").join(last, "__source", "left")
+    moved = F.col("__sum").isNotNull()
+    return after.select(
+        "__source", "__whole", "__open", F.when(moved, F.col("__rest") - used).otherwise(F.col("__rest")).alias("__rest"),
+        F.when(moved, F.concat("__steps", step)).otherwise(F.col("__steps")).alias("__steps"),
+    )
+
+
 def mix_by_weight(
     docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: float = 1.5, most: float = 2.0, doc_id: str = "doc_id", source: str = "source", text: str = "text"
 ) -> DataFrame:

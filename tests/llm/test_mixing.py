@@ -2,8 +2,9 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from strata.llm.mixing import mix_by_weight, take_mix
+from strata.llm.mixing import mix_by_weight, mix_sources, take_mix
 
 
 def wanted(sizes, weights, share, most):
@@ -44,6 +45,15 @@ def test_targets_and_taken_words(spark):
     assert sorted(map(str, got)) == sorted(map(str, again))
 
 
+def test_documents_that_do_not_fit_are_passed_over(spark):
+    # In each source one document is longer than what the sample may take, at another place of the ranking.
+    rows = [(1000 * s + i, f"s{s:02}", 50 if i else 30_000) for s in range(12) for i in range(1000)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    goals = spark.createDataFrame([(f"s{s:02}", 79_950, 95_940.0) for s in range(12)], "source string, size long, target double")
+    taken = mix_sources(sized, goals, "doc_id", "source", "size").groupBy("source").agg(F.sum(F.col("copies") * F.col("size"))).collect()
+    assert len(taken) == 12 and all(95_940 - 50 < words <= 95_940 for _, words in taken)
+
+
 def test_rows_are_taken_as_often_as_planned(spark):
     docs = spark.createDataFrame([(i, f"s{i % 3}", "x y z", i) for i in range(90)] + [(None, None, None, 1)], "doc_id long, source string, text string, size int")
     mixed = take_mix(docs)

@@ -114,12 +114,14 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", per_lan
     """A model of at most about ``per_language`` texts of each language, none over ``longest`` characters.
 
     The sample is picked by a hash of the text, so it is the same in every run, and copies of a text
-    count once in it, so that a text repeated many times does not crowd out others.  Rows with a null
+    count once, in it and in the size of a language, so that a text repeated many times does not crowd
+    out others.  Rows with a null
     text or language are left out.  Without any labelled text, the model calls every text ``und`` and
     accepts it if it has letters.
     """
     rows = labelled.where(F.col(language).isNotNull() & F.length(text).between(1, longest)).select(F.col(language).alias("language"), F.col(text).alias("text"))
-    share = {r.language: per_language / r["count"] for r in rows.groupBy("language").count().collect()}
+    texts = rows.groupBy("language").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
+    share = {r.language: per_language / r.texts for r in texts.collect()}
     if not share:
         return LanguageModel([UNKNOWN], np.zeros((1, 1), np.float32), np.zeros(1))
     limit = F.element_at(F.create_map(*(F.lit(x) for pair in share.items() for x in pair)), F.col("language"))

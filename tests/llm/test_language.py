@@ -20,3 +20,13 @@ def test_without_labels(spark):
     got = language.identify(docs, language.fit(docs)).collect()
     assert [(r.language, r.accepted) for r in got] == [("und", True), ("und", False)]
     assert language.identify(docs.limit(0), language.fit(docs.limit(0))).count() == 0
+
+
+def test_copies_do_not_shrink_the_sample(spark):
+    rows = [("the same words again", "en")] * 3000 + [(f"some other words of text {'abcdefghij'[i % 10] * 3} {'klmnopqrst'[i // 10] * 3}", "en") for i in range(100)]
+    rows += [(f"und noch ein satz {'abcdefghij'[i % 10] * 3} {'klmnopqrst'[i // 10] * 3}", "de") for i in range(100)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = language.fit(docs, per_language=50)
+    assert model.languages == ["de", "en"]
+    found = language.identify(docs.distinct(), model)
+    assert found.where("language = lang").count() == 201

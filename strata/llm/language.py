@@ -16,17 +16,29 @@ from strata.llm.batches import add_columns, binary
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 _SIZES = (3, 4)
 UNKNOWN = "und"
+#: Buckets in which the subwords seen in training are remembered, finer than those with scores.
+_FINE = 1 << 22
+#: Share of the calibration texts that each measure of ``accepted`` may turn away.
+_STRAY = 0.005
+#: A prediction of at least this confidence is never rejected for its confidence.
+_SURE = 0.9
 
 
 @dataclass
 class LanguageModel:
-    """Scores per subword bucket and language, with the temperature and floor of calibration."""
+    """Scores per subword bucket and language, with the temperature and floors of calibration.
+
+    ``seen`` has a bit for each fine bucket with a subword of the training texts, and ``familiar`` is
+    the least share of such subwords in a text that is accepted.
+    """
 
     languages: list[str]
     scores: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
     floor: float = 0.0
+    seen: np.ndarray | None = None
+    familiar: float = 0.0
 
     def probabilities(self, means: np.ndarray) -> np.ndarray:
         z = (means + self.bias) / self.temperature
@@ -51,23 +63,32 @@ def _subwords(texts: list[bytes], buckets: int) -> tuple[np.ndarray, list[np.nda
     return np.cumsum(sizes) - sizes, out
 
 
-def _means(texts: list[bytes], scores: np.ndarray) -> np.ndarray:
-    """The average score of each text's subwords, by language."""
-    starts, found = _subwords(texts, len(scores))
+def _measure(texts: list[bytes], scores: np.ndarray, seen: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """The average score of each text's subwords, by language, and the share of them that is ``seen``."""
+    starts, found = _subwords(texts, _FINE)
     total = np.zeros((len(texts), scores.shape[1]))
-    count = np.zeros(len(texts))
-    for codes in found:
-        count += np.add.reduceat((codes < len(scores)).astype(np.int64), starts)
+    count, known = np.zeros(len(texts)), np.zeros(len(texts))
+    for fine in found:
+        whole = fine < _FINE
+        count += np.add.reduceat(whole.astype(np.int64), starts)
+        if seen is not None:
+            bits = np.append(seen, np.uint8(0))[fine >> 3] >> (fine & 7).astype(np.uint8) & 1
+            known += np.add.reduceat(bits.astype(np.int64), starts)
+        codes = np.where(whole, fine % np.uint32(len(scores)), np.uint32(len(scores)))
         for k in range(scores.shape[1]):
             total[:, k] += np.add.reduceat(np.append(scores[:, k], 0)[codes], starts)
-    return total / np.maximum(count, 1)[:, None]
+    share = np.ones(len(texts)) if seen is None else np.where(count > 0, known / np.maximum(count, 1), 1.0)
+    return total / np.maximum(count, 1)[:, None], share
 
 
 def train(texts: list[bytes], labels: list[str], buckets: int = 1 << 15, dimensions: int = 16, epochs: int = 6, rate: float = 0.5, seed: int = 1) -> LanguageModel:
     """Fits embeddings and softmax by stochastic gradient descent; every fifth text calibrates.
 
-    The temperature minimises the log loss of the calibration texts.  The floor, below which a
-    prediction is rejected, is half of the least certain correct one among them, 0.5 at most.
+    The temperature minimises the log loss of the calibration texts.  Two floors follow from those
+    predicted correctly, by a low quantile, so that single odd texts do not set them: that of the
+    confidence, 0.9 at most, and that of the share of subwords seen in training, which leaves room for
+    twice as many unseen ones.  The second also tells texts in languages that were never learned,
+    however certain the choice among the known ones is.
     """
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
@@ -98,15 +119,23 @@ def train(texts: list[bytes], labels: list[str], buckets: int = 1 << 15, dimensi
             vectors[codes] -= step * len(codes) * share[:, None] * back  # each subword moves as if alone, on average
     model = LanguageModel(languages, (vectors @ weights).astype(np.float32), bias)
     if held.any():
-        means = np.concatenate([_means([texts[i]], model.scores) for i in np.flatnonzero(held)])
+        fine = np.zeros(_FINE + 1, bool)
+        for i in learn:
+            for codes in _subwords([texts[i]], _FINE)[1]:
+                fine[codes] = True
+        model.seen = np.packbits(fine[:_FINE], bitorder="little")
+        measured = [_measure([texts[i]], model.scores, model.seen) for i in np.flatnonzero(held)]
+        means, share = (np.concatenate(m) for m in zip(*measured, strict=True))
         loss = {}
         for temperature in np.geomspace(0.1, 20, 40):
             model.temperature = float(temperature)
             loss[model.temperature] = -np.log(model.probabilities(means)[np.arange(len(means)), target[held]] + 1e-12).mean()
         model.temperature = min(loss, key=loss.get)
         certain = model.probabilities(means)
-        right = certain.max(axis=1)[certain.argmax(axis=1) == target[held]]
-        model.floor = min(0.5, float(right.min()) / 2) if len(right) else 0.0
+        right = certain.argmax(axis=1) == target[held]
+        if right.any():
+            model.floor = min(_SURE, float(np.quantile(certain.max(axis=1)[right], _STRAY)))
+            model.familiar = max(0.0, 1 - 2 * (1 - float(np.quantile(share[right], _STRAY))))
     return model
 
 
@@ -136,16 +165,18 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     """``docs`` with ``language``, ``confidence`` (0 to 1) and ``accepted``.
 
     Whole texts are read.  A text that is null or has no letter is ``und`` with confidence 0 and not
-    accepted, as are predictions below the model's calibrated floor, which keep their language.
+    accepted, as are predictions below the model's calibrated confidence and texts with too few of the
+    subwords seen in training; both keep their language.
     Columns of these names are replaced.
     """
 
     def compute(part: pa.RecordBatch) -> list[pa.Array]:
-        certain = model.probabilities(_means(binary(part[text]).to_pylist(), model.scores))
+        means, share = _measure(binary(part[text]).to_pylist(), model.scores, model.seen)
+        certain = model.probabilities(means)
         lettered = np.array([any(map(str.isalpha, t or "")) for t in part[text].to_pylist()])
         best = certain.max(axis=1) * lettered
         names = np.where(lettered, np.array(model.languages, object)[certain.argmax(axis=1)], UNKNOWN)
-        return [pa.array(names.tolist(), pa.string()), pa.array(best), pa.array(lettered & (best >= model.floor))]
+        return [pa.array(names.tolist(), pa.string()), pa.array(best), pa.array(lettered & (best >= model.floor) & (share >= model.familiar))]
 
     fields = [T.StructField("language", T.StringType()), T.StructField("confidence", T.DoubleType()), T.StructField("accepted", T.BooleanType())]
     return add_columns(docs, text, fields, compute)

@@ -30,3 +30,11 @@ def test_copies_do_not_shrink_the_sample(spark):
     assert model.languages == ["de", "en"]
     found = language.identify(docs.distinct(), model)
     assert found.where("language = lang").count() == 201
+
+
+def test_languages_never_learned_are_rejected(spark, data_root):
+    docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet")).where("length(text) > 200")
+    for known in (["en"], ["de", "en"]):
+        found = language.identify(docs, language.fit(docs.where(F.col("lang").isin(known))))
+        kept = {r.known: r.kept for r in found.groupBy(F.col("lang").isin(known).alias("known")).agg(F.avg(F.col("accepted").cast("int")).alias("kept")).collect()}
+        assert kept[True] > 0.98 and kept[False] < 0.02

@@ -19,7 +19,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 #: A value named as a credential, also in prose ("the password is ...").
 _CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api_?key|credentials?)["']?\s{0,3}(?:\bis\b|[:=])\s{0,3}["']?([^\s"'<>,;]{6,})""",
+    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api_?key|credentials?)["']?\s{0,3}[\x20\t]*(?:\bis\b|[:=])\s{0,3}[\x20\t]*["']?([^\s"'<>,;]{6,})""",
     re.IGNORECASE | re.ASCII,
 )
 _HINTS = ("pass", "pwd", "secret", "token", "api", "credential")

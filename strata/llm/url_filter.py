@@ -30,9 +30,33 @@ def settled_address(url: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(plain, r"^(?i)https?://(www\.)?", "https://"), r"(?<=[^/:])/$", "")
 
 
+def completed(link: Column, url: Column) -> Column:
+    """``link`` as a full address: what it leaves out is taken from the ``url`` of its page.
+
+    Links with a scheme stay as they are.  ``.`` and ``..`` in a relative path are followed.
+    """
+    scheme, site = F.regexp_extract(url, r"(?s)^(.*?:)//", 1), F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    own, rest = path(url), F.regexp_extract(link, r"(?s)^[^?#]*(.*)$", 1)
+    given = F.regexp_extract(link, r"(?s)^[^?#]*", 0)
+    parts = F.split(F.when(F.startswith(given, F.lit("/")), given).otherwise(F.concat(F.regexp_extract(own, r"(?s)^.*/", 0), given)), "/")
+    parts = F.when(F.element_at(parts, -1).isin(".", ".."), F.concat(parts, F.array(F.lit("")))).otherwise(parts)
+    up = lambda kept: F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+    step = lambda kept, part: F.when(part == "..", up(kept)).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
+    # The part before the first slash is empty and stays out of what ".." can take away.
+    first = F.when(parts[0] == "", 2).otherwise(1)
+    whole = F.concat(F.lit("/"), F.array_join(F.aggregate(F.slice(parts, first, F.size(parts)), F.array().cast("array<string>"), step), "/"))
+    return (
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(site == "", F.lit(None))
+        .when(F.startswith(link, F.lit("//")), F.concat(scheme, link))
+        .when(given == "", F.concat(site, own, F.when(F.startswith(rest, F.lit("#")), F.regexp_extract(url, r"\?[^#]*", 0)).otherwise(F.lit("")), rest))
+        .otherwise(F.concat(site, whole, rest))
+    )
+
+
 def redirect_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``source``, ``target``: each page's canonical link, if it names one, and its settled address."""
-    declared = F.nullif(F.regexp_extract(html, _CANONICAL, 1), F.lit(""))
+    declared = completed(F.nullif(F.regexp_extract(html, _CANONICAL, 1), F.lit("")), F.col(url))
     links = pages.select(F.col(url).alias("source"), F.explode(F.array(declared, settled_address(F.col(url)))).alias("target"))
     return links.where("source != target AND instr(source, '://') > 0 AND instr(target, '://') > 0")
 

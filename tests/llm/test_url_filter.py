@@ -40,3 +40,18 @@ def test_links_from_pages(spark):
     pages = spark.createDataFrame([("http://www.x.com/a/?utm_source=q&b=1#top", html), ("https://y.com/b", None), (None, html)], "url string, html string")
     got = sorted(map(tuple, redirect_links(pages).collect()))
     assert got == [(pages.first().url, "https://main.com/a"), (pages.first().url, "https://x.com/a/?b=1")]
+
+
+def test_relative_canonical_links(spark):
+    page = "http://example.com/a/b/p?q=1"
+    links = {
+        "/de/p": "http://example.com/de/p", "//other.org/x?y": "http://other.org/x?y", "c": "http://example.com/a/b/c", "../c/./d?e=/../f": "http://example.com/a/c/d?e=/../f",
+        "../../../..": "http://example.com/", "?z=2": "http://example.com/a/b/p?z=2", "https://full.org/../k": "https://full.org/../k",
+    }
+    html = '<link rel="canonical" href="{}">'
+    pages = spark.createDataFrame([(page, html.format(link)) for link in links] + [("no scheme", html.format("/de/p"))], "url string, html string")
+    assert {r.target for r in redirect_links(pages).collect()} == {*links.values(), "https://example.com/a/b/p?q=1"}
+    bare = spark.createDataFrame([("http://example.com", html.format("de/p"))], "url string, html string")
+    rules = spark.createDataFrame([("example.com", "/de/", "block")], "host string, path string, verdict string")
+    assert "http://example.com/de/p" in {r.target for r in redirect_links(bare).collect()}
+    assert {r.verdict for r in judge_urls(pages.limit(1), rules, redirect_links(pages.limit(1))).collect()} == {"block"}

@@ -43,7 +43,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in each document: counts by pattern, and all places as text."""
-    found = secrets.find_secrets(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, words=secrets.common_words(docs)).drop("text")
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("secrets", lambda s: s["kind"] != "password")

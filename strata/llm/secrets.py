@@ -8,9 +8,11 @@ from math import log10
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.batches import add_columns
+from strata.llm.storage import materialise
 
 #: Kinds of findings, in the order in which findings with one start are listed.
 KINDS = ("assign", "access", "hex", "password")
@@ -32,6 +34,8 @@ COMMON_WORDS = (
     "my", "key", "api", "pass", "word", "here", "none", "null", "true", "false",
     "placeholder", "sample", "demo", "dummy", "temp", "new", "old", "the", "and", "insert",
 )
+#: Whole words of letters; what has digits or signs in it may be a credential itself.
+_WORD = r"(?<![^\s\p{Punct}])\p{L}{3,24}(?![^\s\p{Punct}])"
 #: Rows of a common keyboard, for runs of neighbouring keys.
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 _KEY = {key: (x, y) for y, row in enumerate(KEY_ROWS) for x, key in enumerate(row)}
@@ -108,6 +112,29 @@ def find_spans(text: str, words: dict[str, int], hard: float) -> list[tuple[int,
     return sorted(found)
 
 
+def common_words(docs: DataFrame, text: str = "text", most: int = 100_000) -> tuple[str, ...]:
+    """The words a guesser tries, in order: ``COMMON_WORDS``, then the ``most`` frequent ones of ``docs``.
+
+    Words of 3 to 24 letters are ranked by the number of documents that have them, ties by the
+    alphabet; those tied at the limit are left out together, so that only the list itself is collected.
+    Values in credential context do not count, so a leaked password does not become a word
+    by being copied.  100,000 words cover everyday language, and a rarer one would cost about as
+    much as a few characters found by brute force.
+    """
+    plain = F.regexp_replace(F.lower(text), "(?i)" + _CONTEXT.pattern, " ")
+    found = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(plain, F.lit(_WORD), F.lit(0)))).alias("word"))
+    counts = materialise(found.groupBy("word").agg(F.count(F.lit(1)).alias("docs")), "word-counts")
+    tied = counts.groupBy("docs").agg(F.count(F.lit(1)).alias("words")).collect()
+    room, least = most, float("inf")
+    for r in sorted(tied, key=lambda r: -r.docs):
+        room -= r.words
+        if room < 0:
+            break
+        least = r.docs
+    top = sorted(counts.where(F.col("docs") >= F.lit(least)).collect(), key=lambda r: (-r.docs, r.word))
+    return tuple(dict.fromkeys((*COMMON_WORDS, *(r.word for r in top))))
+
+
 @lru_cache(maxsize=4)
 def _ranked(words: tuple[str, ...]) -> dict[str, int]:
     return {w: i for i, w in reversed(list(enumerate(words, 1)))}
@@ -119,7 +146,8 @@ def find_secrets(docs: DataFrame, text: str = "text", words: tuple[str, ...] = C
     ``assign``: a value of 12 characters or more assigned to a credential's name.  ``access``: an
     access key id.  ``hex``: 16 or more lower-case hex digits.  ``password``: a value in credential
     context that takes 10 to the power ``hard`` guesses or more, which tells real credentials from
-    placeholders such as ``changeme2024``.  ``words`` are the words a guesser tries, in order.
+    placeholders such as ``changeme2024``.  ``words`` are the words a guesser tries, in order; those
+    of ``common_words`` also keep ordinary words after a credential's name from being reported.
     Findings of different kinds may overlap.  A null text has none; a column ``secrets`` is replaced.
     """
     span = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])

@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.functions.paths import file_name, snapshot_batch
+from strata.functions.paths import file_name, route, snapshot_batch
 from strata.operators.conform import conform
 from strata.operators.incremental import merge_latest
 from strata.operators.ranking import latest
@@ -202,6 +202,11 @@ def _arriving_files(spark: SparkSession, landing_root: str, max_files_per_trigge
     )
 
 
+def _hidden(file_path: Column) -> Column:
+    """Whether Spark's file stream passes over a file, for its own name or that of a folder below the root."""
+    return F.exists(F.split(file_path, "/"), lambda part: part.rlike(HIDDEN))
+
+
 def stream_file_history(
     spark: SparkSession,
     landing_root: str,
@@ -218,7 +223,9 @@ def stream_file_history(
     Columns are bound by each file's own header, so their order may change and columns may be
     added while the stream runs.  Rows count as loaded when their file was last modified, or at the
     ``ingestion_ts`` that ``load_times`` gives for its ``file_path``.  A file that cannot be read
-    stops the stream, which tries it again when restarted, so no file is passed over.
+    stops the stream, which tries it again when restarted, so no file is passed over.  Files that
+    Spark's stream hides (a name or folder with ``_`` or ``.`` first) are folded whenever this is
+    called, each once; the table ``<name>__hidden_files`` lists those that are done.
     """
 
     def fold(batch: DataFrame, epoch: int) -> None:
@@ -230,6 +237,14 @@ def stream_file_history(
         missing = {c: F.lit(None).cast("string") for c in spec.column_names if c not in rows.columns}
         fold_history(tables, name, spec, conform(rows.withColumns(lineage | missing), spec))
 
+    done = f"{name}__hidden_files"
+    hidden = list_landing(spark, landing_root).where(_hidden(F.col("file_path")) & (route(F.col("file_name"), RETAIL_ENTITIES) == spec.name))
+    if tables.exists(done):
+        hidden = hidden.join(tables.read(done), "file_path", "left_anti")
+    if not hidden.isEmpty():
+        fold(hidden, -1)
+        # Folding twice changes nothing, so a stop before this line does no harm.
+        tables.append(hidden.select("file_path"), done)
     return _start(_arriving_files(spark, landing_root, max_files_per_trigger), checkpoint, fold, trigger)
 
 
@@ -248,8 +263,8 @@ def stream_landing(
     The stream lists new files; each micro-batch hands them to :func:`ingest`, which
     skips files that are loaded already, so a replayed micro-batch loads nothing
     twice.  Per-file outcomes are appended to the appended table ``report_table``.  A stream
-    names a file only once, and never one that Spark hides (``_`` or ``.`` first), so such
-    files, and those that failed or were empty before, are tried again whenever this is called.
+    names a file only once, and never one that Spark hides (a name or folder with ``_`` or ``.``
+    first), so such files, and those that failed or were empty before, are tried again whenever this is called.
     """
     _ingest_leftovers(spark, landing_root, tables, specs, report_table)
 
@@ -261,7 +276,7 @@ def stream_landing(
 
 def _ingest_leftovers(spark: SparkSession, landing_root: str, tables: Tables, specs: Sequence[EntitySpec], report_table: str) -> None:
     listed = list_landing(spark, landing_root)
-    again = F.col("file_name").rlike(HIDDEN)
+    again = _hidden(F.col("file_path"))
     if tables.exists(report_table):
         missed = tables.read(report_table).where(F.col("status").isin(FAILED, EMPTY)).select("file_path", F.lit(True).alias("_missed"))
         listed = listed.join(missed.distinct(), "file_path", "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata.plans.silver import read_latest
 from strata.session import fresh_dir
 from strata.sources.tables import Tables
+from strata.spec import STORES
 from strata.streaming import jobs
 
 RAW = (
@@ -89,3 +90,20 @@ def test_a_repaired_file_is_loaded_by_the_restarted_stream(spark):
     (folder / "stores_a.csv.gz").write_bytes(gzip.compress(b"StoreID,Region\nS1,East\n"))
     jobs.stream_landing(spark, str(root), tables, checkpoint).awaitTermination()
     assert sorted(r.StoreID for r in tables.read("bronze/stores_raw").collect()) == ["S1", "S2"]
+
+
+def test_hidden_files_and_folders_are_not_lost(spark):
+    root = Path(tempfile.mkdtemp(prefix="strata-landing-"))
+    day = root / "lake/landing/day_1"
+    (day / "_late").mkdir(parents=True)
+    (day / "stores_a.csv").write_text("StoreID,Region\nS1,East\n")
+    (day / "_stores_b.csv").write_text("StoreID,Region\nS2,West\n")
+    (day / "_late/stores_c.csv").write_text("StoreID,Region\nS3,North\n")
+    tables = Tables(spark, fresh_dir(spark, "test-hidden"))
+    history_checkpoint, landing_checkpoint = fresh_dir(spark, "test-hidden-ck"), fresh_dir(spark, "test-hidden-ck")
+    for _ in range(2):
+        jobs.stream_file_history(spark, str(root), tables, "history", STORES, history_checkpoint).awaitTermination()
+        jobs.stream_landing(spark, str(root), tables, landing_checkpoint).awaitTermination()
+        assert sorted(r.StoreID for r in tables.read("history").collect()) == ["S1", "S2", "S3"]
+        assert sorted(r.StoreID for r in tables.read("bronze/stores_raw").collect()) == ["S1", "S2", "S3"]
+    assert tables.read("history__hidden_files").count() == 2

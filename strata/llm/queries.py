@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, embeddings, jaccard, language, mixing, packing, passages, secrets, url_filter
+from strata.llm import decontaminate, embeddings, filter_audit, jaccard, language, mixing, packing, passages, quality, secrets, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +85,16 @@ def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Direct links and connected group of every vector at a cosine of 0.9 or more."""
     return embeddings.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language's documents, step by step, in every order."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document, and whether it is kept, by a model learned from the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit(docs.join(labels, "doc_id"), good="label")
+    return quality.judge_quality(docs, model).drop("text")

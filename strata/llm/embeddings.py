@@ -61,7 +61,7 @@ def _labels(links: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[n
 def _compare(axes: np.ndarray, least: float):
     def compare(tile: pa.Table) -> pa.Table:
         """Rows ``a``, ``b``, ``n``: a link to keep the tile connected, and links to count for ``a``."""
-        ids, copies, side = (tile[c].to_numpy() for c in ("id", "copies", "side"))
+        ids, copies, side, length = (tile[c].to_numpy() for c in ("id", "copies", "side", "length"))
         unit = _matrix(tile["vector"])
         unit /= np.linalg.norm(unit, axis=1)[:, None]
         turned = unit @ axes
@@ -79,7 +79,7 @@ def _compare(axes: np.ndarray, least: float):
                 if not len(p) or same and i == j and able.sum() == len(a):
                     continue
                 a, b = a[p], b[q]
-                near = unit[a] @ unit[b].T >= least
+                near = (unit[a] @ unit[b].T >= least) & (length[a][:, None] == length[b])
                 if same and i == j:
                     near &= a[:, None] != b
                 counts[a] += near @ copies[b]
@@ -120,13 +120,18 @@ def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
     first, the lengths of what is left bound the rest, and only blocks in which some pair can still
     reach the threshold are multiplied in full.  The number of comparisons grows with the square of
     the number of different vectors.  Vectors that are null, empty, zero, or hold null or non-finite
-    numbers, and rows with a null id, link with nothing.  All vectors need one length.
+    numbers, and rows with a null id, link with nothing; nor do vectors of different lengths.
     """
     ship(__name__.partition(".")[0])
     source = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     usable = source.where(F.col("id").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
-    classes = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    # Squares of very small or large numbers leave the range of a double, so such vectors are scaled first.
+    widest = F.array_max(F.transform("vector", F.abs))
+    usable = usable.withColumn("vector", F.when(widest.between(1e-100, 1e100), F.col("vector")).otherwise(F.transform("vector", lambda x: F.try_divide(x, widest))))
+    longest = usable.agg(F.max(F.size("vector"))).first()[0] or 0
+    usable = usable.withColumns({"length": F.size("vector"), "vector": F.concat("vector", F.array_repeat(F.lit(0.0), longest - F.size("vector")))})
+    classes = usable.groupBy("vector", "length").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
     classes = materialise(classes, "vector-classes")
     none = source.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     count = classes.count()
@@ -146,13 +151,13 @@ def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
         spark = vectors.sparkSession
         pairs = spark.createDataFrame([(i, *p) for i, own in enumerate(partners) for p in own], "tile int, pair long, side int")
         tile = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c <= F.col("place"))) if cuts else F.lit(0)
-        shared = placed.withColumn("tile", tile).join(pairs, "tile").select("pair", "side", "id", "copies", "vector")
+        shared = placed.withColumn("tile", tile).join(pairs, "tile").select("pair", "side", "id", "copies", "length", "vector")
         found = materialise(shared.groupBy("pair").applyInArrow(_compare(axes, cosine), "a long, b long, n long"), "vector-links")
         near = found.groupBy(F.col("a").alias("class")).agg(F.sum("n").alias("near"))
         joined = connected_components(found, "a", "b").withColumnRenamed("node", "class")
         each = classes.withColumnRenamed("id", "class").join(near, "class", "left").join(joined, "class", "left")
-        each = each.select("vector", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"), F.coalesce("component", "class").alias("component_id"))
-        good = usable.join(each, "vector").select("id", "n_links", "component_id")
+        each = each.select("vector", "length", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"), F.coalesce("component", "class").alias("component_id"))
+        good = usable.join(each, ["vector", "length"]).select("id", "n_links", "component_id")
         bad = source.where(~F.coalesce(F.col("id").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0), F.lit(False)))
         none = good.unionAll(bad.select("id", F.lit(0).cast("long"), "id"))
     return none.select(F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))

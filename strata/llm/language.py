@@ -47,8 +47,12 @@ class LanguageModel:
 
 
 def _subwords(texts: list[bytes], buckets: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Where each text starts, and the bucket of the subword at each byte (``buckets``: none)."""
-    data = np.frombuffer(b" ".join([*texts, b" " * max(_SIZES)]).translate(_LETTERS), np.uint8)
+    """Where each text starts, and the bucket of the subword at each byte (``buckets``: none).
+
+    The blank before a text is its own, so that its first subword counts for it; no subword reaches from
+    one text into the next.
+    """
+    data = np.frombuffer(b" ".join([b"", *texts, b" " * max(_SIZES)]).translate(_LETTERS), np.uint8)
     sizes = np.array([len(t) + 1 for t in texts], np.int64)
     out, letter = [], data != 32
     for size in _SIZES:

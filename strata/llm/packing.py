@@ -84,7 +84,7 @@ def pack_shards(docs: DataFrame, shards: int, size: str, group: str, order: str)
     by row.  Slots follow ``order`` within a parcel; rows that tie get slots in any order.  An empty
     table stays empty; columns ``shard`` and ``slot`` are replaced.
     """
-    number = F.coalesce(F.col(group).cast("long"), F.lit(0))
+    number = F.coalesce(F.col(group).cast("long").cast("string"), F.lit("none"))
     weight = F.coalesce(F.col(size).cast("long"), F.lit(0))
     groups = docs.select(number.alias("__group"), weight.alias("__size")).groupBy("__group").agg(F.sum("__size").alias("__size"))
     total = groups.agg(F.sum("__size")).first()[0] or 0
@@ -92,9 +92,9 @@ def pack_shards(docs: DataFrame, shards: int, size: str, group: str, order: str)
     # At most shards * PARCELS groups can be this large.
     large = groups.where(F.col("__size") > parcel).collect()
     spark = docs.sparkSession
-    pieces = spark.createDataFrame([(r["__group"], -(-r["__size"] // parcel)) for r in large], "__group long, __pieces long")
+    pieces = spark.createDataFrame([(r["__group"], -(-r["__size"] // parcel)) for r in large], "__group string, __pieces long")
     placed = docs.drop("shard", "slot").withColumns({"__group": number, "__size": weight}).join(F.broadcast(pieces), "__group", "left")
-    mixed = F.pmod(F.xxhash64("__group"), F.lit(shards * PARCELS))
+    mixed = F.pmod(F.xxhash64("__group"), F.lit(shards * PARCELS)).cast("string")
     placed = placed.withColumns({
         "__parcel": F.when(F.col("__pieces").isNull(), mixed).otherwise(F.col("__group")),
         "__piece": F.when(F.col("__pieces").isNull(), F.lit(-1)).otherwise(F.pmod(F.xxhash64(order), F.col("__pieces"))),
@@ -112,7 +112,7 @@ def pack_shards(docs: DataFrame, shards: int, size: str, group: str, order: str)
         for r in rows:
             places.append((r["__parcel"], r["__piece"], shard, used[shard]))
             used[shard] += r["rows"]
-    table = spark.createDataFrame(places, "__parcel long, __piece long, shard int, __from long")
+    table = spark.createDataFrame(places, "__parcel string, __piece long, shard int, __from long")
     out = placed.join(F.broadcast(table), ["__parcel", "__piece"])
     within = F.row_number().over(Window.partitionBy("__parcel", "__piece").orderBy(order))
     return out.withColumn("slot", F.col("__from") + within - 1).select(*(c for c in docs.columns if c not in ("shard", "slot")), "shard", "slot")

@@ -84,7 +84,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url: str =
     no rule fits takes the decision of its aliases, the URLs connected with it over ``links``
     (``source``, ``target``): allowed if a rule allows any of them, else blocked if a rule
     blocks any, else allowed.  Null URLs and those without ``://`` have an empty host and path
-    and are allowed unless a rule fits.  Existing columns of the added names are replaced.
+    and are allowed unless a rule fits.  Of two fitting rules of one length, the later by host and path decides, and
+    of equal rules, block.  Existing columns of the added names are replaced.
     """
     added = ("host", "path", "rule", "verdict")
     node = lambda c: F.unhex(F.md5(F.col(c)))
@@ -97,8 +98,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url: str =
         ends.join(decided, ["host", "path"]).join(groups, "node").groupBy("component")
         .agg(F.min("ruled").alias("alias_verdict"))  # "allow" sorts before "block"
     )
-    aliases = groups.join(by_group, "component").select(F.col("node").alias("__node"), "alias_verdict")
-    out = pages.drop(*added).withColumns({"host": host(F.col(url)), "path": path(F.col(url)), "__node": node(url)})
-    out = out.join(decided, ["host", "path"], "left").join(aliases, "__node", "left")
-    out = out.withColumn("verdict", F.coalesce("ruled", "alias_verdict", F.lit("allow")))
-    return out.select(*(c for c in pages.columns if c not in added), *added)
+    aliases = groups.join(by_group, "component").select("node", "alias_verdict")
+    # The pages' own columns travel as one, so that their names cannot clash.
+    kept = [c for c in pages.columns if c not in added]
+    out = pages.select(F.struct(*kept).alias("page"), host(F.col(url)).alias("host"), path(F.col(url)).alias("path"), node(url).alias("node"))
+    out = out.join(decided, ["host", "path"], "left").join(aliases, "node", "left")
+    verdict = F.coalesce("ruled", "alias_verdict", F.lit("allow")).alias("verdict")
+    return out.select(*(F.col("page")[c].alias(c) for c in kept), "host", "path", "rule", verdict)

@@ -35,3 +35,10 @@ def test_equals_brute_force_also_over_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "TILE_ROWS", 60)
     assert sorted(map(tuple, near_vectors(table).collect())) == want
     assert near_vectors(table.limit(0)).count() == 0
+
+
+def test_odd_lengths_and_extreme_numbers(spark):
+    vectors = [[1.0, 1.0], [1.0, 1.0, 0.0, 0.0], [1.0, 1.0, 0.0], [2.0, 2.0], [1e-200, 1e-200], [5e-324], [1e300, 1e300], [3.0], []]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table).collect()}
+    assert got == {0: (3, 0), 1: (0, 1), 2: (0, 2), 3: (3, 0), 4: (3, 0), 5: (1, 5), 6: (3, 0), 7: (1, 5), 8: (0, 8)}

@@ -38,3 +38,16 @@ def test_languages_never_learned_are_rejected(spark, data_root):
         found = language.identify(docs, language.fit(docs.where(F.col("lang").isin(known))))
         kept = {r.known: r.kept for r in found.groupBy(F.col("lang").isin(known).alias("known")).agg(F.avg(F.col("accepted").cast("int")).alias("kept")).collect()}
         assert kept[True] > 0.98 and kept[False] < 0.02
+
+
+def test_a_text_gets_the_same_result_alone_and_between_others(spark, data_root):
+    docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
+    model = language.fit(docs)
+    whole = [(r.text or "").encode() for r in docs.select("text").limit(300).collect()]
+    texts = [part for t in whole for part in (t, t.split(b" ")[0], t[:1], b"")] + [b"a", b"12", b"word " * 300_000]
+    measure = lambda some: language._measure(some, model.scores, model.seen)
+    together, backwards = measure(texts), measure(texts[::-1])
+    for i, text in enumerate(texts):
+        means, share = measure([text])
+        for got in ((together[0][i], together[1][i]), (backwards[0][-1 - i], backwards[1][-1 - i])):
+            assert language.np.allclose(got[0], means[0], rtol=0, atol=1e-12) and got[1] == share[0]

@@ -62,3 +62,9 @@ def test_slots_do_not_depend_on_partitions(spark):
     rows = spark.range(500).select(F.col("id").alias("doc_id"), (F.col("id") % 37).alias("size"), (F.col("id") % 101).alias("same"))
     once, again = (sorted(map(tuple, pack_shards(rows.repartition(n), 4, "size", "same", "doc_id").collect())) for n in (1, 7))
     assert once == again
+
+
+def test_null_and_zero_are_two_groups(spark):
+    rows = [(i, 10, None if i < 100 else 0, "") for i in range(200)]
+    packed = check(rows, 2, spark)
+    assert len({(r.same, r.shard) for r in packed}) == 2 == len({r.shard for r in packed})

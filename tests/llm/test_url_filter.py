@@ -55,3 +55,12 @@ def test_relative_canonical_links(spark):
     rules = spark.createDataFrame([("example.com", "/de/", "block")], "host string, path string, verdict string")
     assert "http://example.com/de/p" in {r.target for r in redirect_links(bare).collect()}
     assert {r.verdict for r in judge_urls(pages.limit(1), rules, redirect_links(pages.limit(1))).collect()} == {"block"}
+
+
+def test_clashing_columns_and_rules_of_one_length(spark):
+    rules = spark.createDataFrame([("a.org", "/", "block"), ("a.org", "/", "allow"), ("b.org", "/x", "allow")], "host string, path string, verdict string")
+    names = ("ruled", "alias_verdict", "__node", "node", "page", "host", "component", "fit")
+    pages = spark.createDataFrame([(1, "http://a.org/", *"12345678"), (2, "http://b.org/xy", *"12345678"), (3, "http://c.org/" + "long/" * 100_000, *"12345678")], "page_id long, url string, " + ", ".join(f"{n} string" for n in names))
+    got = {r.page_id: r for r in judge_urls(pages, rules, redirect_links(pages, html="page")).collect()}
+    assert {i: (r.host, r.verdict, r.ruled, r.page, r.node) for i, r in got.items()} == {
+        1: ("a.org", "block", "1", "5", "4"), 2: ("b.org", "allow", "1", "5", "4"), 3: ("c.org", "allow", "1", "5", "4")}

@@ -144,19 +144,22 @@ def _calibrate(scores: np.ndarray, good: np.ndarray, steps: int = 50) -> tuple[f
     return float(found[0] / width), float(found[1] - found[0] * centre / width)
 
 
-def fit(labelled: DataFrame, text: str = "text", good: str = "quality", per_class: int = 2_000, longest: int = 20_000) -> QualityModel:
-    """A model of at most about ``per_class`` different texts of each class (``good`` = 1 and 0).
+def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", good: str = "quality", per_class: int = 2_000, longest: int = 20_000) -> QualityModel:
+    """A model of at most about ``per_class`` different texts of each class (``good`` = 1 and 0 in ``labels``).
 
     Only this sample is bounded; it is picked by a hash of the text, so it is the same in every run, and
-    copies of a text count once.  Rows with a null text or label, and texts over ``longest`` characters,
-    are not learned from.
+    copies of a text count once.  Documents with a null text or label, and texts over ``longest`` characters,
+    are not learned from.  Labels are joined to hashes, and only the texts picked are read in full.
     """
-    rows = labelled.where(F.col(good).isin(0, 1) & F.length(text).between(1, longest)).select(F.col(text).alias("text"), (F.col(good) == 1).alias("good"))
-    size = {r.good: r.texts for r in rows.groupBy("good").agg(F.count_distinct(F.xxhash64("text")).alias("texts")).collect()}
-    place = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
+    texts = docs.where(F.length(text).between(1, longest)).select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("same"))
+    marks = labels.where(F.col(good).isin(0, 1)).select(F.col(doc_id).alias("id"), (F.col(good) == 1).alias("good"))
+    rows = texts.join(marks, "id").groupBy("same", "good").agg(F.min("id").alias("id"))
+    size = {r.good: r["count"] for r in rows.groupBy("good").count().collect()}
+    place = F.shiftrightunsigned("same", 11) / F.lit(float(1 << 53))
     limit = F.when(F.col("good"), per_class / size.get(True, 1)).otherwise(per_class / size.get(False, 1))
-    picked = rows.where(place < limit).distinct().limit(4 * per_class).collect()
-    picked.sort(key=lambda r: (r.text, r.good))
+    chosen = rows.where(place < limit).limit(4 * per_class).select("id", "good")
+    picked = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id").select("text", "good").distinct().collect()
+    picked.sort(key=lambda r: (r.text or "", r.good))
     order = np.random.default_rng(0).permutation(len(picked)).tolist()
     return train([picked[i].text for i in order], [picked[i].good for i in order])
 

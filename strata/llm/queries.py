@@ -95,6 +95,4 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts of every document, and whether it is kept, by a model learned from the labelled ones."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality.fit(docs.join(labels, "doc_id"), good="label")
-    return quality.judge_quality(docs, model).drop("text")
+    return quality.judge_quality(docs, quality.fit(docs, _table(spark, folder, "labels"))).drop("text")

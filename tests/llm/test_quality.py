@@ -35,9 +35,10 @@ def test_counts_match_a_plain_count(spark, documents, data_root):
 
 def test_held_out_labels_and_independence(spark, data_root):
     folder = data_root / "sf0.1"
-    docs = spark.read.parquet(str(folder / "documents.parquet")).join(spark.read.parquet(str(folder / "labels.parquet")), "doc_id")
+    labels = spark.read.parquet(str(folder / "labels.parquet"))
+    docs = spark.read.parquet(str(folder / "documents.parquet")).join(labels, "doc_id")
     held = F.xxhash64("text") % 4 == 0
-    model = quality.fit(docs.where(~held))
+    model = quality.fit(docs.where(~held).drop("quality"), labels)
     judged = quality.judge_quality(docs.where(held).withColumnRenamed("quality", "label"), model)
     right = {r.label: r.right for r in judged.where("NOT base_failed").groupBy("label").agg(F.avg((F.col("kept") == (F.col("label") == 1)).cast("int")).alias("right")).collect()}
     assert right[1] > 0.98 and right[0] > 0.9
@@ -48,9 +49,9 @@ def test_held_out_labels_and_independence(spark, data_root):
 
 
 def test_without_both_classes_every_text_is_good(spark):
-    rows = spark.createDataFrame([("word " * 10, 1), (None, 0), ("text", None)], "text string, quality int")
-    model = quality.fit(rows)
+    rows = spark.createDataFrame([(1, "word " * 10, 1), (2, None, 0), (3, "text", None)], "doc_id long, text string, quality int")
+    model = quality.fit(rows, rows)
     distinct = " ".join(f"w{i}" for i in range(60))
     got = quality.judge_quality(spark.createDataFrame([(distinct,), ("few words",)], "text string"), model).collect()
     assert [(r.base_failed, r.kept) for r in got] == [(False, True), (True, False)]
-    assert quality.fit(rows.limit(0)).probability(quality.np.zeros(1))[0] == 1
+    assert quality.fit(rows.limit(0), rows).probability(quality.np.zeros(1))[0] == 1

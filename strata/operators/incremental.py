@@ -1,91 +1,12 @@
-"""Incremental maintenance of keyed tables: fold new rows into stored state.
-
-Only keys that the new rows hold are recomputed; all others are carried over as they are.
-Every step is idempotent: applying the same rows twice gives the same state, so a replayed
-increment or a rerun after a stop changes nothing.
-"""
+"""Incremental maintenance of latest-row tables: fold new rows into stored state."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from strata.operators.history import _VALUES, observations
 from strata.operators.ranking import latest
-from strata.spec import END_AT, START_AT
-
-OBSERVED = "__OBSERVED"
-
-
-# --- type-2 history with observation points -------------------------------------------
-
-
-def history_state(obs: DataFrame, key: str, sequence_by: str, tracked: Sequence[str]) -> DataFrame:
-    """Versions plus the sequence values of every counted row inside each version.
-
-    Keeping the observation points lets a late row that falls inside a version split it
-    exactly as a full rebuild would (A@1, A@3, then a late B@2 gives A, B, A).  The
-    window and the per-version aggregate share the partitioning by key.
-    """
-    w = Window.partitionBy(key).orderBy(sequence_by)
-    prev = F.lag(_VALUES).over(w)
-    flagged = obs.withColumn("__chg", (prev.isNull() | ~F.col(_VALUES).eqNullSafe(prev)).cast("int"))
-    numbered = flagged.withColumn("__vid", F.sum("__chg").over(w))
-    versions = numbered.groupBy(key, "__vid").agg(
-        F.min(sequence_by).alias(START_AT),
-        F.min_by(_VALUES, sequence_by).alias(_VALUES),
-        F.sort_array(F.collect_list(sequence_by)).alias(OBSERVED),
-    )
-    wv = Window.partitionBy(key).orderBy(START_AT)
-    return versions.select(
-        F.col(key),
-        *[F.col(f"{_VALUES}.{c}").alias(c) for c in tracked],
-        F.col(START_AT),
-        F.lead(START_AT).over(wv).alias(END_AT),
-        F.col(OBSERVED),
-    )
-
-
-def build_history_state(
-    rows: DataFrame, key: str, tracked: Sequence[str], sequence_by: str = "ingestion_ts"
-) -> DataFrame:
-    """Full history state of ``rows``."""
-    return history_state(observations(rows, key, sequence_by, tracked), key, sequence_by, tracked)
-
-
-def merge_history(
-    state: DataFrame,
-    rows: DataFrame,
-    key: str,
-    tracked: Sequence[str],
-    sequence_by: str = "ingestion_ts",
-) -> DataFrame:
-    """``state`` with ``rows`` folded in.
-
-    Keys present in ``rows`` are rebuilt from their stored observation points and the new
-    rows; other keys are carried over unchanged.
-    """
-    new_obs = observations(rows, key, sequence_by, tracked)
-    keys = new_obs.select(F.col(key).alias("__k")).distinct()
-    hit = state[key].eqNullSafe(F.col("__k"))
-    old = state.join(keys, hit, "left_semi")
-    kept = state.join(keys, hit, "left_anti")
-    old_obs = old.select(
-        key, F.explode(OBSERVED).alias(sequence_by), F.struct(*[F.col(c) for c in tracked]).alias(_VALUES)
-    )
-    merged = old_obs.unionByName(new_obs).groupBy(key, sequence_by).agg(F.max(_VALUES).alias(_VALUES))
-    rebuilt = history_state(merged, key, sequence_by, tracked)
-    return kept.select(*rebuilt.columns).unionByName(rebuilt)
-
-
-def public_history(state: DataFrame) -> DataFrame:
-    """History columns only: drops the observation points."""
-    return state.drop(OBSERVED)
-
-
-# --- latest row per key ----------------------------------------------------------------
 
 
 def merge_latest(

@@ -385,8 +385,7 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _incremental_history(spark: SparkSession, data_dir: str, spec: EntitySpec) -> DataFrame:
-    from strata.operators.incremental import public_history
-    from strata.plans.silver import fold_history
+    from strata.plans.histories import fold_history, read_history
     from strata.session import fresh_dir
     from strata.sources.tables import Tables
 
@@ -398,7 +397,7 @@ def _incremental_history(spark: SparkSession, data_dir: str, spec: EntitySpec) -
     # The second increment is applied again at the end: a replay must change nothing.
     for inc in increments + [increments[1]]:
         fold_history(tables, "history", spec, inc)
-    return public_history(tables.read("history"))
+    return read_history(tables, "history")
 
 
 def scd2_customers_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ from strata.operators.incremental import merge_latest
 from strata.operators.ranking import latest
 from strata.operators.sales import preferred_payment, priced
 from strata.plans.bronze import EMPTY, FAILED, ingest, read_landing
-from strata.plans.silver import TIE_BREAK, fold_history, fold_transactions, read_latest, upsert_latest
+from strata.plans.histories import fold_history
+from strata.plans.silver import TIE_BREAK, fold_transactions, read_latest, upsert_latest
 from strata.sources.landing import HIDDEN, list_landing, path_of, root_uri
 from strata.sources.tables import Tables
 from strata.spec import RETAIL_ENTITIES, TRANSACTIONS, EntitySpec
@@ -73,7 +74,10 @@ def stream_history(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Fold streamed raw dimension rows into a stored type-2 history."""
+    """Fold streamed raw dimension rows into a type-2 history of the stream's own.
+
+    :func:`strata.plans.histories.read_history` reads it.
+    """
 
     def fold(batch: DataFrame, epoch: int) -> None:
         fold_history(tables, name, spec, conform(batch, spec))

@@ -6,8 +6,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from strata.operators.history import scd2
-from strata.operators.incremental import public_history
-from strata.plans.silver import MOST_FOLDERS, fold_history, fold_transactions, read_latest
+from strata.plans.histories import MOST_FOLDERS, fold_history, read_history
+from strata.plans.silver import fold_transactions, read_latest
 from strata.session import fresh_dir
 from strata.sources.tables import Tables
 from strata.spec import STORES
@@ -29,12 +29,12 @@ def test_late_row_splits_a_collapsed_version_and_replay_changes_nothing(spark):
     first = spark.createDataFrame([("S1", "n", "c", "A", ts(1)), ("S1", "n", "c", "A", ts(3))], ROWS)
     late = spark.createDataFrame([("S1", "n", "c", "B", ts(2)), (None, "n", "c", "Z", ts(2))], ROWS)
     fold_history(tables, "h", STORES, first)
-    assert _versions(public_history(tables.read("h"))) == [("S1", "A", 1, 0)]
+    assert _versions(read_history(tables, "h")) == [("S1", "A", 1, 0)]
     fold_history(tables, "h", STORES, late)
     fold_history(tables, "h", STORES, late)
     fold_history(tables, "h", STORES, first)
     expected = _versions(scd2(first.unionByName(late), "StoreID", STORES.attributes))
-    assert _versions(public_history(tables.read("h"))) == expected
+    assert _versions(read_history(tables, "h")) == expected
     assert ("S1", "B", 2, 3) in expected and ("S1", "A", 3, 0) in expected
 
 
@@ -104,10 +104,10 @@ def test_stopped_writes_do_not_count_and_can_be_repeated(spark):
 
     fold_history(tables, "h", STORES, first)
     _stopped_write(tables, "h", "v00000002-stopped", change)
-    assert _versions(public_history(tables.read("h"))) == [("S1", "A", 1, 0), ("S2", "A", 1, 0)]
+    assert _versions(read_history(tables, "h")) == [("S1", "A", 1, 0), ("S2", "A", 1, 0)]
     fold_history(tables, "h", STORES, change)
     expected = _versions(scd2(first.unionByName(change), "StoreID", STORES.attributes))
-    assert _versions(public_history(tables.read("h"))) == expected
+    assert _versions(read_history(tables, "h")) == expected
 
 
 def test_tagged_version_is_known_once_complete(spark):

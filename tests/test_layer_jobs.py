@@ -4,7 +4,10 @@ import pytest
 
 from strata.plans import queries as q
 from strata.plans import queries_sql as sql
-from strata.plans.silver import read_silver
+from strata.plans.layers import SILVER_TABLES
+from strata.plans.silver import QUARANTINE_TABLE, apply_silver_increment, read_silver, refresh_silver, silver_name
+from strata.session import fresh_dir
+from strata.sources.tables import Tables
 from tests.compare import assert_same_rows, duck, spark_rows
 
 
@@ -34,10 +37,6 @@ def test_incremental_history_equals_full_build(spark, odd_dir, fn, text):
 
 
 def test_silver_incremental_equals_full_refresh(spark, odd_dir):
-    from strata.plans.silver import apply_silver_increment, refresh_silver
-    from strata.session import fresh_dir
-    from strata.sources.tables import Tables
-
     raw = q.read_raw(spark, odd_dir)
     full = Tables(spark, fresh_dir(spark, "full"))
     refresh_silver(raw, full)
@@ -52,25 +51,41 @@ def test_silver_incremental_equals_full_refresh(spark, odd_dir):
         assert_same_rows(spark_rows(a), spark_rows(b))
 
 
-def test_increment_takes_every_load_that_silver_lacks(spark, odd_dir):
-    from strata.plans.silver import QUARANTINE_TABLE, apply_silver_increment, refresh_silver, silver_name, unfolded
-    from strata.session import fresh_dir
-    from strata.sources.tables import Tables
+class StoppingTables(Tables):
+    """Tables whose job is stopped, for the test, at one of its writes."""
+
+    def __init__(self, spark, root, writes):
+        super().__init__(spark, root)
+        self.left = writes
 
+    def _write(self, *args):
+        self.left -= 1
+        if self.left < 0:
+            raise InterruptedError(args[1])
+        super()._write(*args)
+
+
+def test_every_stop_is_made_good_by_the_next_run(spark, odd_dir):
     raw = q.read_raw(spark, odd_dir)
     cut = q.SILVER_INCREMENT_CUTOFFS
-    tables = Tables(spark, fresh_dir(spark, "catch-up"))
-    refresh_silver(q._by_load_time(raw, None, cut[0]), tables)
-    # Loads up to the second cut reached the raw tables in a run that stopped before silver.
-    assert unfolded(q._by_load_time(raw, None, cut[1]), tables)["transactions"].count() > 0
-    apply_silver_increment(unfolded(raw, tables), tables)
-    assert all(rows.isEmpty() for rows in unfolded(raw, tables).values())
-    full = Tables(spark, fresh_dir(spark, "catch-up-full"))
-    refresh_silver(raw, full)
-    for table in ("transactions", "products_scd2", "stores_scd2"):
-        again = read_silver(full, table)
-        assert_same_rows(spark_rows(read_silver(tables, table).select(*again.columns)), spark_rows(again))
-    assert tables.read(silver_name(QUARANTINE_TABLE)).count() == full.read(silver_name(QUARANTINE_TABLE)).count()
+    expected = {}
+    for hi in (cut[0], None):
+        full = Tables(spark, fresh_dir(spark, "full"))
+        refresh_silver(q._by_load_time(raw, None, hi), full)
+        expected[hi] = {t: spark_rows(read_silver(full, t)) for t in (*SILVER_TABLES, QUARANTINE_TABLE)}
+    tables = Tables(spark, fresh_dir(spark, "stops"))
+    # Each run is stopped at a later write; the tables are missing at first and grow in the second half.
+    for hi in (cut[0], None):
+        rows = q._by_load_time(raw, None, hi)
+        for writes in (0, 2, 3):
+            with pytest.raises(InterruptedError):
+                apply_silver_increment(rows, StoppingTables(spark, tables.root, writes))
+        apply_silver_increment(rows, tables)
+        for table, want in expected[hi].items():
+            assert_same_rows(spark_rows(read_silver(tables, table)), want)
+    before = {t: tables.folders(silver_name(t)) for t in expected[None]}
+    apply_silver_increment(raw, tables)
+    assert before == {t: tables.folders(silver_name(t)) for t in expected[None]}
 
 
 def test_reports_are_published_and_replaced(spark, odd_dir):

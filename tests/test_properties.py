@@ -7,9 +7,8 @@ import tempfile
 from pathlib import Path
 
 from strata.operators.history import scd2
-from strata.operators.incremental import public_history
 from strata.plans.bronze import ingest
-from strata.plans.silver import fold_history
+from strata.plans.histories import fold_history, read_history
 from strata.session import fresh_dir
 from strata.sources.tables import Tables
 from strata.spec import STORES
@@ -65,4 +64,4 @@ def test_incremental_history_equals_full_build_for_random_splits(spark):
         tables = Tables(spark, fresh_dir(spark, f"test-prop-{trial}"))
         for part in parts + [parts[0]]:
             fold_history(tables, "h", STORES, spark.createDataFrame(part, ROWS))
-        assert _versions(public_history(tables.read("h"))) == full
+        assert _versions(read_history(tables, "h")) == full

@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from strata.plans.histories import read_history
 from strata.plans.silver import read_latest
 from strata.session import fresh_dir
 from strata.sources.tables import Tables
@@ -104,6 +105,6 @@ def test_hidden_files_and_folders_are_not_lost(spark):
     for _ in range(2):
         jobs.stream_file_history(spark, str(root), tables, "history", STORES, history_checkpoint).awaitTermination()
         jobs.stream_landing(spark, str(root), tables, landing_checkpoint).awaitTermination()
-        assert sorted(r.StoreID for r in tables.read("history").collect()) == ["S1", "S2", "S3"]
+        assert sorted(r.StoreID for r in read_history(tables, "history").collect()) == ["S1", "S2", "S3"]
         assert sorted(r.StoreID for r in tables.read("bronze/stores_raw").collect()) == ["S1", "S2", "S3"]
     assert tables.read("history__hidden_files").count() == 2

@@ -35,7 +35,7 @@ from strata.functions.paths import DAY_BATCH, route, snapshot_batch
 from strata.operators.conform import union_all
 from strata.plans.concurrent import run_all
 from strata.session import shared_dir
-from strata.sources.landing import list_landing, path_of, probe_headers, read_csv_group, readable_uri
+from strata.sources.landing import Zone, list_landing, path_of, probe_headers, read_csv_group, readable_uri
 from strata.sources.tables import Tables
 from strata.spec import RAW_LINEAGE, RETAIL_ENTITIES, EntitySpec
 
@@ -85,18 +85,32 @@ def load_records(tables: Tables, specs: Sequence[EntitySpec]) -> DataFrame | Non
     """
     known = set()
     if tables.exists(LOAD_RECORDS):
-        known = {r.folder for r in tables.read(LOAD_RECORDS).select("folder").distinct().collect()}
-    counted = []
+        known = {tuple(r) for r in tables.read(LOAD_RECORDS).select("entity", "folder").distinct().collect()}
+    counted, current = [], set()
     for spec in specs:
-        if new := [folder for folder in tables.folders(raw_name(spec)) if folder not in known]:
-            folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
-            rows = tables.read(raw_name(spec), new).select(folder.alias("folder"), F.col("source_file_path").alias("file_path"), "ingestion_ts")
-            counted.append(rows.groupBy(F.lit(spec.name).alias("entity"), "folder", "file_path", "ingestion_ts").agg(F.count(F.lit(1)).alias("row_count")))
+        folders = tables.folders(raw_name(spec))
+        current |= {(spec.name, folder) for folder in folders}
+        if new := [folder for folder in folders if (spec.name, folder) not in known]:
+            rows = _with_folder(tables.read(raw_name(spec), new)).select("folder", F.col("source_file_path").alias("file_path"), "ingestion_ts")
+            noted = tables.loads(raw_name(spec), new).select("folder", F.col("source_file_path").alias("file_path"), "ingestion_ts")
+            # A file that was loaded stays so, even if none of its rows is left.
+            files = rows.withColumn("row", F.lit(1)).unionByName(noted.withColumn("row", F.lit(0)))
+            files = files.groupBy("file_path", "ingestion_ts").agg(F.max_by("folder", "row").alias("folder"), F.sum("row").alias("row_count"))
+            counted.append(files.select(F.lit(spec.name).alias("entity"), "folder", "file_path", "ingestion_ts", "row_count"))
     if counted:
         tables.append(union_all(counted).coalesce(1), LOAD_RECORDS)
         if len(tables.folders(LOAD_RECORDS)) > RECORD_FOLDERS:
             tables.publish(tables.read(LOAD_RECORDS).coalesce(1), LOAD_RECORDS)
-    return tables.read(LOAD_RECORDS) if tables.exists(LOAD_RECORDS) else None
+    if not tables.exists(LOAD_RECORDS):
+        return None
+    named = {spec.name for spec in specs}
+    replaced = [folder for entity, folder in known - current if entity in named]
+    return tables.read(LOAD_RECORDS).where(~F.col("folder").isin(replaced))
+
+
+def _with_folder(rows: DataFrame) -> DataFrame:
+    """``rows`` of a table with the name of the ``folder`` that holds each."""
+    return rows.withColumn("folder", F.element_at(F.split("_metadata.file_path", "/"), -2))
 
 
 def _start_time(run_ts: dt.datetime | None, last: dt.datetime | None) -> dt.datetime:
@@ -111,7 +125,7 @@ def _start_time(run_ts: dt.datetime | None, last: dt.datetime | None) -> dt.date
 
 def plan_files(
     spark: SparkSession,
-    landing_root: str,
+    landing_root: str | Zone,
     tables: Tables,
     specs: Sequence[EntitySpec] = RETAIL_ENTITIES,
     manifest: DataFrame | None = None,
@@ -198,7 +212,7 @@ def _entity_frame(spark: SparkSession, files: list[_File], options) -> DataFrame
 
 
 def read_landing(
-    spark: SparkSession, landing_root: str, spec: EntitySpec, specs: Sequence[EntitySpec] = RETAIL_ENTITIES,
+    spark: SparkSession, landing_root: str | Zone, spec: EntitySpec, specs: Sequence[EntitySpec] = RETAIL_ENTITIES,
     csv_options: dict | None = None, manifest: DataFrame | None = None, skip_unreadable: bool = True,
 ) -> DataFrame:
     """All landing files routed to ``spec`` in one DataFrame, columns bound by each file's header.
@@ -221,7 +235,7 @@ def read_landing(
 
 def ingest(
     spark: SparkSession,
-    landing_root: str,
+    landing_root: str | Zone,
     tables: Tables,
     specs: Sequence[EntitySpec] = RETAIL_ENTITIES,
     run_ts: dt.datetime | None = None,
@@ -278,6 +292,44 @@ def ingest(
     return report
 
 
+def reload_files(
+    spark: SparkSession, landing_root: str | Zone, tables: Tables, paths: Sequence[str],
+    specs: Sequence[EntitySpec] = RETAIL_ENTITIES, csv_options: dict | None = None,
+) -> dict[str, DataFrame]:
+    """Replace the raw rows of loaded files by what the files at the same addresses hold now.
+
+    New rows take the load time of those they replace, so later deliveries still win.  Only the folders that
+    hold these files are written anew, and an entity's files change all at once or not at all; a stopped run is
+    simply run again.  Files that were never loaded are left to :func:`ingest`, and one that is missing or
+    cannot be read raises an error before anything is changed.  Returns the loads concerned per entity, for
+    :func:`strata.plans.silver.restate_loads`.
+    """
+    records = load_records(tables, specs)
+    held = [] if records is None else records.where(F.col("file_path").isin(list(paths))).collect()
+    times = {r.file_path: r.ingestion_ts for r in held}
+    listed = list_landing(spark, landing_root).where(F.col("file_path").isin(list(times)))
+    routed = listed.withColumns({"entity": route(F.col("file_name"), specs), "snapshot_batch": snapshot_batch(F.col("file_path"))})
+    files = _with_headers(spark, routed)
+    missing = times.keys() - {f.file_path for f in files}
+    if problems := [f"{f.file_path}: {f.error}" for f in files if f.error] + [f"{path}: missing" for path in sorted(missing)]:
+        raise OSError("cannot reload " + "; ".join(problems))
+    for f in files:
+        f.ts = times[f.file_path]
+    schema = "source_file_path string, ingestion_ts timestamp"
+    done = {}
+    for spec in specs:
+        own = [f for f in files if f.entity == spec.name]
+        if own:
+            folders = sorted({r.folder for r in held if r.entity == spec.name})
+            rows = tables.read(raw_name(spec), folders).where(~F.col("source_file_path").isin([f.file_path for f in own]))
+            if filled := [f for f in own if f.has_data]:
+                rows = rows.unionByName(_entity_frame(spark, filled, csv_options), allowMissingColumns=True)
+            loads = records.where((F.col("entity") == spec.name) & F.col("folder").isin(folders))
+            tables.replace(rows, raw_name(spec), folders, loads.withColumnRenamed("file_path", "source_file_path"))
+            done[spec.name] = spark.createDataFrame([(f.file_path, f.ts) for f in own], schema)
+    return done
+
+
 def _append_isolating_failures(spark, tables, spec, files, options, on_commit) -> None:
     if not files:
         return

@@ -2,8 +2,8 @@
 
 Everything goes through Hadoop's FileSystem API, so any store that Spark can read works the
 same: local disk, HDFS or object stores.  Listing and header probes are small requests, sent
-side by side from the driver; file contents are read by the executors only.  Paths are
-reported relative to the root, with a leading ``/``, exactly as written (not URL-encoded).
+side by side from the driver; file contents are read by the executors only.  A file is known by
+its full address, scheme and container included, exactly as written (not URL-encoded).
 
 CSV files are read with Spark's CSV source and its default dialect (``header`` on,
 every value a string): empty fields become null, short rows are padded with nulls,
@@ -19,6 +19,7 @@ import datetime as dt
 import re
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,17 @@ _HEADER_PROBE_BYTES = 1 << 16
 _URI = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?(/.*)$"
 
 
+@dataclass(frozen=True)
+class Zone:
+    """A landing zone that lies at ``root``, while its files are known by addresses below ``known_as``.
+
+    The two differ where a zone was moved or is mounted elsewhere, and its files keep their old addresses.
+    """
+
+    root: str
+    known_as: str
+
+
 def path_of(uri: str) -> str:
     """The path of a plain (not percent-encoded) URI, without scheme, bucket, container or host."""
     found = re.match(_URI, uri, re.DOTALL)
@@ -58,27 +70,33 @@ def root_uri(spark: SparkSession, root: str) -> str:
     return fs.makeQualified(path).toString().rstrip("/")
 
 
-def list_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root`` at any depth, hidden and zero-byte files included.
+def place_of(spark: SparkSession, zone: str | Zone) -> tuple[str, str]:
+    """Where a zone lies, in full, and what its files' addresses begin with instead: the same unless it says so."""
+    base = root_uri(spark, zone.root if isinstance(zone, Zone) else zone)
+    return base, zone.known_as if isinstance(zone, Zone) else base
+
+
+def list_landing(spark: SparkSession, zone: str | Zone) -> DataFrame:
+    """Every file of a landing zone at any depth, hidden and zero-byte files included.
 
-    Columns: file_path (relative to root, leading ``/``), file_name, size_bytes,
-    modified_ts and uri (where to read it).  Directories give no rows.
+    Columns: file_path (the full address), file_name, size_bytes, modified_ts and uri (where to
+    read it).  Directories give no rows.
     """
-    fs, _ = _open(spark, root)
-    base = root_uri(spark, root)
+    base, known_as = place_of(spark, zone)
+    fs, _ = _open(spark, base + "/")
 
     def entries(folder: str) -> tuple[list[tuple], list[str]]:
         files, folders = [], []
         for status in fs.listStatus(spark._jvm.org.apache.hadoop.fs.Path(folder)):
             uri = status.getPath().toString()
-            if status.isDirectory():
+            if status.isDirectory() or status.isSymlink() and fs.getFileStatus(status.getPath()).isDirectory():
                 folders.append(uri)
             else:
                 changed = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
-                files.append((uri[len(base) :], uri.rsplit("/", 1)[-1], status.getLen(), changed, uri))
+                files.append((known_as + uri[len(base) :], uri.rsplit("/", 1)[-1], status.getLen(), changed, uri))
         return files, folders
 
-    rows, level = [], [base or root]
+    rows, level = [], [base + "/"]
     with ThreadPoolExecutor(REQUESTS) as pool:
         while level:
             found = list(pool.map(entries, level))

@@ -24,6 +24,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: What identifies a load: the delivered file and the time at which it was loaded.
 LOAD = ("source_file_path", "ingestion_ts")
@@ -98,12 +99,15 @@ class Tables:
         return self.spark.read.option("mergeSchema", str(len(paths) > 1).lower()).parquet(*paths)
 
     def loads(self, name: str, folders: Sequence[str] | None = None) -> DataFrame:
-        """The loads that the current version, or some of its ``folders``, were written with."""
+        """The loads that the current version, or some of its ``folders``, were written with, and in which ``folder``."""
         version, current = self._current(name)
         noted = {mark.getParent().getName().removesuffix(_LOADS) for mark in self._found(f"{name}/{version}/*{_LOADS}/_SUCCESS")}
         paths = [f"{self.location(name)}/{version}/{folder}{_LOADS}" for folder in folders or current if folder in noted]
         schema = f"{LOAD[0]} string, {LOAD[1]} timestamp"
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        if not paths:
+            return self.spark.createDataFrame([], schema + ", folder string")
+        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        return self.spark.read.schema(schema).parquet(*paths).withColumn("folder", F.regexp_replace(folder, f"{_LOADS}$", ""))
 
     def append(self, df: DataFrame, name: str, loads: DataFrame | None = None) -> None:
         """Add rows, all or none; new columns widen the table."""

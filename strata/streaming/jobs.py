@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +23,7 @@ from strata.operators.sales import preferred_payment, priced
 from strata.plans.bronze import EMPTY, FAILED, ingest, read_landing
 from strata.plans.histories import fold_history
 from strata.plans.silver import TIE_BREAK, fold_transactions, read_latest, upsert_latest
-from strata.sources.landing import HIDDEN, list_landing, path_of, root_uri
+from strata.sources.landing import HIDDEN, Zone, list_landing, path_of, place_of
 from strata.sources.tables import Tables
 from strata.spec import RETAIL_ENTITIES, TRANSACTIONS, EntitySpec
 
@@ -189,16 +189,16 @@ def totals_as_payment_preference(totals: DataFrame) -> DataFrame:
     return preferred_payment(per_method)
 
 
-def _arriving_files(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None) -> DataFrame:
+def _arriving_files(spark: SparkSession, landing_root: str | Zone, max_files_per_trigger: int | None) -> DataFrame:
     """Landing files as a stream, with the columns that :func:`list_landing` gives them."""
-    base = root_uri(spark, landing_root)
+    base, known_as = place_of(spark, landing_root)
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = F.regexp_extract("path", r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?(/.*)$", 1)
     rel = F.substring(path, len(path_of(base)) + 1, 1 << 30)
-    return reader.load(landing_root).select(
-        rel.alias("file_path"),
+    return reader.load(base + "/").select(
+        F.concat(F.lit(known_as), rel).alias("file_path"),
         file_name(rel).alias("file_name"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_ts"),
@@ -206,14 +206,16 @@ def _arriving_files(spark: SparkSession, landing_root: str, max_files_per_trigge
     )
 
 
-def _hidden(file_path: Column) -> Column:
-    """Whether Spark's file stream passes over a file, for its own name or that of a folder below the root."""
-    return F.exists(F.split(file_path, "/"), lambda part: part.rlike(HIDDEN))
+def _listed(spark: SparkSession, landing_root: str | Zone) -> DataFrame:
+    """The landing files, and whether Spark's file stream hides them, for their name or that of a folder in the zone."""
+    base, _ = place_of(spark, landing_root)
+    below = F.substring("uri", len(base) + 1, 1 << 30)
+    return list_landing(spark, landing_root).withColumn("hidden", F.exists(F.split(below, "/"), lambda part: part.rlike(HIDDEN)))
 
 
 def stream_file_history(
     spark: SparkSession,
-    landing_root: str,
+    landing_root: str | Zone,
     tables: Tables,
     name: str,
     spec: EntitySpec,
@@ -226,14 +228,17 @@ def stream_file_history(
 
     Columns are bound by each file's own header, so their order may change and columns may be
     added while the stream runs.  Rows count as loaded when their file was last modified, or at the
-    ``ingestion_ts`` that ``load_times`` gives for its ``file_path``.  A file that cannot be read
+    ``ingestion_ts`` that ``load_times`` gives for its ``file_path``, if any.  A file that cannot be read
     stops the stream, which tries it again when restarted, so no file is passed over.  Files that
     Spark's stream hides (a name or folder with ``_`` or ``.`` first) are folded whenever this is
     called, each once; the table ``<name>__hidden_files`` lists those that are done.
     """
 
     def fold(batch: DataFrame, epoch: int) -> None:
-        times = batch.select("file_path", F.col("modified_ts").alias("ingestion_ts")) if load_times is None else load_times
+        times = batch.select("file_path", F.col("modified_ts").alias("ingestion_ts"))
+        if load_times is not None:
+            given = load_times.select("file_path", F.col("ingestion_ts").alias("_given"))
+            times = times.join(given, "file_path", "left").select("file_path", F.coalesce("_given", "ingestion_ts").alias("ingestion_ts"))
         rows = read_landing(spark, landing_root, spec, manifest=batch, skip_unreadable=False)
         rows = rows.join(times.select(F.col("file_path").alias("source_file_path"), "ingestion_ts"), "source_file_path")
         path = F.col("source_file_path")
@@ -242,7 +247,7 @@ def stream_file_history(
         fold_history(tables, name, spec, conform(rows.withColumns(lineage | missing), spec))
 
     done = f"{name}__hidden_files"
-    hidden = list_landing(spark, landing_root).where(_hidden(F.col("file_path")) & (route(F.col("file_name"), RETAIL_ENTITIES) == spec.name))
+    hidden = _listed(spark, landing_root).where(F.col("hidden") & (route(F.col("file_name"), RETAIL_ENTITIES) == spec.name)).drop("hidden")
     if tables.exists(done):
         hidden = hidden.join(tables.read(done), "file_path", "left_anti")
     if not hidden.isEmpty():
@@ -254,7 +259,7 @@ def stream_file_history(
 
 def stream_landing(
     spark: SparkSession,
-    landing_root: str,
+    landing_root: str | Zone,
     tables: Tables,
     checkpoint: str,
     specs: Sequence[EntitySpec] = RETAIL_ENTITIES,
@@ -278,14 +283,14 @@ def stream_landing(
     return _start(_arriving_files(spark, landing_root, max_files_per_trigger), checkpoint, fold, trigger)
 
 
-def _ingest_leftovers(spark: SparkSession, landing_root: str, tables: Tables, specs: Sequence[EntitySpec], report_table: str) -> None:
-    listed = list_landing(spark, landing_root)
-    again = _hidden(F.col("file_path"))
+def _ingest_leftovers(spark: SparkSession, landing_root: str | Zone, tables: Tables, specs: Sequence[EntitySpec], report_table: str) -> None:
+    listed = _listed(spark, landing_root)
+    again = F.col("hidden")
     if tables.exists(report_table):
         missed = tables.read(report_table).where(F.col("status").isin(FAILED, EMPTY)).select("file_path", F.lit(True).alias("_missed"))
         listed = listed.join(missed.distinct(), "file_path", "left")
         again = again | F.coalesce("_missed", F.lit(False))
-    leftovers = listed.where(again).drop("_missed")
+    leftovers = listed.where(again).drop("_missed", "hidden")
     if not leftovers.isEmpty():
         ingest(spark, landing_root, tables, specs, manifest=leftovers, report_table=report_table)
 

@@ -9,9 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans.bronze import LOAD_RECORDS, ingest, load_records, raw_name, read_landing
+from strata.plans.bronze import LOAD_RECORDS, ingest, load_records, raw_name, read_landing, reload_files
 from strata.session import fresh_dir
-from strata.sources.landing import list_landing, path_of
+from strata.sources.landing import Zone, list_landing, path_of
 from strata.sources.tables import Tables
 from strata.spec import CUSTOMERS, STORES
 
@@ -52,7 +52,7 @@ def test_listing_includes_hidden_and_empty_files(spark, landing):
 
 def test_ingest_binds_by_header_and_reports_every_file(spark, landing):
     tables = Tables(spark, fresh_dir(spark, "test-bronze"))
-    report = {r.file_path: r for r in ingest(spark, landing, tables).collect()}
+    report = {r.file_path: r for r in ingest(spark, Zone(landing, ""), tables).collect()}
     status = {p.rsplit("/", 1)[-1]: r.status for p, r in report.items()}
     assert status["stores_a.csv"] == "loaded" and status["Stores[1].csv"] == "loaded"
     assert status["stores_header_only.csv"] == "empty" and status["_SUCCESS"] == "unmatched"
@@ -125,3 +125,47 @@ def test_an_append_without_records_is_recorded_by_the_next_run(spark, landing):
     assert "loaded" not in {r.status for r in ingest(spark, landing, tables).collect()}
     records = load_records(tables, [STORES]).collect()
     assert sum(r.row_count for r in records) == tables.read(raw_name(STORES)).count() == 7
+
+
+@pytest.fixture()
+def container(spark):
+    """Gives a local folder an address like that of an object store's container, without a network."""
+
+    def mount(name: str, folder: str) -> str:
+        spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./lake", f"file:{folder}/lake")
+        return f"viewfs://{name}"
+
+    return mount
+
+
+def test_equal_paths_in_two_containers_are_two_files(spark, landing, container):
+    other = Path(tempfile.mkdtemp(prefix="strata-landing-"))
+    _write(other, "/lake/landing/day_1/stores_a.csv", "StoreID,StoreName,City,Region\nS9,Nine,Lima,West\n")
+    tables = Tables(spark, fresh_dir(spark, "test-bronze"))
+    first, second = container("first", landing), container("second", str(other))
+    assert ingest(spark, first, tables).where("status = 'loaded'").count() == 6
+    assert [r.file_path for r in ingest(spark, second, tables).collect()] == ["viewfs://second/lake/landing/day_1/stores_a.csv"]
+    assert ingest(spark, first, tables).where("status = 'loaded'").isEmpty()
+    rows = tables.read(raw_name(STORES)).where("source_file_name = 'stores_a.csv'")
+    got = sorted((r.StoreID, r.source_file_path, r.snapshot_batch) for r in rows.collect())
+    assert got == [(s, f"viewfs://{c}/lake/landing/day_1/stores_a.csv", "day_1") for s, c in (("S1", "first"), ("S2", "first"), ("S9", "second"))]
+
+
+def test_reloaded_files_keep_their_load_time(spark, landing):
+    zone, tables = Zone(landing, ""), Tables(spark, fresh_dir(spark, "test-reload"))
+    ingest(spark, zone, tables, files_per_append=3)
+    path = "/lake/landing/day_1/stores_a.csv"
+    rows = lambda: sorted((r.source_file_path, r.ingestion_ts, r.StoreID, r.Region or "") for r in tables.read(raw_name(STORES)).collect())
+    before, folders = rows(), tables.folders(raw_name(STORES))
+    time = next(r[1] for r in before if r[0] == path)
+    _write(Path(landing), path, "StoreID,Region\nS1,North\n")
+    for _ in range(2):
+        assert [tuple(r) for r in reload_files(spark, zone, tables, [path, "/never/loaded.csv"])["stores"].collect()] == [(path, time)]
+        assert rows() == sorted([r for r in before if r[0] != path] + [(path, time, "S1", "North")])
+    assert len(set(folders) & set(tables.folders(raw_name(STORES)))) == len(folders) - 1
+    _write(Path(landing), path, "StoreID,Region\n")
+    reload_files(spark, zone, tables, [path])
+    assert {r.status for r in ingest(spark, zone, tables).collect() if r.file_path == path} == {"already_loaded"}
+    os.unlink(landing + path)
+    with pytest.raises(OSError, match="missing"):
+        reload_files(spark, zone, tables, [path])

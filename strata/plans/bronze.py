@@ -33,11 +33,12 @@ from pyspark.sql import functions as F
 
 from strata.functions.paths import DAY_BATCH, route, snapshot_batch
 from strata.operators.conform import union_all
+from strata.operators.erasure import unnamed_customers, without_customers
 from strata.plans.concurrent import run_all
 from strata.session import shared_dir
 from strata.sources.landing import Zone, list_landing, path_of, probe_headers, read_csv_group, readable_uri
 from strata.sources.tables import Tables
-from strata.spec import RAW_LINEAGE, RETAIL_ENTITIES, EntitySpec
+from strata.spec import CUSTOMERS, RAW_LINEAGE, RETAIL_ENTITIES, TRANSACTIONS, EntitySpec
 
 REPORT_SCHEMA = (
     "file_path string, entity string, snapshot_batch string, status string, row_count long, "
@@ -45,6 +46,8 @@ REPORT_SCHEMA = (
 )
 #: One row per file in a raw table, with the folder of the append that brought it.
 LOAD_RECORDS = "bronze/loaded_files"
+#: Customers whose personal data must not be loaded any more.
+ERASED_CUSTOMERS = "bronze/erased_customers"
 #: Appends to the load records after which they are rewritten as one.
 RECORD_FOLDERS = 64
 LOADED, ALREADY_LOADED, UNMATCHED, EMPTY, FAILED = "loaded", "already_loaded", "unmatched", "empty", "failed"
@@ -91,7 +94,7 @@ def load_records(tables: Tables, specs: Sequence[EntitySpec]) -> DataFrame | Non
         folders = tables.folders(raw_name(spec))
         current |= {(spec.name, folder) for folder in folders}
         if new := [folder for folder in folders if (spec.name, folder) not in known]:
-            rows = _with_folder(tables.read(raw_name(spec), new)).select("folder", F.col("source_file_path").alias("file_path"), "ingestion_ts")
+            rows = with_folder(tables.read(raw_name(spec), new)).select("folder", F.col("source_file_path").alias("file_path"), "ingestion_ts")
             noted = tables.loads(raw_name(spec), new).select("folder", F.col("source_file_path").alias("file_path"), "ingestion_ts")
             # A file that was loaded stays so, even if none of its rows is left.
             files = rows.withColumn("row", F.lit(1)).unionByName(noted.withColumn("row", F.lit(0)))
@@ -108,7 +111,7 @@ def load_records(tables: Tables, specs: Sequence[EntitySpec]) -> DataFrame | Non
     return tables.read(LOAD_RECORDS).where(~F.col("folder").isin(replaced))
 
 
-def _with_folder(rows: DataFrame) -> DataFrame:
+def with_folder(rows: DataFrame) -> DataFrame:
     """``rows`` of a table with the name of the ``folder`` that holds each."""
     return rows.withColumn("folder", F.element_at(F.split("_metadata.file_path", "/"), -2))
 
@@ -211,6 +214,14 @@ def _entity_frame(spark: SparkSession, files: list[_File], options) -> DataFrame
     return joined.select(*[data[f"`{c}`"] for c in business], *[lineage[c] for c in RAW_LINEAGE])
 
 
+def _permitted(tables: Tables, rows: DataFrame) -> DataFrame:
+    """New raw rows without the customers who had their data erased."""
+    if CUSTOMERS.key not in rows.columns or not tables.exists(ERASED_CUSTOMERS):
+        return rows
+    change = unnamed_customers if TRANSACTIONS.key in rows.columns else without_customers
+    return change(rows, tables.read(ERASED_CUSTOMERS))
+
+
 def read_landing(
     spark: SparkSession, landing_root: str | Zone, spec: EntitySpec, specs: Sequence[EntitySpec] = RETAIL_ENTITIES,
     csv_options: dict | None = None, manifest: DataFrame | None = None, skip_unreadable: bool = True,
@@ -323,7 +334,7 @@ def reload_files(
             folders = sorted({r.folder for r in held if r.entity == spec.name})
             rows = tables.read(raw_name(spec), folders).where(~F.col("source_file_path").isin([f.file_path for f in own]))
             if filled := [f for f in own if f.has_data]:
-                rows = rows.unionByName(_entity_frame(spark, filled, csv_options), allowMissingColumns=True)
+                rows = rows.unionByName(_permitted(tables, _entity_frame(spark, filled, csv_options)), allowMissingColumns=True)
             loads = records.where((F.col("entity") == spec.name) & F.col("folder").isin(folders))
             tables.replace(rows, raw_name(spec), folders, loads.withColumnRenamed("file_path", "source_file_path"))
             done[spec.name] = spark.createDataFrame([(f.file_path, f.ts) for f in own], schema)
@@ -334,7 +345,7 @@ def _append_isolating_failures(spark, tables, spec, files, options, on_commit) -
     if not files:
         return
     try:
-        tables.append(_entity_frame(spark, files, options), raw_name(spec))
+        tables.append(_permitted(tables, _entity_frame(spark, files, options)), raw_name(spec))
     except Exception as exc:
         if len(files) == 1:
             files[0].status = FAILED

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 HASH_SEPARATOR = "||"
 
 
-def record_hash(*columns: str) -> Column:
-    """Lower-case hex SHA-256 of the columns' text joined by ``||``; null counts as ''.
+def plain_number(c: Column) -> Column:
+    """A double as text: ``12.5``, ``0.0005``, and ``1.0E7`` from ten million on."""
+    small = (F.abs(c) < 1e-3) & (c != 0)
+    return F.when(small, F.regexp_replace(c.cast("decimal(38,30)").cast("string"), "0+$", "")).otherwise(c.cast("string"))
 
-    Values are rendered by Spark's cast to string, so dates read ``yyyy-mm-dd`` and
-    doubles ``12.5`` / ``1.0E7``.
-    """
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]
+
+def record_hash(*values: Column) -> Column:
+    """Lower-case hex SHA-256 of the values' text joined by ``||``; null counts as ''."""
+    parts = [F.coalesce(v.cast("string"), F.lit("")) for v in values]
     return F.sha2(F.concat_ws(HASH_SEPARATOR, *parts), 256)

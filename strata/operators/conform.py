@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.hashing import record_hash
+from strata.functions.hashing import plain_number, record_hash
 from strata.functions.parse import parse_typed
 from strata.spec import CONFORMED_LINEAGE, EntitySpec
 
@@ -28,7 +28,9 @@ def conform(raw: DataFrame, spec: EntitySpec, on_error: str = "null") -> DataFra
 
 def with_record_hash(conformed: DataFrame, spec: EntitySpec) -> DataFrame:
     """Adds ``record_hash`` over the entity's non-key business attributes."""
-    return conformed.withColumn("record_hash", record_hash(*spec.attributes))
+    kinds = dict(spec.columns)
+    values = [plain_number(F.col(c)) if kinds[c] == "double" else F.col(c) for c in spec.attributes]
+    return conformed.withColumn("record_hash", record_hash(*values))
 
 
 def rejects(raw: DataFrame, spec: EntitySpec) -> DataFrame:

@@ -67,7 +67,7 @@ def duplicate_deliveries(conformed: DataFrame, key: str = "TransactionID",
         F.countDistinct("ingestion_ts").alias("load_count"),
         (F.min("_lo") != F.max("_hi")).alias("conflicting"),
         (before_all["v"] != after_all["v"]).alias("tied_latest"),
-    )
+    ).where(F.col("row_count") > 1)
 
 
 def loaded_files(raw_tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -26,20 +26,25 @@ def having(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     return df.join(wanted, F.col(key).eqNullSafe(F.col("__wanted")), "left_semi")
 
 
-def read_history(tables: Tables, name: str) -> DataFrame:
-    """The newest versions of every key of a stored history.
+def newest_rows(tables: Tables, name: str, key: str) -> DataFrame:
+    """The rows of every ``key`` in the last addition that holds it, with their generation.
 
     Only later additions are grouped by key; the rows of the first build are joined to the result, so
-    a large history with small additions is not shuffled.
+    a large table with small additions is not shuffled.
     """
     folders = tables.folders(name)
     stored = tables.read(name, folders)
     if len(folders) > 1:
-        key = stored.columns[0]
         newest = stored.where(F.col(GENERATION) > 0).groupBy(F.col(key).alias("__key")).agg(F.max(GENERATION).alias("__newest"))
         stored = stored.join(newest, F.col(key).eqNullSafe(F.col("__key")), "left")
         stored = stored.where(F.col(GENERATION) == F.coalesce("__newest", F.lit(0))).drop("__key", "__newest")
-    return stored.where(F.col(START_AT).isNotNull()).drop(GENERATION)
+    return stored
+
+
+def read_history(tables: Tables, name: str) -> DataFrame:
+    """The newest versions of every key of a stored history."""
+    key = tables.read(name).columns[0]
+    return newest_rows(tables, name, key).where(F.col(START_AT).isNotNull()).drop(GENERATION)
 
 
 def publish_history(tables: Tables, name: str, history: DataFrame, loads: DataFrame | None = None) -> DataFrame:

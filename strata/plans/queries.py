@@ -33,10 +33,15 @@ def read_raw(spark: SparkSession, data_dir: str, specs=RETAIL_ENTITIES) -> dict[
     return {s.name: read_table(spark, data_dir, s.raw_table) for s in specs}
 
 
+def reports_dir(spark: SparkSession) -> str:
+    """Where this application publishes its reports; others that share the folder have their own."""
+    return f"{shared_dir(spark)}/strata-reports-{spark.sparkContext.applicationId}"
+
+
 def _published(df: DataFrame, name: str) -> DataFrame:
-    """``df`` published as the table ``name`` below the session's shared folder, and read back."""
+    """``df`` published as the table ``name`` below the application's own reports, and read back."""
     spark = df.sparkSession
-    return Tables(spark, f"{shared_dir(spark)}/strata-reports").publish(df, name)
+    return Tables(spark, reports_dir(spark)).publish(df, name)
 
 
 def _conformed(spark, data_dir, spec: EntitySpec) -> DataFrame:
@@ -353,6 +358,22 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counts_frame(spark, refresh_gold(tables))
 
 
+def customer_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, net sales and first and last sale of every customer, asked of the refreshed tables by name."""
+    from uuid import uuid4
+
+    from strata.plans.catalog import customer_value, name_tables
+    from strata.plans.gold import refresh_gold
+    from strata.plans.silver import refresh_silver
+    from strata.session import fresh_dir
+
+    tables, run = Tables(spark, fresh_dir(spark, "named")), uuid4().hex[:12]
+    refresh_silver(read_raw(spark, data_dir), tables)
+    refresh_gold(tables)
+    name_tables(tables, f"{{layer}}_{run}")
+    return customer_value(spark, f"gold_{run}.sales", f"silver_{run}.customers_current")
+
+
 def _by_load_time(raw: dict[str, DataFrame], lo, hi) -> dict[str, DataFrame]:
     out = {}
     for name, df in raw.items():
@@ -384,6 +405,26 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counts_frame(spark, counts)
 
 
+def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily regional totals restated by each of four steps, the last of which repeats the third.
+
+    Only the days that a step affects are recomputed.
+    """
+    from strata.plans.gold import read_gold, refresh_gold_days, restated_totals
+    from strata.plans.silver import apply_silver_increment
+    from strata.session import fresh_dir
+
+    raw, tables, steps = read_raw(spark, data_dir), Tables(spark, fresh_dir(spark, "gold-days")), []
+    for step, upto in enumerate((*SILVER_INCREMENT_CUTOFFS, None, None)):
+        before = read_gold(tables, "sales") if step else None
+        apply_silver_increment(_by_load_time(raw, None, upto), tables)
+        refresh_gold_days(tables)
+        if before is not None:
+            restated = restated_totals(before, read_gold(tables, "sales"))
+            steps.append(restated.select(F.lit(step).alias("step"), "Date", "Region", "total_before", "total_after"))
+    return conform_ops.union_all(steps)
+
+
 def _incremental_history(spark: SparkSession, data_dir: str, spec: EntitySpec) -> DataFrame:
     from strata.plans.histories import fold_history, read_history
     from strata.session import fresh_dir

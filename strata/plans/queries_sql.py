@@ -317,3 +317,30 @@ GOLD_TABLE_COUNTS_SQL = "\nUNION ALL\n".join(
         ("payment_preference", PAYMENT_PREFERENCE_SQL),
     ]
 )
+
+CUSTOMER_VALUE_REPORT_SQL = f"""
+WITH s AS (SELECT CustomerID, count(*) AS n, sum(NetSalesAmount) AS total, min(Date) AS a, max(Date) AS z FROM ({SALES_FACT_SQL}) GROUP BY ALL),
+     c AS ({CURRENT_CUSTOMERS_SQL}),
+     k AS (SELECT CustomerID FROM s UNION SELECT CustomerID FROM c)
+SELECT k.CustomerID, c.CustomerID IS NOT NULL AS known, c.City, coalesce(s.n, 0) AS purchases, s.total AS TotalSales, s.a AS first_sale, s.z AS last_sale
+FROM k LEFT JOIN s ON s.CustomerID IS NOT DISTINCT FROM k.CustomerID LEFT JOIN c ON c.CustomerID = k.CustomerID"""
+
+
+def _daily_totals_before(instant: str) -> str:
+    """Daily regional totals over the rows loaded before an instant."""
+    sql = DAILY_REGION_SALES_SQL
+    for table in ("transactions_raw", "products_raw", "stores_raw"):
+        sql = sql.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE ingestion_ts < TIMESTAMPTZ '{instant} 00:00:00+00')")
+    return sql
+
+
+_STEPS = ("2026-03-10", "2026-03-12", "2026-03-16", "9999-01-01")
+GOLD_INCREMENTAL_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"""SELECT CAST({step} AS INTEGER) AS step, coalesce(a.Date, b.Date) AS Date, coalesce(a.Region, b.Region) AS Region,
+       b.TotalSales AS total_before, a.TotalSales AS total_after
+FROM (SELECT 1 AS now, * FROM ({_daily_totals_before(_STEPS[step])})) a
+FULL JOIN (SELECT 1 AS past, * FROM ({_daily_totals_before(_STEPS[step - 1])})) b
+  ON a.Date IS NOT DISTINCT FROM b.Date AND a.Region IS NOT DISTINCT FROM b.Region
+WHERE now IS NULL OR past IS NULL OR (a.TotalSales IS NULL) != (b.TotalSales IS NULL) OR abs(a.TotalSales - b.TotalSales) > 1e-6"""
+    for step in (1, 2, 3)
+)

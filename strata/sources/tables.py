@@ -98,6 +98,11 @@ class Tables:
         paths = [f"{self.location(name)}/{version}/{folder}" for folder in folders or current]
         return self.spark.read.option("mergeSchema", str(len(paths) > 1).lower()).parquet(*paths)
 
+    def pattern(self, name: str) -> str:
+        """One path that matches the folders of the current version, for use in SQL."""
+        version, current = self._current(name)
+        return f"{self.location(name)}/{version}/{{{','.join(current)}}}"
+
     def loads(self, name: str, folders: Sequence[str] | None = None) -> DataFrame:
         """The loads that the current version, or some of its ``folders``, were written with, and in which ``folder``."""
         version, current = self._current(name)
@@ -147,7 +152,3 @@ class Tables:
             else:
                 left.append(path.toString())
         return left
-
-    def view(self, name: str, view: str | None = None) -> None:
-        """Makes the current version available to ``spark.sql``, under the last part of its name."""
-        self.read(name).createOrReplaceTempView(view or name.rsplit("/", 1)[-1])

@@ -118,5 +118,3 @@ def test_tagged_version_is_known_once_complete(spark):
     tables.publish(rows, "t", tag="batch-1")
     tables.publish(rows, "t")
     assert tables.has_tag("t", "batch-1") and not tables.has_tag("t", "batch-2")
-    tables.view("t", "three_rows")
-    assert spark.sql("SELECT count(*) FROM three_rows").first()[0] == 3

@@ -4,6 +4,8 @@ import pytest
 
 from strata.plans import queries as q
 from strata.plans import queries_sql as sql
+from strata.plans.catalog import name_tables
+from strata.plans.gold import refresh_gold
 from strata.plans.layers import SILVER_TABLES
 from strata.plans.silver import QUARANTINE_TABLE, apply_silver_increment, read_silver, refresh_silver, silver_name
 from strata.session import fresh_dir
@@ -89,9 +91,18 @@ def test_every_stop_is_made_good_by_the_next_run(spark, odd_dir):
 
 
 def test_reports_are_published_and_replaced(spark, odd_dir):
-    from strata.session import shared_dir
-    from strata.sources.tables import Tables
-
-    tables = Tables(spark, f"{shared_dir(spark)}/strata-reports")
     rows = [q.region_highest_sales(spark, odd_dir).count() for _ in range(2)]
-    assert rows[0] == rows[1] == tables.read("region_highest_sales").count()
+    assert rows[0] == rows[1] == Tables(spark, q.reports_dir(spark)).read("region_highest_sales").count()
+
+
+def test_names_in_sql_follow_every_refresh(spark, odd_dir):
+    raw, tables, totals = q.read_raw(spark, odd_dir), Tables(spark, fresh_dir(spark, "names")), []
+    for hi in (*q.SILVER_INCREMENT_CUTOFFS[:2], None):
+        apply_silver_increment(q._by_load_time(raw, None, hi), tables)
+        refresh_gold(tables)
+        assert "test_silver.products_current" in name_tables(tables, "test_{layer}")
+        for table in SILVER_TABLES:
+            want = read_silver(tables, table)
+            assert_same_rows(spark_rows(spark.table(f"test_silver.{table}").select(*want.columns)), spark_rows(want))
+        totals.append(spark.sql("SELECT count(*) FROM test_gold.sales").first()[0])
+    assert totals == sorted(set(totals)) and totals[-1] == tables.read("gold/sales").count()

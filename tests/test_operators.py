@@ -246,3 +246,11 @@ def test_strict_parsing_raises(spark):
     assert df.select(parse_typed(F.col("x"), "double")).first()[0] is None
     with pytest.raises((PySparkException, Exception)):
         df.select(parse_typed(F.col("x"), "double", on_error="raise")).collect()
+
+
+def test_small_prices_are_hashed_as_plain_decimals(spark):
+    from strata.functions.hashing import plain_number
+
+    prices = {12.5: "12.5", 12.0: "12.0", 0.0005: "0.0005", -0.0000125: "-0.0000125", 0.001: "0.001", 0.0: "0.0", 1e7: "1.0E7"}
+    rows = spark.createDataFrame([(p,) for p in prices], "price double").select("price", plain_number(F.col("price")).alias("text"))
+    assert {r.price: r.text for r in rows.collect()} == prices

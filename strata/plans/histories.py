@@ -26,8 +26,8 @@ def having(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     return df.join(wanted, F.col(key).eqNullSafe(F.col("__wanted")), "left_semi")
 
 
-def newest_rows(tables: Tables, name: str, key: str) -> DataFrame:
-    """The rows of every ``key`` in the last addition that holds it, with their generation.
+def newest_rows(tables: Tables, name: str, key: str | None = None) -> DataFrame:
+    """The rows of every ``key`` (by default the first column) in the last addition that holds it, with their generation.
 
     Only later additions are grouped by key; the rows of the first build are joined to the result, so
     a large table with small additions is not shuffled.
@@ -35,6 +35,7 @@ def newest_rows(tables: Tables, name: str, key: str) -> DataFrame:
     folders = tables.folders(name)
     stored = tables.read(name, folders)
     if len(folders) > 1:
+        key = key or stored.columns[0]
         newest = stored.where(F.col(GENERATION) > 0).groupBy(F.col(key).alias("__key")).agg(F.max(GENERATION).alias("__newest"))
         stored = stored.join(newest, F.col(key).eqNullSafe(F.col("__key")), "left")
         stored = stored.where(F.col(GENERATION) == F.coalesce("__newest", F.lit(0))).drop("__key", "__newest")
@@ -43,8 +44,7 @@ def newest_rows(tables: Tables, name: str, key: str) -> DataFrame:
 
 def read_history(tables: Tables, name: str) -> DataFrame:
     """The newest versions of every key of a stored history."""
-    key = tables.read(name).columns[0]
-    return newest_rows(tables, name, key).where(F.col(START_AT).isNotNull()).drop(GENERATION)
+    return newest_rows(tables, name).where(F.col(START_AT).isNotNull()).drop(GENERATION)
 
 
 def publish_history(tables: Tables, name: str, history: DataFrame, loads: DataFrame | None = None) -> DataFrame:
@@ -88,11 +88,14 @@ def fold_history(tables: Tables, name: str, spec: EntitySpec, rows: DataFrame) -
     log = f"{name}__rows"
     if tables.exists(name) and not tables.exists(log):
         raise ValueError(f"history {name} was not built by folding: {log} is missing")
-    seen = rows.select(spec.key, "ingestion_ts", *spec.attributes).distinct()
-    if tables.exists(log):
-        tables.append(seen.subtract(having(tables.read(log), spec.key, seen)), log)
-        if len(tables.folders(log)) >= MOST_FOLDERS:
-            tables.publish(tables.read(log), log)
-    else:
-        tables.publish(seen, log)
-    rebuild_keys(tables, name, spec, tables.read(log), seen)
+    seen = rows.select(spec.key, "ingestion_ts", *spec.attributes).distinct().persist()
+    try:
+        if tables.exists(log):
+            tables.append(seen.subtract(having(tables.read(log), spec.key, seen)), log)
+            if len(tables.folders(log)) >= MOST_FOLDERS:
+                tables.publish(tables.read(log), log)
+        else:
+            tables.publish(seen, log)
+        rebuild_keys(tables, name, spec, tables.read(log), seen)
+    finally:
+        seen.unpersist()

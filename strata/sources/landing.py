@@ -1,7 +1,7 @@
 """The landing zone: listing delivered files, fetching their headers, reading CSV by header.
 
 Everything goes through Hadoop's FileSystem API, so any store that Spark can read works the
-same: local disk, HDFS or object stores.  Listing and header probes are small requests, sent
+same: local disk, HDFS or object stores.  Folder listings and header probes are requests sent
 side by side from the driver; file contents are read by the executors only.  A file is known by
 its full address, scheme and container included, exactly as written (not URL-encoded).
 
@@ -15,7 +15,7 @@ once; columns are then matched by name across groups.
 
 from __future__ import annotations
 
-import datetime as dt
+import json
 import re
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -26,7 +26,10 @@ from pyspark.sql import functions as F
 
 from strata.session import fresh_dir
 
-MANIFEST_SCHEMA = "file_path string, file_name string, size_bytes long, modified_ts timestamp, uri string"
+#: Stores that list everything below a folder in one request.
+FLAT_STORES = ("s3a", "s3", "gs", "oss", "cosn", "obs")
+#: Files that the file system's answer is cut into for Spark.
+PAGE_FILES = 10_000
 # Characters that Spark's path globbing would interpret; escaped so a listed file is read as itself.
 GLOB_CHARACTERS = "\\[]{}*?"
 #: Names that Spark's file sources pass over.
@@ -76,33 +79,59 @@ def place_of(spark: SparkSession, zone: str | Zone) -> tuple[str, str]:
     return base, zone.known_as if isinstance(zone, Zone) else base
 
 
-def list_landing(spark: SparkSession, zone: str | Zone) -> DataFrame:
+def _status_writer(spark: SparkSession):
+    """Turns lists of Hadoop's file statuses into JSON inside the JVM, so a whole page of files takes one call."""
+    java, jackson = spark._jvm.java, spark._jvm.com.fasterxml.jackson
+    status, path = (java.lang.Class.forName(f"org.apache.hadoop.fs.{name}") for name in ("FileStatus", "Path"))
+    costly = java.util.HashSet()
+    for name in ("symlink", "permission", "owner", "group"):  # some stores ask again for these, file by file
+        costly.add(name)
+    as_text = jackson.databind.module.SimpleModule().addSerializer(path, jackson.databind.ser.std.ToStringSerializer.instance)
+    mapper = jackson.databind.ObjectMapper().registerModule(as_text)
+    mapper.configure(jackson.databind.MapperFeature.USE_STATIC_TYPING, True)
+    mapper.configOverride(status).setIgnorals(jackson.annotation.JsonIgnoreProperties.Value.forIgnoredProperties(costly))
+    return mapper.writerFor(mapper.getTypeFactory().constructCollectionType(java.lang.Class.forName("java.util.List"), status))
+
+
+def list_landing(spark: SparkSession, zone: str | Zone, flat: bool | None = None) -> DataFrame:
     """Every file of a landing zone at any depth, hidden and zero-byte files included.
 
     Columns: file_path (the full address), file_name, size_bytes, modified_ts and uri (where to
     read it).  Directories give no rows.
+
+    With ``flat``, each top folder is listed with all that lies below it in one request, which object
+    stores answer in pages whatever the number of folders; otherwise every folder is listed by itself.
+    By default the store's scheme decides.  Files reach Spark as pages of JSON, not one by one.
     """
     base, known_as = place_of(spark, zone)
-    fs, _ = _open(spark, base + "/")
-
-    def entries(folder: str) -> tuple[list[tuple], list[str]]:
-        files, folders = [], []
-        for status in fs.listStatus(spark._jvm.org.apache.hadoop.fs.Path(folder)):
-            uri = status.getPath().toString()
-            if status.isDirectory() or status.isSymlink() and fs.getFileStatus(status.getPath()).isDirectory():
-                folders.append(uri)
-            else:
-                changed = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
-                files.append((known_as + uri[len(base) :], uri.rsplit("/", 1)[-1], status.getLen(), changed, uri))
-        return files, folders
-
-    rows, level = [], [base + "/"]
+    fs, root = _open(spark, base + "/")
+    writer, jvm = _status_writer(spark), spark._jvm
+    flat = base.split(":", 1)[0] in FLAT_STORES if flat is None else flat
+
+    def pages(folder: str, deep: bool) -> tuple[list[str], list[str]]:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        found = jvm.org.apache.hadoop.util.functional.RemoteIterators.toList(fs.listFiles(path, True) if deep else fs.listStatusIterator(path))
+        texts, folders = [], []
+        for start in range(0, found.size(), PAGE_FILES):
+            text = writer.writeValueAsString(found.subList(start, min(start + PAGE_FILES, found.size())))
+            entries = json.loads(text)
+            linked = [e["path"] for e in entries if not e["file"] and not e["directory"] and fs.getFileStatus(jvm.org.apache.hadoop.fs.Path(e["path"])).isDirectory()]
+            folders += [e["path"] for e in entries if e["directory"]] + linked
+            texts.append(json.dumps([e for e in entries if e["path"] not in linked]) if linked else text)
+        return texts, folders
+
+    listed, level, deep = [], [root.toString()], False
     with ThreadPoolExecutor(REQUESTS) as pool:
         while level:
-            found = list(pool.map(entries, level))
-            rows += [row for files, _ in found for row in files]
-            level = [folder for _, folders in found for folder in folders]
-    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
+            found = list(pool.map(pages, level, [deep] * len(level)))
+            listed += [(text,) for texts, _ in found for text in texts]
+            level, deep = [folder for _, folders in found for folder in folders], flat
+    entry = F.from_json("page", "array<struct<path string, len long, directory boolean, modificationTime long>>")
+    files = spark.createDataFrame(listed, "page string").select(F.inline(entry)).where("NOT directory")
+    return files.select(
+        F.concat(F.lit(known_as), F.substr("path", F.lit(len(base) + 1))).alias("file_path"), F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("len").alias("size_bytes"), F.timestamp_millis("modificationTime").alias("modified_ts"), F.col("path").alias("uri"),
+    )
 
 
 def first_lines(spark: SparkSession, uri: str) -> tuple[str | None, bool]:

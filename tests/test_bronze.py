@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.plans.bronze import LOAD_RECORDS, ingest, load_records, raw_name, read_landing, reload_files
 from strata.session import fresh_dir
+from strata.sources import landing as landing_zone
 from strata.sources.landing import Zone, list_landing, path_of
 from strata.sources.tables import Tables
 from strata.spec import CUSTOMERS, STORES
@@ -169,3 +170,20 @@ def test_reloaded_files_keep_their_load_time(spark, landing):
     os.unlink(landing + path)
     with pytest.raises(OSError, match="missing"):
         reload_files(spark, zone, tables, [path])
+
+
+def test_listing_in_pages_is_the_same_either_way(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing_zone, "PAGE_FILES", 3)
+    names = ["top.csv", "day_1/a, \"b\".csv", "day_1/_late x/.é.csv", "day_2/p/q/%41+[1].csv"] + [f"day_3/{i}.csv" for i in range(8)]
+    for name in names:
+        (tmp_path / "zone" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "zone" / name).write_text(name)
+    (tmp_path / "zone/day_4").mkdir()
+    (tmp_path / "zone/linked").symlink_to(tmp_path / "zone/day_1")
+    names += ["linked/a, \"b\".csv", "linked/_late x/.é.csv"]
+    for flat in (False, True):
+        found = list_landing(spark, Zone(str(tmp_path / "zone"), "store://old"), flat).collect()
+        assert sorted(r.file_path for r in found) == sorted(f"store://old/{name}" for name in names)
+        assert all(r.file_name == r.uri.rsplit("/", 1)[1] and r.size_bytes > 0 and r.modified_ts for r in found)
+    (tmp_path / "none").mkdir()
+    assert list_landing(spark, str(tmp_path / "none")).count() == 0

@@ -8,8 +8,9 @@ a null region.
 
 Join strategy is left to Spark: with adaptive execution on, a dimension side whose
 measured size is under ``spark.sql.adaptive.autoBroadcastJoinThreshold`` is broadcast
-at run time, a larger one is joined by sort-merge with skew splitting.  Nothing here
-forces a broadcast, because dimensions grow with the data.
+at run time, a larger one is joined by sort-merge.  Nothing here forces a broadcast,
+because dimensions grow with the data.  For large dimensions, give the popular keys of the
+transactions (see ``strata.operators.popular``), so that no task gets all sales of a best-seller.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.popular import PopularKeys, look_up
 from strata.operators.ranking import top_per_group
 from strata.spec import END_AT, START_AT
 
@@ -33,16 +35,14 @@ def _with_amounts(looked_up: DataFrame) -> DataFrame:
     return looked_up.withColumns({"GrossSalesAmount": gross, "NetSalesAmount": net})
 
 
-def priced(transactions: DataFrame, current_products: DataFrame, current_stores: DataFrame) -> DataFrame:
+def priced(transactions: DataFrame, current_products: DataFrame, current_stores: DataFrame, popular: PopularKeys | None = None) -> DataFrame:
     """``transactions`` with the current price and region and the amounts that follow.
 
     Each dimension must hold one row per key (a current view does); only the key and
-    the looked-up column are read from it.
+    the looked-up column are read from it.  Sales of ``popular`` keys are spread over tasks.
     """
-    prices = current_products.select(F.col("ProductID").alias("_pid"), "UnitPrice")
-    regions = current_stores.select(F.col("StoreID").alias("_sid"), "Region")
-    found = transactions.join(prices, F.col("ProductID") == F.col("_pid"), "left")
-    return _with_amounts(found.join(regions, F.col("StoreID") == F.col("_sid"), "left").drop("_pid", "_sid"))
+    found = look_up(transactions, current_products, "ProductID", "UnitPrice", popular, "TransactionID")
+    return _with_amounts(look_up(found, current_stores, "StoreID", "Region", popular, "TransactionID"))
 
 
 def priced_as_of(
@@ -64,9 +64,9 @@ def priced_as_of(
     return _with_amounts(found)
 
 
-def sales_fact(transactions: DataFrame, current_products: DataFrame, current_stores: DataFrame) -> DataFrame:
+def sales_fact(transactions: DataFrame, current_products: DataFrame, current_stores: DataFrame, popular: PopularKeys | None = None) -> DataFrame:
     """De-duplicated transactions priced and placed with the current dimension rows."""
-    return priced(transactions, current_products, current_stores).select(*SALES_COLUMNS)
+    return priced(transactions, current_products, current_stores, popular).select(*SALES_COLUMNS)
 
 
 def sales_fact_as_of(transactions: DataFrame, product_history: DataFrame, store_history: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 
 from strata.llm.storage import materialise
 
+#: Words at which a document's weight in the odds is half of the greatest.
+HALF_WEIGHT = 500
 #: Slices of the ranking in which a source's sizes are summed before single documents are.
 SLICES = 4096
 
@@ -38,13 +40,23 @@ def targets(sources: DataFrame, share: float, most: float) -> DataFrame:
     return sources.withColumn("target", F.least(limit, F.col("weight") * F.lit(level)))
 
 
+def inclusion(part: Column, size: Column, mean_weight: Column) -> tuple[Column, Column]:
+    """The planned chances that a document is, and is not, in a sample that takes ``part`` (0 to 1) of its source.
+
+    A document weighs size / (size + HALF_WEIGHT), so long ones, which teach more context, are likelier.
+    ``mean_weight`` is the source's mean weight by size; thus the planned sizes add up to ``part`` exactly.
+    """
+    lean = F.least(part, 1 - part) * (size / (size + HALF_WEIGHT) - mean_weight)
+    return part + lean, (1 - part) - lean
+
+
 def mix_sources(sized: DataFrame, goals: DataFrame, doc_id: str, source: str, size: str, seed: int = 7) -> DataFrame:
     """``sized`` with ``copies``: how often the mix takes each document.
 
     ``goals`` has ``source``, ``size`` and ``target``; a source without a goal is not taken.  Every
     document gets the whole part of target / size copies.  One more copy goes to a sample in Pareto
-    order: documents are ranked by random odds divided by the odds of inclusion (the fraction left),
-    which are the same throughout a source.  Those larger than the rest of the target are passed
+    order: documents are ranked by random odds divided by their odds of inclusion, which favour long
+    documents (see ``inclusion``).  Those larger than the rest of the target are passed
     over, and the first of the others whose sizes fit are taken.  This is repeated with what remains,
     or, if the largest document that still fits is over half of it, that one is taken, until no
     document fits.  What remains at least halves each time, so there are few repeats.
@@ -58,23 +70,31 @@ def mix_sources(sized: DataFrame, goals: DataFrame, doc_id: str, source: str, si
     place_type = T.StructType([T.StructField("chance", T.DoubleType()), T.StructField("id", sized.schema[doc_id].dataType), T.StructField("size", T.LongType())])
     # A step takes the documents from one place of the ranking to another that are no larger than its room.
     steps_type = T.ArrayType(T.StructType([T.StructField("from", place_type), T.StructField("upto", place_type), T.StructField("room", T.DoubleType())]))
+    docs = sized.withColumns({"__source": key(source), "__size": F.coalesce(F.col(size).cast("long"), F.lit(0))})
+    weighed = F.sum(F.col("__size") * (F.col("__size") / (F.col("__size") + HALF_WEIGHT))) / F.greatest(F.sum("__size"), F.lit(1))
+    means = docs.groupBy("__source").agg(weighed.alias("__mean"))
     state = goals.select(
-        key("source").alias("__source"), F.floor(rate).alias("__whole"), (rate > F.floor(rate)).alias("__open"),
+        key("source").alias("__source"), (rate - F.floor(rate)).alias("__part"), F.floor(rate).alias("__whole"), (rate > F.floor(rate)).alias("__open"),
         (F.col("target") - F.floor(rate) * F.col("size")).cast("double").alias("__rest"), F.array().cast(steps_type).alias("__steps"),
-    )
-    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 12) + 0.5) / F.lit(float(1 << 52))
-    docs = sized.withColumns({"__source": key(source), "__size": F.coalesce(F.col(size).cast("long"), F.lit(0))})
-    docs = docs.withColumn("__place", F.struct(chance.alias("chance"), F.col(doc_id).alias("id"), F.col("__size").alias("size")))
+    ).join(means, "__source", "left")
+    docs = docs.withColumn("__random", (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 12) + 0.5) / F.lit(float(1 << 52)))
+    # Random odds over the odds of inclusion, as a number from 0 to 1 that is spread evenly, so that slices are of like size.
+    part, random = F.col("__part"), F.col("__random")
+    planned, missed = inclusion(part, F.col("__size"), F.col("__mean"))
+    low, high = random * part * missed, (1 - random) * (1 - part) * planned
+    chance = F.when(F.col("__open"), low / (low + high))
+    place = F.struct(chance.alias("chance"), F.col(doc_id).alias("id"), F.col("__size").alias("size"))
     taken = F.exists("__steps", lambda s: (F.col("__place") >= s["from"]) & (F.col("__place") <= s["upto"]) & (F.col("__size") <= s["room"]))
     first = True
     while True:
         state = materialise(state, "mix-steps")
-        fitting = docs.select("__source", "__size", "__place").join(state.where("__open"), "__source").where((F.col("__size") <= F.col("__rest")) & ~taken)
+        fitting = docs.select("__source", "__size", "__random", doc_id).join(state.where("__open"), "__source").withColumn("__place", place)
+        fitting = fitting.where((F.col("__size") <= F.col("__rest")) & ~taken)
         move = materialise(_next_moves(fitting, first), "mix-moves")
         if move.isEmpty():
             break
         state, first = _moved(state, fitting, move, place_type), False
-    docs = docs.join(state, "__source", "left")
+    docs = docs.join(state, "__source", "left").withColumn("__place", place)
     copies = F.coalesce(F.col("__whole") + (F.col("__open") & taken).cast("int"), F.lit(0)).cast("int")
     return docs.withColumn("copies", copies).select(*(c for c in sized.columns if c != "copies"), "copies")
 
@@ -111,7 +131,7 @@ def _moved(state: DataFrame, fitting: DataFrame, moves: DataFrame, place_type: T
     after = state.join(moves, "__source", "left").join(last, "__source", "left")
     moved = F.col("__sum").isNotNull()
     return after.select(
-        "__source", "__whole", "__open", F.when(moved, F.col("__rest") - used).otherwise(F.col("__rest")).alias("__rest"),
+        "__source", "__part", "__mean", "__whole", "__open", F.when(moved, F.col("__rest") - used).otherwise(F.col("__rest")).alias("__rest"),
         F.when(moved, F.concat("__steps", step)).otherwise(F.col("__steps")).alias("__steps"),
     )
 

@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm.mixing import mix_by_weight, mix_sources, take_mix
+from strata.llm.mixing import HALF_WEIGHT, mix_by_weight, mix_sources, take_mix
 
 
 def wanted(sizes, weights, share, most):
@@ -60,3 +60,19 @@ def test_rows_are_taken_as_often_as_planned(spark):
     assert mixed.columns == docs.columns
     assert 3 * mixed.count() == pytest.approx(1.5 * 270, abs=6)
     assert take_mix(docs.limit(0)).count() == 0
+
+
+def test_long_documents_are_included_as_often_as_planned(spark):
+    # Every source holds the same sizes, so each is one more draw of the same sample.
+    sizes, draws = [50] * 1000 + [500] * 1000 + [2000] * 500, 24
+    mean = sum(n * n / (n + HALF_WEIGHT) for n in sizes) / sum(sizes)
+    docs = spark.range(draws * len(sizes)).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.floor(F.col("id") / len(sizes))).alias("source"),
+        F.element_at(F.array(*map(F.lit, sizes)), (F.col("id") % len(sizes) + 1).cast("int")).alias("size"),
+    )
+    for part in (0.3, 0.8):
+        goals = spark.createDataFrame([(f"s{s}", sum(sizes), (1 + part) * sum(sizes)) for s in range(draws)], "source string, size long, target double")
+        found = dict(mix_sources(docs, goals, "doc_id", "source", "size").groupBy("size").agg(F.avg("copies")).collect())
+        for n in set(sizes):
+            assert found[n] - 1 == pytest.approx(part + min(part, 1 - part) * (n / (n + HALF_WEIGHT) - mean), abs=0.03)
+        assert found[2000] > found[500] + 0.03 and found[500] > found[50] + 0.03

@@ -7,7 +7,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.batches import map_batches, mix, slices, words
@@ -19,6 +19,8 @@ from strata.shipping import ship
 ROWS, MISS = 6, 1e-8
 #: Documents and text bytes compared in one tile.
 TILE_ROWS, TILE_BYTES = 2000, 16 << 20
+#: Stands for the members of a large group whose linked pieces are too small for blocks of their own.
+NO_PIECE = -(1 << 63) + 1
 _SIGNATURE = "id long, n_shingles long, set_a long, set_b long, keys array<long>"
 
 
@@ -128,25 +130,55 @@ def _compare(n: int, similarity: float):
     return compare
 
 
-def _tiles(members: DataFrame, similarity: float) -> DataFrame:
-    """``id``, ``tile`` and ``side``: tiles in which every two candidates of like size meet.
-
-    A group of candidates that fits one tile is one.  A larger one is cut in bands of sizes, and these
-    in blocks; each block meets the others of its band and those of the next.
-    """
+def _placed(members: DataFrame, similarity: float) -> DataFrame:
+    """``members`` with the ``band`` of their set's size and whether their group of candidates ``fits`` one tile."""
     groups = members.groupBy("component").agg(F.count(F.lit(1)).alias("rows"), F.sum("bytes").alias("size"))
     fits = (F.col("rows") <= TILE_ROWS) & (F.col("size") <= TILE_BYTES)
-    placed = members.join(groups.withColumn("fits", fits).select("component", "fits"), "component")
-    small = placed.where("fits").select("id", F.xxhash64("component").alias("tile"), F.lit(2).alias("side"))
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / F.lit(-log(similarity) + 1e-9))
-    large = placed.where("NOT fits").withColumn("band", band)
-    counts = large.groupBy("component", "band").agg(F.greatest(F.ceil(F.count(F.lit(1)) * 2 / TILE_ROWS), F.ceil(F.sum("bytes") * 2 / TILE_BYTES)).alias("blocks"))
-    near = counts.select("component", F.explode(F.array(F.col("band"), F.col("band") - 1, F.col("band") + 1)).alias("band"), F.col("band").alias("other"), F.col("blocks").alias("others"))
-    large = large.join(counts, ["component", "band"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    large = large.join(near, ["component", "band"]).select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("others") - 1)).alias("second"))
-    mine, other = F.struct("band", "block"), F.struct(F.col("other").alias("band"), F.col("second").alias("block"))
+    return members.join(groups.withColumn("fits", fits).select("component", "fits"), "component").withColumn("band", band)
+
+
+def _blocks() -> Column:
+    """How many blocks, of which two fill a tile, a group of members takes."""
+    return F.greatest(F.ceil(F.count(F.lit(1)) * 2 / TILE_ROWS), F.ceil(F.sum("bytes") * 2 / TILE_BYTES))
+
+
+def _first_tiles(placed: DataFrame) -> DataFrame:
+    """``id``, ``tile`` and ``side``: whole small groups, and blocks of large ones with a few leaders.
+
+    Most members of a large group are like its leaders, so this links them while each is sent once.
+    """
+    small = placed.where("fits").select("id", F.xxhash64("component").alias("tile"), F.lit(2).alias("side"))
+    large = placed.where("NOT fits")
+    counts = large.groupBy("component", "band").agg(_blocks().alias("blocks"), F.min_by("id", F.xxhash64("id")).alias("one"), F.min("id").alias("two"))
+    mine = large.join(counts, ["component", "band"]).select("id", "component", "band", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"))
+    near = F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band")
+    leaders = counts.select("component", near, F.explode(F.array("one", "two")).alias("id")).join(counts.select("component", "band", "blocks"), ["component", "band"])
+    leaders = leaders.select("id", "component", "band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    together = mine.unionByName(leaders).distinct()
+    return small.unionAll(together.select("id", F.xxhash64("component", "band", "block").alias("tile"), F.lit(2).alias("side")))
+
+
+def _second_tiles(large: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``id``, ``tile`` and ``side``: tiles in which all members of like size meet that are not linked yet.
+
+    ``pieces`` (``node``, ``component``) are the parts that are linked already.  A group that is one piece
+    is done.  A piece that fills blocks gets its own, which do not meet each other; the rest share blocks.
+    Each block meets the others of its band of sizes and those of the next.
+    """
+    large = large.join(pieces.select(F.col("node").alias("id"), F.col("component").alias("piece")), "id", "left").withColumn("piece", F.coalesce("piece", "id"))
+    apart = large.groupBy("component").agg(F.min("piece").alias("a"), F.max("piece").alias("b")).where("a < b").select("component")
+    sizes = large.groupBy("component", "band", "piece").agg(F.when(_blocks() > 1, F.col("piece")).alias("own"))
+    large = large.join(apart, "component").join(sizes, ["component", "band", "piece"]).withColumn("own", F.coalesce("own", F.lit(NO_PIECE)))
+    counts = materialise(large.groupBy("component", "band", "own").agg(_blocks().alias("blocks")), "shingle-blocks")
+    near = F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band")
+    others = counts.select("component", near, F.col("band").alias("other"), F.col("own").alias("other_own"), F.col("blocks").alias("others"))
+    meets = counts.join(others, ["component", "band"]).where(f"own != other_own OR own = {NO_PIECE}")
+    large = large.select("id", "component", "band", "own").join(meets, ["component", "band", "own"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    large = large.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("others") - 1)).alias("second"))
+    mine, other = F.struct("band", "own", "block"), F.struct(F.col("other").alias("band"), F.col("other_own").alias("own"), F.col("second").alias("block"))
     side = F.when(mine == other, 2).when(mine < other, 0).otherwise(1)
-    return small.unionAll(large.select("id", F.xxhash64("component", F.least(mine, other), F.greatest(mine, other)).alias("tile"), side.alias("side")))
+    return large.select("id", F.xxhash64("component", F.least(mine, other), F.greatest(mine, other)).alias("tile"), side.alias("side"))
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -156,6 +188,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     ``similarity`` (in whole hundredths).  Equal sets are one class from the start, so copies are never
     compared.  Classes that agree on the smallest of several hashes become candidates (a pair at
     the threshold is missed once in 100 million), and only these are compared, in tiles by set size.
+    Members of large groups meet a few leaders first, and then only those that are still apart.
     Texts without words, null ones included, link with nothing.  Rows that repeat an id are linked
     with each other.  Null ids are left out of links and are their own component, null.
     """
@@ -171,8 +204,11 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     candidates = connected_components(keys.join(shared, "key").where("id > least").select("id", "least").distinct(), "id", "least")
     members = source.select("id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
     members = candidates.select(F.col("node").alias("id"), "component").join(classes.select("id", "n_shingles"), "id").join(members, "id")
-    tiles = _tiles(materialise(members, "shingle-candidates"), similarity)
-    links = source.join(tiles, "id").groupBy("tile").applyInArrow(_compare(n, similarity), "a long, b long")
+    placed = materialise(_placed(members, similarity), "shingle-candidates")
+    compared = lambda tiles: source.join(tiles, "id").groupBy("tile").applyInArrow(_compare(n, similarity), "a long, b long")
+    links, large = materialise(compared(_first_tiles(placed)), "shingle-links"), placed.where("NOT fits")
+    if not large.isEmpty():
+        links = links.unionAll(compared(_second_tiles(large, connected_components(links, "a", "b"))))
     same = linked.join(classes.select("set_a", "set_b", F.col("id").alias("class")), ["set_a", "set_b"]).select("id", "class")
     repeated = same.groupBy("id").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b").select("a", "b")
     joined = connected_components(links.unionAll(repeated), "a", "b")

@@ -53,6 +53,23 @@ def test_equals_brute_force_also_over_many_tiles(documents, monkeypatch):
     assert sorted(map(tuple, similar_documents(documents(rows), n=n, similarity=0.8).collect())) == want
 
 
+def test_copies_sent_grow_with_a_group_not_its_square(spark, documents, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_ROWS", 40)
+    sent = {}
+
+    def counted(tiles):
+        return lambda *given: sent.setdefault(tiles.__name__, []).append(tiles(*given).count()) or tiles(*given)
+
+    monkeypatch.setattr(jaccard, "_first_tiles", counted(jaccard._first_tiles))
+    monkeypatch.setattr(jaccard, "_second_tiles", counted(jaccard._second_tiles))
+    base = [f"w{i}" for i in range(200)]
+    for count in (200, 800):
+        rows = [(i, " ".join(base[:100] + [f"x{i}"] + base[101:])) for i in range(count)]
+        assert {r.component_id for r in similar_documents(documents(rows)).collect()} == {0}
+    first, second = sent["_first_tiles"], sent["_second_tiles"]
+    assert first[0] < 2 * 200 and first[1] < 2 * 800 and second == [0, 0]
+
+
 def test_one_of_each_is_kept(spark):
     rows = [(3, "a b c d e f", 1), (1, "a b c d e f", 2), (None, "a b c d e f", 3), (7, None, 4), (1, "a b c d e f", 5), (8, "other words", 6)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_shingles int")

@@ -205,7 +205,8 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     members = source.select("id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
     members = candidates.select(F.col("node").alias("id"), "component").join(classes.select("id", "n_shingles"), "id").join(members, "id")
     placed = materialise(_placed(members, similarity), "shingle-candidates")
-    compared = lambda tiles: source.join(tiles, "id").groupBy("tile").applyInArrow(_compare(n, similarity), "a long, b long")
+    # Tiles are written first: knowing their size, Spark sends a small table to the texts instead of shuffling all texts.
+    compared = lambda tiles: source.join(materialise(tiles, "shingle-tiles"), "id").groupBy("tile").applyInArrow(_compare(n, similarity), "a long, b long")
     links, large = materialise(compared(_first_tiles(placed)), "shingle-links"), placed.where("NOT fits")
     if not large.isEmpty():
         links = links.unionAll(compared(_second_tiles(large, connected_components(links, "a", "b"))))

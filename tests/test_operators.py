@@ -254,3 +254,10 @@ def test_small_prices_are_hashed_as_plain_decimals(spark):
     prices = {12.5: "12.5", 12.0: "12.0", 0.0005: "0.0005", -0.0000125: "-0.0000125", 0.001: "0.001", 0.0: "0.0", 1e7: "1.0E7"}
     rows = spark.createDataFrame([(p,) for p in prices], "price double").select("price", plain_number(F.col("price")).alias("text"))
     assert {r.price: r.text for r in rows.collect()} == prices
+
+
+def test_dedup_shuffles_before_it_sorts(spark):
+    """Sorting whole input splits first would take memory in proportion to them."""
+    df = spark.createDataFrame([("T1", None, "C", "P", "S", 1, None, "Card", "day_1", ts(2), "/a", "a")], TX)
+    above, _, below = dedup_latest(df)._jdf.queryExecution().sparkPlan().toString().partition("Exchange hashpartitioning")
+    assert "WindowGroupLimit" in above and "WindowGroupLimit" not in below

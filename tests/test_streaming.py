@@ -53,6 +53,18 @@ def test_resent_transaction_moves_its_contribution(spark):
     assert latest.Quantity == 3
 
 
+def test_a_small_micro_batch_is_stored_in_one_file(spark):
+    folder = fresh_dir(spark, "test-small-src")
+    tables = Tables(spark, fresh_dir(spark, "test-small"))
+    products = spark.createDataFrame([("P1", 10.0)], "ProductID string, UnitPrice double")
+    stores = spark.createDataFrame([("S1", "West")], "StoreID string, Region string")
+    _load(spark, folder, [(f"T{i}", "2026-03-01", "C", "P1", "S1", "1", None, "Card") for i in range(100)], 2)
+    source = spark.readStream.schema(spark.read.parquet(folder).schema).parquet(folder)
+    jobs.stream_sales_totals(source, tables, "totals", ["Date"], products, stores, fresh_dir(spark, "test-small-ck")).awaitTermination()
+    assert tables.read("totals").first()["__sum"] == 1000.0
+    assert len(tables.read("totals__latest").inputFiles()) == 1
+
+
 def test_a_second_stream_adds_to_the_same_totals(spark):
     tables = Tables(spark, fresh_dir(spark, "test-two-streams"))
     products = spark.createDataFrame([("P1", 10.0)], "ProductID string, UnitPrice double")

@@ -51,6 +51,12 @@ def test_listing_includes_hidden_and_empty_files(spark, landing):
     assert {"_SUCCESS", ".manifest.json", "Stores[1].csv", "stores_%25.csv.gz"} <= names
 
 
+def test_new_rows_stay_where_they_are_read(spark, landing, capsys):
+    read_landing(spark, Zone(landing, ""), STORES).explain()
+    plan = capsys.readouterr().out
+    assert "BuildRight" in plan and "BuildLeft" not in plan and "hashpartitioning" not in plan
+
+
 def test_ingest_binds_by_header_and_reports_every_file(spark, landing):
     tables = Tables(spark, fresh_dir(spark, "test-bronze"))
     report = {r.file_path: r for r in ingest(spark, Zone(landing, ""), tables).collect()}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strata.llm.batches import map_batches, mix, slices, words
 from strata.llm.components import connected_components
 from strata.llm.storage import materialise
+from strata.operators.prefilter import likely_in
 from strata.shipping import ship
 
 #: Hashes that documents of one candidate group agree on, and the chance to miss a pair at the threshold.
@@ -205,10 +206,15 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     members = source.select("id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
     members = candidates.select(F.col("node").alias("id"), "component").join(classes.select("id", "n_shingles"), "id").join(members, "id")
     placed = materialise(_placed(members, similarity), "shingle-candidates")
-    compared = lambda tiles: source.join(tiles, "id").groupBy("tile").applyInArrow(_compare(n, similarity), "a long, b long")
-    links, large = materialise(compared(_first_tiles(placed)), "shingle-links"), placed.where("NOT fits")
+
+    def compared(members: DataFrame, tiles: DataFrame) -> DataFrame:
+        # Most texts are like no other, and are not moved.
+        texts = likely_in(source, members, "id").join(tiles, "id")
+        return texts.groupBy("tile").applyInArrow(_compare(n, similarity), "a long, b long")
+
+    links, large = materialise(compared(placed, _first_tiles(placed)), "shingle-links"), placed.where("NOT fits")
     if not large.isEmpty():
-        links = links.unionAll(compared(_second_tiles(large, connected_components(links, "a", "b"))))
+        links = links.unionAll(compared(large, _second_tiles(large, connected_components(links, "a", "b"))))
     same = linked.join(classes.select("set_a", "set_b", F.col("id").alias("class")), ["set_a", "set_b"]).select("id", "class")
     repeated = same.groupBy("id").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b").select("a", "b")
     joined = connected_components(links.unionAll(repeated), "a", "b")

@@ -6,6 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from strata.operators.history import scd2
+from strata.plans import silver
 from strata.plans.histories import MOST_FOLDERS, fold_history, read_history
 from strata.plans.silver import fold_transactions, read_latest
 from strata.session import fresh_dir
@@ -118,3 +119,17 @@ def test_tagged_version_is_known_once_complete(spark):
     tables.publish(rows, "t", tag="batch-1")
     tables.publish(rows, "t")
     assert tables.has_tag("t", "batch-1") and not tables.has_tag("t", "batch-2")
+
+
+def test_a_large_folder_is_not_written_anew_with_small_ones(spark):
+    tables, name = Tables(spark, fresh_dir(spark, "test-small-folders")), silver.silver_name("transactions")
+    row = lambda i, n: (i, None, None, None, None, n, None, None, "day_2", ts(1 + n), "/b", "b")
+    empty = spark.createDataFrame([row("T0", 0)], TX)
+    fold_transactions(tables, name, spark.range(100_000).select(F.sha2(F.col("id").cast("string"), 256).alias("TransactionID")).join(empty.drop("TransactionID")).select(*empty.columns))
+    first = tables.folders(name)
+    for n in range(1, MOST_FOLDERS + 1):
+        fold_transactions(tables, name, spark.createDataFrame([row("T1", n), row(None, n)], TX))
+    assert len(tables.folders(name)) == 2 and set(first) < set(tables.folders(name))
+    latest = read_latest(tables, name)
+    assert sorted((r.TransactionID or "", r.Quantity) for r in latest.where("Quantity > 0").collect()) == [("", n), ("T1", n)]
+    assert latest.count() == 100_002

@@ -132,4 +132,10 @@ def test_a_large_folder_is_not_written_anew_with_small_ones(spark):
     assert len(tables.folders(name)) == 2 and set(first) < set(tables.folders(name))
     latest = read_latest(tables, name)
     assert sorted((r.TransactionID or "", r.Quantity) for r in latest.where("Quantity > 0").collect()) == [("", n), ("T1", n)]
-    assert latest.count() == 100_002
+    assert silver._count(tables, "transactions") == latest.count() == 100_002
+
+
+def test_the_list_of_loads_takes_one_task(spark):
+    rows = spark.range(1_000).select(F.concat(F.lit("/f"), F.col("id") % 7).alias("source_file_path"), F.lit(ts(1)).alias("ingestion_ts"))
+    loads = silver._listed_loads(rows.repartition(5))
+    assert loads.count() == 7 and loads.rdd.getNumPartitions() == 1
